@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundrisk.plans import refresh, scores
+from fundrisk.plans import refresh, scores, screening
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.sources import case_pages
 from fundrisk.sources.manifest import latest_available_period as _latest_available_period
@@ -103,3 +103,63 @@ def administrator_sanctions(spark: SparkSession, tables_dir: str, as_of: str = D
         loaded(spark, tables_dir, "IV", as_of),
         sanction_counts_from_pages(spark, tables_dir),
     )
+
+
+# Receivables screening ---------------------------------------------------------------------
+
+
+def _receivables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "invoices"), read_table(spark, tables_dir, "payers")
+
+
+def payer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.payer_master(read_table(spark, tables_dir, "payers"))
+
+
+def enriched_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    invoices, payers = _receivables(spark, tables_dir)
+    return screening.enriched_invoices(invoices, screening.payer_master(payers))
+
+
+def assignor_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.assignor_screening(*_receivables(spark, tables_dir))
+
+
+def ranking_by_verdict(spark: SparkSession, tables_dir: str, wanted: str = screening.BUY) -> DataFrame:
+    return screening.ranking_by_verdict(assignor_screening(spark, tables_dir), wanted)
+
+
+def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.verdict_summary(assignor_screening(spark, tables_dir))
+
+
+def assignor_kpi_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.assignor_kpi_bands(assignor_screening(spark, tables_dir))
+
+
+def payer_liquidity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.payer_liquidity_bands(*_receivables(spark, tables_dir))
+
+
+def payer_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.payer_verdicts(*_receivables(spark, tables_dir))
+
+
+def invoice_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.invoice_delay(read_table(spark, tables_dir, "invoices"))
+
+
+def rescore_by_state(spark: SparkSession, tables_dir: str, state: str = "SP") -> DataFrame:
+    return screening.rescore_by_state(*_receivables(spark, tables_dir), state)
+
+
+def state_screening_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.state_screening_matrix(*_receivables(spark, tables_dir))
+
+
+def assignor_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.assignor_vs_market(*_receivables(spark, tables_dir))
+
+
+def approx_payer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.approx_payer_reach(read_table(spark, tables_dir, "invoices"))

@@ -236,3 +236,149 @@ ADMINISTRATORS_TO_LOOK_UP = loaded_ctes("I", "IV") + """
 SELECT DISTINCT i.CNPJ_ADMIN AS admin_id FROM l_i i
 WHERE i.DT_COMPTC = (SELECT max(DT_COMPTC) FROM l_i) AND i.CNPJ_ADMIN IS NOT NULL
   AND EXISTS (SELECT 1 FROM l_iv v WHERE v.CNPJ_FUNDO_CLASSE = i.CNPJ_FUNDO_CLASSE AND v.DT_COMPTC = i.DT_COMPTC)"""
+
+
+# Receivables screening ---------------------------------------------------------------------
+
+
+def key(col: str) -> str:
+    return f"lower(regexp_replace({col}, '\\s', '', 'g'))"
+
+
+def lead(col: str) -> str:
+    m = f"regexp_extract(regexp_replace({col}, '^\\s+', ''), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?', 0)"
+    return f"coalesce(CASE WHEN {m} <> '' THEN TRY_CAST({m} AS DOUBLE) END, 0.0)"
+
+
+PAYER_COLUMNS = [
+    ("liq", "sacado_indice_liquidez_1m"), ("ced_liq", "cedente_indice_liquidez_1m"),
+    ("liq_q", "indicador_liquidez_quantitativo_3m"), ("inad", "share_vl_inad_pag_bol_6_a_15d"),
+    ("delay", "media_atraso_dias"), ("mat", "score_materialidade_v2"),
+    ("mat_evol", "score_materialidade_evolucao"), ("qtd", "score_quantidade_v2"),
+]
+SCREENED = ["liq", "liq_q", "inad", "delay", "mat", "mat_evol", "qtd"]
+
+
+def score_expr(p: str = "") -> str:
+    return (f"(30 * least(1, {p}liq) + 18 * least(1, {p}liq_q) + 27 * (1 - least(1, {p}inad)) "
+            f"+ 0.015 * least(1000, {p}mat) + 10 * (1 - least(1, {p}delay / 90)))")
+
+
+def alert_expr(p: str = "") -> str:
+    return f"(round({p}inad, 9) > 0.2 OR round({p}liq, 9) < 0.6 OR round({p}liq_q, 9) < 0.65)"
+
+
+VERDICT = """CASE WHEN round(score, 9) < 50 THEN 'Não Comprar' WHEN round(score, 9) >= 75 AND NOT alert THEN 'Comprar'
+                 ELSE 'Análise adicional' END"""
+
+PAYER_CTES = f"""
+p AS (SELECT *, {key('id_cnpj')} AS k FROM payers),
+pr AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY line_no DESC) AS rn, count(*) OVER (PARTITION BY k) AS lines FROM p),
+pm AS (SELECT k AS payer_key, line_no, uf, cd_cnae_prin, {", ".join(f"{lead(src)} AS {name}" for name, src in PAYER_COLUMNS)}, lines
+       FROM pr WHERE rn = 1),
+inv AS (SELECT *, {key('id_pagador')} AS payer_key,
+               CASE WHEN {lead('vlr_nominal')} = 0 THEN {lead('vlr_baixa')} ELSE {lead('vlr_nominal')} END AS value
+        FROM invoices WHERE id_beneficiario IS NOT NULL),
+tot AS (SELECT id_beneficiario AS assignor_id, count(*) AS invoices, count(DISTINCT payer_key) AS payers, sum(value) AS total_value,
+               100.0 * count(dt_pagamento) / count(*) AS pct_paid FROM inv GROUP BY 1),
+pairs AS (SELECT id_beneficiario AS assignor_id, payer_key, count(*) AS n FROM inv WHERE payer_key IS NOT NULL GROUP BY 1, 2),
+mp AS (SELECT * FROM pairs JOIN pm USING (payer_key))"""
+
+SCREENING_CTES = "WITH " + PAYER_CTES + f""",
+means AS (SELECT assignor_id, count(*) AS matched_payers, {", ".join(f"avg({c}) AS {c}" for c in SCREENED)} FROM mp GROUP BY 1),
+s0 AS (SELECT tot.*, coalesce(means.matched_payers, 0) AS matched_payers, {", ".join(f"means.{c}" for c in SCREENED)}
+       FROM tot LEFT JOIN means USING (assignor_id)),
+s1 AS (SELECT *, CASE WHEN matched_payers > 0 THEN {score_expr()} ELSE 0.0 END AS score,
+              CASE WHEN matched_payers > 0 THEN {alert_expr()} ELSE false END AS alert FROM s0),
+screening AS (SELECT assignor_id, row_number() OVER (ORDER BY score DESC, assignor_id) AS rank, invoices, payers, matched_payers,
+                     total_value, pct_paid, {", ".join(SCREENED)}, score, alert, {VERDICT} AS verdict FROM s1)"""
+
+PAYER_MASTER = "WITH " + PAYER_CTES + "\nSELECT * FROM pm"
+
+ENRICHED_INVOICES = "WITH " + PAYER_CTES + f"""
+, allinv AS (SELECT *, {key('id_pagador')} AS payer_key FROM invoices)
+SELECT i.id_boleto, i.id_pagador, i.id_beneficiario, i.payer_key, pm.payer_key IS NOT NULL AS matched, pm.uf, pm.cd_cnae_prin,
+       {", ".join(f"pm.{c}" for c in SCREENED)}, {lead('i.vlr_nominal')} AS nominal
+FROM allinv i LEFT JOIN pm ON i.payer_key = pm.payer_key"""
+
+ASSIGNOR_SCREENING = SCREENING_CTES + "\nSELECT * FROM screening"
+
+RANKING_BY_VERDICT = SCREENING_CTES + """
+SELECT assignor_id, rank, invoices, payers, total_value, score, verdict FROM screening WHERE verdict = 'Comprar'"""
+
+VERDICT_SUMMARY = SCREENING_CTES + """
+, labels AS (SELECT * FROM (VALUES ('Comprar'), ('Análise adicional'), ('Não Comprar')) v(verdict))
+SELECT l.verdict, (SELECT count(*) FROM screening s WHERE s.verdict = l.verdict) AS assignors FROM labels l
+UNION ALL SELECT 'Total', count(*) FROM screening"""
+
+ASSIGNOR_KPI_BANDS = SCREENING_CTES + """
+SELECT assignor_id, 100 * liq AS liq_pct, 100 * liq_q AS liq_q_pct, delay AS delay_days, 100 * inad AS inad_pct, mat, mat_evol, qtd,
+       CASE WHEN round(liq, 9) >= 0.70 THEN 'green' ELSE 'red' END AS liq_band,
+       CASE WHEN round(liq_q, 9) >= 0.80 THEN 'green' WHEN round(liq_q, 9) >= 0.60 THEN 'amber' ELSE 'red' END AS liq_q_band,
+       CASE WHEN round(delay, 9) <= 7 THEN 'green' WHEN round(delay, 9) <= 15 THEN 'amber' ELSE 'red' END AS delay_band,
+       CASE WHEN round(inad, 9) < 0.10 THEN 'green' WHEN round(inad, 9) < 0.20 THEN 'amber' ELSE 'red' END AS inad_band
+FROM screening WHERE matched_payers > 0"""
+
+PAYER_LIQUIDITY_BANDS = "WITH " + PAYER_CTES + """
+, r AS (SELECT assignor_id, payer_key, liq, row_number() OVER (PARTITION BY assignor_id ORDER BY payer_key) AS rank,
+               count(*) OVER (PARTITION BY assignor_id) AS n FROM mp)
+SELECT assignor_id, payer_key, rank, liq,
+       CASE WHEN round(liq, 9) >= 0.80 THEN 'green' WHEN round(liq, 9) >= 0.50 THEN 'amber' ELSE 'red' END AS band,
+       greatest(n - 8, 0) AS omitted
+FROM r WHERE rank <= 8"""
+
+PAYER_VERDICTS = "WITH " + PAYER_CTES + f"""
+, j AS (SELECT pairs.assignor_id, pairs.payer_key, pairs.n AS invoices, pm.payer_key IS NOT NULL AS found, pm.uf, pm.cd_cnae_prin,
+               pm.liq, pm.liq_q, pm.delay, pm.inad, pm.mat, pm.mat_evol,
+               row_number() OVER (PARTITION BY pairs.assignor_id ORDER BY pairs.payer_key) AS rank,
+               count(*) OVER (PARTITION BY pairs.assignor_id) AS n
+        FROM pairs LEFT JOIN pm USING (payer_key)),
+k AS (SELECT *, CASE WHEN found THEN {score_expr()} END AS score, CASE WHEN found THEN {alert_expr()} END AS alert FROM j WHERE rank <= 24)
+SELECT assignor_id, payer_key, rank, invoices, uf, cd_cnae_prin, liq, liq_q, delay, inad, mat, mat_evol, score, alert,
+       CASE WHEN found THEN {VERDICT} ELSE 'Sem dados' END AS verdict, greatest(n - 24, 0) AS omitted
+FROM k"""
+
+INVOICE_DELAY = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY id_beneficiario ORDER BY id_boleto, dt_pagamento NULLS FIRST) AS rank,
+         count(*) OVER (PARTITION BY id_beneficiario) AS n,
+         CASE WHEN regexp_matches(dt_vencimento, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dt_vencimento AS DATE) END AS due_date,
+         CASE WHEN regexp_matches(dt_pagamento, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dt_pagamento AS DATE) END AS paid_date
+  FROM invoices WHERE id_beneficiario IS NOT NULL)
+SELECT id_beneficiario AS assignor_id, rank, id_boleto, id_pagador, due_date, paid_date, {lead('vlr_nominal')} AS nominal,
+       paid_date - due_date AS delay_days,
+       CASE WHEN paid_date IS NULL THEN 'open' WHEN due_date IS NULL THEN NULL WHEN paid_date < due_date THEN 'early'
+            WHEN paid_date = due_date THEN 'on_time' ELSE 'late' END AS status,
+       greatest(n - 100, 0) AS omitted
+FROM r WHERE rank <= 100"""
+
+
+def _rescore(group_uf: bool, state: str = "SP") -> str:
+    where = "uf IS NOT NULL" if group_uf else f"uf = '{state}'"
+    keys = "assignor_id, uf" if group_uf else "assignor_id"
+    base = "means JOIN tot USING (assignor_id)" if group_uf else "tot LEFT JOIN means USING (assignor_id)"
+    ufcol = "uf, " if group_uf else ""
+    return "WITH " + PAYER_CTES + f""",
+means AS (SELECT {keys}, sum(n) AS invoices, count(*) AS matched_payers, {", ".join(f"avg({c}) AS {c}" for c in SCREENED)}
+          FROM mp WHERE {where} GROUP BY {keys}),
+s AS (SELECT tot.assignor_id, {ufcol}coalesce(means.invoices, 0) AS invoices, coalesce(means.matched_payers, 0) AS matched_payers,
+             tot.total_value, means.liq, means.liq_q, means.inad, means.delay, means.mat FROM {base}),
+t AS (SELECT *, CASE WHEN matched_payers > 0 THEN {score_expr()} ELSE 0.0 END AS score,
+             CASE WHEN matched_payers > 0 THEN {alert_expr()} ELSE false END AS alert FROM s)
+SELECT assignor_id, {ufcol}invoices, matched_payers, total_value, liq, liq_q, inad, delay, mat, score, alert, {VERDICT} AS verdict FROM t"""
+
+
+RESCORE_BY_STATE = _rescore(False)
+STATE_SCREENING_MATRIX = _rescore(True)
+
+ASSIGNOR_VS_MARKET = SCREENING_CTES + """
+, mkt AS (SELECT avg(liq) AS liq, avg(liq_q) AS liq_q, avg(mat) AS mat, avg(mat_evol) AS mat_evol, avg(inad) AS inad, avg(delay) AS delay FROM mp),
+o AS (SELECT s.assignor_id, s.liq, s.liq_q, s.mat, s.mat_evol, s.inad, s.delay, m.liq AS m_liq, m.liq_q AS m_liq_q, m.mat AS m_mat,
+             m.mat_evol AS m_mat_evol, m.inad AS m_inad, m.delay AS m_delay, greatest(s.delay, m.delay, 1.0) AS ds
+      FROM screening s, mkt m WHERE s.matched_payers > 0)
+SELECT assignor_id, 'liq' AS dimension, least(1, liq) * 100 AS own_value, least(1, m_liq) * 100 AS market_value, NULL::DOUBLE AS own_raw, NULL::DOUBLE AS market_raw FROM o
+UNION ALL SELECT assignor_id, 'liq_q', least(1, liq_q) * 100, least(1, m_liq_q) * 100, NULL, NULL FROM o
+UNION ALL SELECT assignor_id, 'mat', least(1000, mat) / 10, least(1000, m_mat) / 10, NULL, NULL FROM o
+UNION ALL SELECT assignor_id, 'mat_evol', least(1000, mat_evol) / 10, least(1000, m_mat_evol) / 10, NULL, NULL FROM o
+UNION ALL SELECT assignor_id, 'inad', (1 - least(1, inad)) * 100, (1 - least(1, m_inad)) * 100, NULL, NULL FROM o
+UNION ALL SELECT assignor_id, 'delay', (1 - delay / ds) * 100, (1 - m_delay / ds) * 100, delay, m_delay FROM o"""
