@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundrisk.plans import refresh, scores, screening
+from fundrisk.plans import refresh, reports, scores, screening
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.sources import case_pages
 from fundrisk.sources.manifest import latest_available_period as _latest_available_period
@@ -163,3 +163,129 @@ def assignor_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_payer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.approx_payer_reach(read_table(spark, tables_dir, "invoices"))
+
+
+# Report datasets ---------------------------------------------------------------------------
+
+
+def cash_report_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cash_report_view(cash_protection(spark, tables_dir))
+
+
+def rank_by_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rank_by_cash(cash_protection(spark, tables_dir))
+
+
+def rank_by_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rank_by_liquidity(short_term_liquidity(spark, tables_dir))
+
+
+def rank_by_long_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rank_by_long_term(long_term_exposure(spark, tables_dir))
+
+
+def cash_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cash_detail(cash_protection(spark, tables_dir))
+
+
+def market_risk_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.market_risk_kpis(
+        cash_protection(spark, tables_dir), short_term_liquidity(spark, tables_dir), long_term_exposure(spark, tables_dir)
+    )
+
+
+def quality_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.quality_kpis(performance_adherence(spark, tables_dir), sector_concentration(spark, tables_dir))
+
+
+def adherence_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.adherence_distribution(performance_adherence(spark, tables_dir))
+
+
+def assignor_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.assignor_distribution(assignor_concentration(spark, tables_dir))
+
+
+def sector_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sector_distribution(sector_concentration(spark, tables_dir))
+
+
+def sector_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sector_detail(sector_concentration(spark, tables_dir))
+
+
+def adherence_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.adherence_detail(performance_adherence(spark, tables_dir))
+
+
+def administrator_case_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.administrator_case_ranking(administrator_sanctions(spark, tables_dir))
+
+
+def administrator_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.administrator_exposure(administrator_sanctions(spark, tables_dir))
+
+
+def latest_holder_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_holder_changes(holder_retention(spark, tables_dir))
+
+
+def holder_change_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.holder_change_ranking(holder_retention(spark, tables_dir))
+
+
+def assignor_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.assignor_detail(assignor_concentration(spark, tables_dir))
+
+
+def subordination_ranking(spark: SparkSession, tables_dir: str, top_liquid: int | None = None) -> DataFrame:
+    liquidity = short_term_liquidity(spark, tables_dir) if top_liquid is not None else None
+    return reports.subordination_ranking(subordination(spark, tables_dir), liquidity, top_liquid)
+
+
+def subordination_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.subordination_detail(subordination(spark, tables_dir))
+
+
+SCORE_JOBS = {
+    "cash_protection": cash_protection,
+    "short_term_liquidity": short_term_liquidity,
+    "long_term_exposure": long_term_exposure,
+    "performance_adherence": performance_adherence,
+    "sector_concentration": sector_concentration,
+    "assignor_concentration": assignor_concentration,
+    "subordination": subordination,
+    "holder_retention": holder_retention,
+    "administrator_sanctions": administrator_sanctions,
+}
+
+
+def filter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.filter_values({name: job(spark, tables_dir) for name, job in SCORE_JOBS.items()})
+
+
+def cross_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Liquidity rows of the fund names whose performance is off target."""
+    selection = performance_adherence(spark, tables_dir).where("band = 'Fora do esperado'")
+    return reports.cross_filter(short_term_liquidity(spark, tables_dir), selection)
+
+
+def single_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.single_value_flag(long_term_exposure(spark, tables_dir), short_term_liquidity(spark, tables_dir))
+
+
+def join_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.join_calendar(holder_retention(spark, tables_dir))
+
+
+def fund_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fund_monthly_panel(
+        cash_protection(spark, tables_dir), short_term_liquidity(spark, tables_dir), long_term_exposure(spark, tables_dir),
+        performance_adherence(spark, tables_dir), holder_retention(spark, tables_dir),
+    )
+
+
+def fund_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fund_risk_profile(
+        administrator_sanctions(spark, tables_dir), sector_concentration(spark, tables_dir), assignor_concentration(spark, tables_dir)
+    )

@@ -340,7 +340,8 @@ FROM k"""
 
 INVOICE_DELAY = f"""
 WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY id_beneficiario ORDER BY id_boleto, dt_pagamento NULLS FIRST) AS rank,
+  SELECT *, row_number() OVER (PARTITION BY id_beneficiario ORDER BY id_boleto, dt_pagamento NULLS FIRST, id_pagador NULLS FIRST, dt_emissao NULLS FIRST,
+             dt_vencimento NULLS FIRST, vlr_nominal NULLS FIRST, vlr_baixa NULLS FIRST, tipo_baixa NULLS FIRST, tipo_especie NULLS FIRST) AS rank,
          count(*) OVER (PARTITION BY id_beneficiario) AS n,
          CASE WHEN regexp_matches(dt_vencimento, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dt_vencimento AS DATE) END AS due_date,
          CASE WHEN regexp_matches(dt_pagamento, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dt_pagamento AS DATE) END AS paid_date
@@ -382,3 +383,116 @@ UNION ALL SELECT assignor_id, 'mat', least(1000, mat) / 10, least(1000, m_mat) /
 UNION ALL SELECT assignor_id, 'mat_evol', least(1000, mat_evol) / 10, least(1000, m_mat_evol) / 10, NULL, NULL FROM o
 UNION ALL SELECT assignor_id, 'inad', (1 - least(1, inad)) * 100, (1 - least(1, m_inad)) * 100, NULL, NULL FROM o
 UNION ALL SELECT assignor_id, 'delay', (1 - delay / ds) * 100, (1 - m_delay / ds) * 100, delay, m_delay FROM o"""
+
+
+# Report datasets ---------------------------------------------------------------------------
+
+
+def _with(**scores: str) -> str:
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in scores.items())
+
+
+CASH_VIEW = "(SELECT * FROM cash WHERE cash_ratio > 0.00001)"
+
+CASH_REPORT_VIEW = _with(cash=CASH_PROTECTION) + f"\nSELECT * FROM {CASH_VIEW}"
+
+
+def _rank_by_mean(src: str, ratio: str) -> str:
+    return f"""
+SELECT fund_name, avg({ratio}) AS mean_ratio,
+       row_number() OVER (ORDER BY avg({ratio}) DESC, fund_name NULLS LAST) AS rank
+FROM {src} s WHERE {ratio} IS NOT NULL GROUP BY fund_name"""
+
+
+RANK_BY_CASH = _with(cash=CASH_PROTECTION) + _rank_by_mean(CASH_VIEW, "cash_ratio")
+RANK_BY_LIQUIDITY = _with(liq=SHORT_TERM_LIQUIDITY) + _rank_by_mean("liq", "liquidity_ratio")
+RANK_BY_LONG_TERM = _with(lt=LONG_TERM_EXPOSURE) + _rank_by_mean("lt", "long_term_ratio")
+
+CASH_DETAIL = _with(cash=CASH_PROTECTION) + f"""
+SELECT fund_name, CAST(sum(cash) AS DECIMAL(19,4)) AS cash_sum, CAST(sum(total_assets) AS DECIMAL(19,4)) AS assets_sum,
+       sum(cash_ratio) AS ratio_sum, row_number() OVER (ORDER BY sum(cash_ratio) DESC NULLS LAST, fund_name NULLS LAST) AS rank
+FROM {CASH_VIEW} s GROUP BY fund_name"""
+
+MARKET_RISK_KPIS = _with(cash=CASH_PROTECTION, liq=SHORT_TERM_LIQUIDITY, lt=LONG_TERM_EXPOSURE) + f"""
+SELECT (SELECT avg(cash_ratio) FROM {CASH_VIEW} c) AS mean_cash_ratio, (SELECT avg(long_term_ratio) FROM lt) AS mean_long_term_ratio,
+       (SELECT avg(liquidity_ratio) FROM liq) AS mean_liquidity_ratio, (SELECT stddev_pop(liquidity_ratio) FROM liq) AS liquidity_stddev"""
+
+QUALITY_KPIS = _with(adh=PERFORMANCE_ADHERENCE, sec=SECTOR_CONCENTRATION) + """
+SELECT (SELECT avg(score) / 100 FROM adh) AS adherence, (SELECT avg(top1_pct) / 100 FROM sec) AS top_sector"""
+
+
+def _band_counts(src: str) -> str:
+    return f"""
+SELECT band, count(fund_id) AS funds, row_number() OVER (ORDER BY count(fund_id) DESC, band) AS rank FROM {src} GROUP BY band"""
+
+
+ADHERENCE_DISTRIBUTION = _with(adh=PERFORMANCE_ADHERENCE) + _band_counts("adh")
+ASSIGNOR_DISTRIBUTION = _with(asg=ASSIGNOR_CONCENTRATION) + _band_counts("asg")
+
+SECTOR_DISTRIBUTION = _with(sec=SECTOR_CONCENTRATION) + """
+SELECT band, count(*) AS funds, 100.0 * count(*) / (SELECT count(*) FROM sec) AS pct FROM sec GROUP BY band"""
+
+SECTOR_DETAIL = _with(sec=SECTOR_CONCENTRATION) + """
+SELECT fund_name, band, avg(top1_pct) / 100 AS top_sector FROM sec GROUP BY fund_name, band"""
+
+ADHERENCE_DETAIL = _with(adh=PERFORMANCE_ADHERENCE) + """
+SELECT fund_name, band, sum(expected) AS expected_sum, sum(actual) AS actual_sum, avg(score) / 100 AS adherence,
+       row_number() OVER (ORDER BY sum(expected) NULLS LAST, fund_name NULLS LAST, band NULLS LAST) AS rank
+FROM adh GROUP BY fund_name, band"""
+
+LATEST_HOLDER_CHANGES = _with(h=HOLDER_RETENTION) + """
+, d AS (SELECT DISTINCT fund_name, previous_holders, holders, holder_change FROM h WHERE period = (SELECT max(period) FROM h))
+SELECT *, row_number() OVER (ORDER BY holder_change DESC NULLS LAST, fund_name NULLS LAST, holders NULLS LAST,
+                                      previous_holders NULLS LAST) AS rank FROM d"""
+
+HOLDER_CHANGE_RANKING = _with(h=HOLDER_RETENTION) + """
+SELECT fund_name, CAST(sum(holder_change) AS BIGINT) AS change_sum,
+       row_number() OVER (ORDER BY sum(holder_change) DESC NULLS LAST, fund_name NULLS LAST) AS rank
+FROM h WHERE period = (SELECT max(period) FROM h) GROUP BY fund_name"""
+
+ASSIGNOR_DETAIL = _with(asg=ASSIGNOR_CONCENTRATION) + "\nSELECT DISTINCT fund_id, top1_pct, band FROM asg"
+
+SUBORDINATION_RANKING = _with(sub=SUBORDINATION) + """
+SELECT fund_name, avg(subordination_pct) / 100 AS subordination,
+       row_number() OVER (ORDER BY avg(subordination_pct) DESC, fund_name NULLS LAST) AS rank
+FROM sub WHERE subordination_pct IS NOT NULL GROUP BY fund_name"""
+
+SUBORDINATION_DETAIL = _with(sub=SUBORDINATION) + """
+SELECT fund_name, CAST(sum(net_assets) AS DECIMAL(19,4)) AS net_assets_sum, sum(subordinated_value) AS subordinated_sum,
+       avg(subordination_pct) / 100 AS subordination
+FROM sub GROUP BY fund_name"""
+
+CROSS_FILTER = _with(adh=PERFORMANCE_ADHERENCE, liq=SHORT_TERM_LIQUIDITY) + """
+SELECT * FROM liq WHERE fund_name IN (SELECT fund_name FROM adh WHERE band = 'Fora do esperado' AND fund_name IS NOT NULL)"""
+
+SINGLE_VALUE_FLAG = _with(lt=LONG_TERM_EXPOSURE, liq=SHORT_TERM_LIQUIDITY) + """
+, r AS (SELECT 'long_term' AS metric, fund_name, long_term_ratio AS ratio FROM lt
+        UNION ALL SELECT 'liquidity', fund_name, liquidity_ratio FROM liq),
+g AS (SELECT metric, fund_name, count(DISTINCT ratio) + max(CASE WHEN ratio IS NULL THEN 1 ELSE 0 END) AS nv, max(ratio) AS mx
+      FROM r GROUP BY metric, fund_name),
+v AS (SELECT metric, fund_name, CASE WHEN nv = 1 THEN mx END AS value FROM g)
+SELECT metric, fund_name, value, coalesce(value >= 0.5, false) AS high,
+       CASE WHEN metric <> 'long_term' THEN NULL
+            WHEN value IS NULL THEN ' ▼'
+            ELSE replace(printf('%.2f', value * 100), '.', ',') || '%' || CASE WHEN value >= 0.5 THEN ' ▲' ELSE ' ▼' END END AS label
+FROM v"""
+
+JOIN_CALENDAR = _with(h=HOLDER_RETENTION) + """
+, days AS (SELECT CAST(unnest(generate_series(make_date(year(min(period)), 1, 1), make_date(year(max(period)), 12, 31), INTERVAL 1 DAY)) AS DATE) AS d FROM h),
+c AS (SELECT period, count(*) AS n FROM h GROUP BY period)
+SELECT d AS calendar_date, year(d) AS year, month(d) AS month_no,
+       ['janeiro','fevereiro','março','abril','maio','junho','julho','agosto','setembro','outubro','novembro','dezembro'][month(d)] AS month_name,
+       (month(d) + 2) // 3 AS quarter_no, 'Qtr ' || ((month(d) + 2) // 3) AS quarter, day(d) AS day, coalesce(c.n, 0) AS row_count
+FROM days LEFT JOIN c ON c.period = days.d"""
+
+FUND_MONTHLY_PANEL = _with(cash=CASH_PROTECTION, liq=SHORT_TERM_LIQUIDITY, lt=LONG_TERM_EXPOSURE, adh=PERFORMANCE_ADHERENCE,
+                           h=HOLDER_RETENTION) + """
+, k AS (SELECT fund_id, period FROM cash UNION SELECT fund_id, period FROM liq UNION SELECT fund_id, period FROM lt
+        UNION SELECT fund_id, period FROM adh UNION SELECT fund_id, period FROM h)
+SELECT k.fund_id, k.period,
+       (SELECT avg(cash_ratio) FROM cash x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS cash_ratio,
+       (SELECT avg(liquidity_ratio) FROM liq x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS liquidity_ratio,
+       (SELECT avg(long_term_ratio) FROM lt x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS long_term_ratio,
+       (SELECT avg(score) FROM adh x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS adherence_score,
+       (SELECT max(holder_change) FROM h x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS holder_change
+FROM k"""
