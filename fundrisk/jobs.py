@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundrisk.plans import refresh, reports, scores, screening
+from fundrisk.plans import maintenance, monthly_run, refresh, reports, scores, screening
 from fundrisk.plans.refresh import DEFAULT_AS_OF
+from fundrisk.session import run_dir
 from fundrisk.sources import case_pages
 from fundrisk.sources.manifest import latest_available_period as _latest_available_period
 from fundrisk.sources.tables import read_table
@@ -289,3 +290,74 @@ def fund_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fund_risk_profile(
         administrator_sanctions(spark, tables_dir), sector_concentration(spark, tables_dir), assignor_concentration(spark, tables_dir)
     )
+
+
+# Jobs that write ---------------------------------------------------------------------------
+
+
+def monthly_filing_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the monthly refresh into a new warehouse under the shared folder; return the counts."""
+    warehouse = run_dir(spark, "warehouse")
+    counts = refresh.refresh_filings(spark, refresh.raw_filing_tables(spark, tables_dir), _manifest(spark, tables_dir), warehouse, as_of)
+    return counts
+
+
+def replace_period(spark: SparkSession, tables_dir: str, month: str = "2026-05", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Table IV with May 2026 replaced by the late refilings of May found in June's member."""
+    from fundrisk.sources.filings import MEMBER, type_filing_rows
+
+    target = loaded(spark, tables_dir, "IV", as_of)
+    raw = read_table(spark, tables_dir, "filing_tab_iv")
+    batch = type_filing_rows(raw.where(raw[MEMBER] == "inf_mensal_fidc_tab_IV_202606.csv"))
+    return maintenance.replace_period(target, batch, month)
+
+
+def expire_old_periods(spark: SparkSession, tables_dir: str, anchor_month: str = "2026-06") -> DataFrame:
+    return maintenance.expire_old_periods(read_table(spark, tables_dir, "filing_tab_x5"), anchor_month)
+
+
+def monthly_risk_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the filings and publish the nine score tables under the shared folder."""
+    base = run_dir(spark, "monthly-run")
+    return monthly_run.monthly_risk_run(
+        spark, refresh.raw_filing_tables(spark, tables_dir), _manifest(spark, tables_dir),
+        read_table(spark, tables_dir, "case_pages"), f"{base}/warehouse", f"{base}/scores", as_of,
+    )
+
+
+def report_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the scores, then rebuild every report dataset from the published tables."""
+    base = run_dir(spark, "report-refresh")
+    monthly_run.monthly_risk_run(
+        spark, refresh.raw_filing_tables(spark, tables_dir), _manifest(spark, tables_dir),
+        read_table(spark, tables_dir, "case_pages"), f"{base}/warehouse", f"{base}/scores", as_of,
+    ).collect()
+    return monthly_run.report_refresh(spark, f"{base}/scores", f"{base}/reports")
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    """A glob naming the table's Parquet file or folder, as file streams take folders or globs."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def incremental_filing_ingest(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Table I loaded by the streaming ingest, after everything landed has been processed."""
+    from fundrisk.streaming import filings_stream
+
+    schema = read_table(spark, tables_dir, "filing_tab_i").schema
+    out = run_dir(spark, "filing-stream")
+    return filings_stream.run_filing_ingest(
+        spark, _stream_source(tables_dir, "filing_tab_i"), schema, "I", _manifest(spark, tables_dir), out, as_of
+    )
+
+
+def streaming_assignor_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-assignor totals kept by the streaming portfolio, after all invoices have arrived."""
+    from fundrisk.streaming import portfolio_stream
+
+    schema = read_table(spark, tables_dir, "invoices").schema
+    out = run_dir(spark, "portfolio-stream")
+    return portfolio_stream.run_portfolio_stream(spark, _stream_source(tables_dir, "invoices"), schema, out)

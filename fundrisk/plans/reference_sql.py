@@ -496,3 +496,27 @@ SELECT k.fund_id, k.period,
        (SELECT avg(score) FROM adh x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS adherence_score,
        (SELECT max(holder_change) FROM h x WHERE x.fund_id = k.fund_id AND x.period = k.period) AS holder_change
 FROM k"""
+
+
+# Maintenance and streaming -----------------------------------------------------------------
+
+REPLACE_PERIOD = loaded_ctes("IV") + f"""
+, b AS (SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, DT_COMPTC, TAB_IV_A_VL_PL, TAB_IV_B_VL_PL_MEDIO, source_member FROM (
+          SELECT CNPJ_FUNDO_CLASSE, DENOM_SOCIAL,
+                 CASE WHEN regexp_matches(DT_COMPTC, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(DT_COMPTC AS DATE) END AS pd,
+                 {_typed("TAB_IV_A_VL_PL")}, {_typed("TAB_IV_B_VL_PL_MEDIO")}, source_member
+          FROM filing_tab_iv WHERE source_member = 'inf_mensal_fidc_tab_IV_202606.csv') x(CNPJ_FUNDO_CLASSE, DENOM_SOCIAL, DT_COMPTC,
+          TAB_IV_A_VL_PL, TAB_IV_B_VL_PL_MEDIO, source_member)
+        WHERE date_trunc('month', DT_COMPTC) = DATE '2026-05-01')
+SELECT * FROM l_iv WHERE date_trunc('month', DT_COMPTC) <> DATE '2026-05-01' OR NOT EXISTS (SELECT 1 FROM b)
+UNION ALL SELECT * FROM b"""
+
+EXPIRE_OLD_PERIODS = """
+SELECT * FROM filing_tab_x5
+WHERE NOT regexp_matches(coalesce(DT_COMPTC, ''), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') OR TRY_CAST(DT_COMPTC AS DATE) IS NULL
+   OR TRY_CAST(DT_COMPTC AS DATE) >= DATE '2025-07-01'"""
+
+INCREMENTAL_FILING_INGEST = loaded_ctes("I") + "\nSELECT * FROM l_i"
+
+STREAMING_ASSIGNOR_PORTFOLIO = SCREENING_CTES + """
+SELECT assignor_id, invoices, payers, total_value, CAST(round(pct_paid * invoices / 100) AS BIGINT) AS paid_invoices FROM screening"""

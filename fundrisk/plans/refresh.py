@@ -144,7 +144,7 @@ def refresh_filings(
         loaded = loaded_rows(raw, manifest, as_of, keep_month=True)
         previous = sinks.read_current(spark, warehouse, table)
         merged = merge_window(previous, loaded, manifest, as_of)
-        sinks.write_snapshot(merged.repartition(MONTH), f"{warehouse}/{table}", snap)
+        sinks.write_snapshot(merged, f"{warehouse}/{table}", snap)
         snapshots[table] = snap
     rejects = all_rejects(raws, manifest, as_of).withColumn(MONTH, member_month(F.col("source_member")))
     sinks.write_snapshot(rejects, f"{warehouse}/filing_rejects", snap)

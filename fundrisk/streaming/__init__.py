@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming: the filing load and the assignor portfolio."""
