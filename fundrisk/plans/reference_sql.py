@@ -520,3 +520,13 @@ INCREMENTAL_FILING_INGEST = loaded_ctes("I") + "\nSELECT * FROM l_i"
 
 STREAMING_ASSIGNOR_PORTFOLIO = SCREENING_CTES + """
 SELECT assignor_id, invoices, payers, total_value, CAST(round(pct_paid * invoices / 100) AS BIGINT) AS paid_invoices FROM screening"""
+
+
+REFERENCE_SQL = {
+    name.lower(): value
+    for name, value in dict(globals()).items()
+    if name.isupper() and isinstance(value, str) and name not in {
+        "AS_OF_MONTH", "PLAIN", "WINDOW", "REASON", "CLIP", "ADHERENCE_BAND", "DIVERSIFICATION_BAND", "VERDICT",
+        "PAYER_CTES", "SCREENING_CTES", "CASH_VIEW",
+    }
+}
