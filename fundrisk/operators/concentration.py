@@ -6,9 +6,10 @@ into rows, keeping values above 0. ``concentration`` then computes, per group:
 * ``hhi``: the sum of squared shares, share = value / the group's total,
 * ``top1_share``: the largest share, and ``top3_share``: the sum of the three largest.
 
-The plan is skew-safe: sums and sums of squares are partial aggregates (map-side combine), and
-the top three come from a ``row_number`` filter, which Spark executes as a per-partition group
-limit before the shuffle, so a group holding a third of all entries sends only a few rows.
+The plan is skew-safe and reads the entries twice: sums and sums of squares are partial
+aggregates (map-side combine) whose small result gives the group totals by a window, and the
+top three come from a ``row_number`` filter, which Spark executes as a per-partition group limit
+before the shuffle, so a group holding a third of all entries sends only a few rows.
 """
 
 from __future__ import annotations
@@ -47,7 +48,12 @@ def concentration(
     keys = group + list(subgroup)
     v = F.col(value_col).cast("double")
     per_key = entries.groupBy(*keys).agg(F.sum(v * v).alias("_sq"), F.sum(v).alias("_sum"), F.max(v).alias("_max"))
-    per_group = per_key.groupBy(*group).agg(F.sum("_sum").alias("_total"), F.max("_max").alias("_max"))
+    by_group = Window.partitionBy(*group)
+    stats = per_key.select(
+        *keys, "_sq",
+        F.sum("_sum").over(by_group).alias("_total"),
+        F.max("_max").over(by_group).alias("_max"),
+    )
     top = (
         entries.select(*group, v.alias("_v"))
         .withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(F.col("_v").desc())))
@@ -55,14 +61,9 @@ def concentration(
         .groupBy(*group)
         .agg(F.sum("_v").alias("_top"))
     )
-    stats = per_group.join(top, group)
-    return (
-        per_key.select(*keys, "_sq")
-        .join(stats, group)
-        .select(
-            *keys,
-            (F.col("_sq") / (F.col("_total") * F.col("_total"))).alias("hhi"),
-            (F.col("_max") / F.col("_total")).alias("top1_share"),
-            (F.col("_top") / F.col("_total")).alias("top3_share"),
-        )
+    return stats.join(top, group).select(
+        *keys,
+        (F.col("_sq") / (F.col("_total") * F.col("_total"))).alias("hhi"),
+        (F.col("_max") / F.col("_total")).alias("top1_share"),
+        (F.col("_top") / F.col("_total")).alias("top3_share"),
     )

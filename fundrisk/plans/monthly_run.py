@@ -30,7 +30,7 @@ SKIP_WHEN_EMPTY = {"sector_concentration": "II", "assignor_concentration": "I"}
 
 def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     def t(code: str) -> DataFrame:
-        return refresh.stored_filing_table(spark, warehouse, code)
+        return refresh.stored_filing_table(spark, warehouse, code, keep_month=True)
 
     return {
         "cash_protection": lambda: scores.cash_protection(t("I")),

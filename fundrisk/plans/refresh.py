@@ -153,12 +153,16 @@ def refresh_filings(
     return refresh_counts(raws, manifest, as_of)
 
 
-def stored_filing_table(spark: SparkSession, warehouse: str, code: str) -> DataFrame:
-    """Current stored rows of a filing table, in its filing layout (without ``period_month``)."""
+def stored_filing_table(spark: SparkSession, warehouse: str, code: str, keep_month: bool = False) -> DataFrame:
+    """Current stored rows of a filing table, in its filing layout.
+
+    With ``keep_month`` the ``period_month`` partition column is kept, so filters on it prune
+    whole months.
+    """
     df = sinks.read_current(spark, warehouse, BY_CODE[code].table)
     if df is None:
         raise ValueError(f"filing table {code} has not been loaded into {warehouse}")
-    return df.drop(MONTH)
+    return df if keep_month else df.drop(MONTH)
 
 
 def raw_filing_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

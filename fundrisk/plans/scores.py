@@ -26,7 +26,7 @@ from fundrisk.functions.bands import classify_bands
 from fundrisk.functions.numbers import clip, ratio
 from fundrisk.functions.text import ilike_any
 from fundrisk.operators.concentration import concentration, unpivot_positive
-from fundrisk.sources.filings import DATE, FUND, NAME, assignor_columns, sector_leaf_columns
+from fundrisk.sources.filings import DATE, FUND, MONTH, NAME, assignor_columns, sector_leaf_columns
 
 MONEY = "decimal(19,4)"
 
@@ -114,7 +114,14 @@ def performance_adherence(tab_x6: DataFrame, good: float = 5.0, bad: float = 20.
 
 
 def latest_snapshot(df: DataFrame, period_col: str = DATE) -> DataFrame:
-    """Rows of the table-wide latest period (not each fund's latest)."""
+    """Rows of the table-wide latest period (not each fund's latest).
+
+    On a stored table partitioned by month the newest month is selected first, a scalar on
+    the partition column that prunes every other month's files; the latest date is then found
+    inside it (a loaded row's date always lies in its partition's month).
+    """
+    if MONTH in df.columns:
+        df = df.where(F.col(MONTH) == df.select(F.max(MONTH)).scalar())
     return df.where(F.col(period_col) == df.select(F.max(period_col)).scalar())
 
 
