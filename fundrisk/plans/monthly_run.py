@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ SCORE_TABLES = [
     "administrator_sanctions",
 ]
 SKIP_WHEN_EMPTY = {"sector_concentration": "II", "assignor_concentration": "I"}
+# Score tables are independent, so they are published as concurrent Spark jobs.
+CONCURRENT_SCORES = 4
 
 
 def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    snapshots = sinks.current_snapshots(spark, warehouse)
+
     def t(code: str) -> DataFrame:
-        return refresh.stored_filing_table(spark, warehouse, code, keep_month=True)
+        return refresh.stored_filing_table(spark, warehouse, code, keep_month=True, snapshots=snapshots)
 
     return {
         "cash_protection": lambda: scores.cash_protection(t("I")),
@@ -50,23 +55,27 @@ def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dic
 def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str) -> DataFrame:
     """Publish every score table under ``publish_dir`` and return one summary row per table."""
     builders = score_builders(spark, warehouse, pages)
-    summaries = []
-    for name in SCORE_TABLES:
+    snapshots = sinks.current_snapshots(spark, warehouse)
+
+    def publish(name: str) -> DataFrame | None:
         code = SKIP_WHEN_EMPTY.get(name)
-        if code is not None and refresh.stored_filing_table(spark, warehouse, code).isEmpty():
-            continue
+        if code is not None and refresh.stored_filing_table(spark, warehouse, code, snapshots=snapshots).isEmpty():
+            return None
         try:
             sinks.publish_table(builders[name](), f"{publish_dir}/{name}")
         except Exception:
             log.exception("score %s failed", name)
-            continue
-        published = spark.read.parquet(f"{publish_dir}/{name}")
-        summaries.append(published.agg(
+            return None
+        return spark.read.parquet(f"{publish_dir}/{name}").agg(
             F.lit(name).alias("score"),
             F.count(F.lit(1)).cast("bigint").alias("row_count"),
             F.min("period").alias("period_min"),
             F.max("period").alias("period_max"),
-        ))
+        )
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SCORES) as pool:
+        results = [f.result() for f in [pool.submit(publish, n) for n in SCORE_TABLES]]
+    summaries = [r for r in results if r is not None]
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -117,12 +126,14 @@ def report_refresh(spark: SparkSession, publish_dir: str, report_dir: str) -> Da
     def score(name: str) -> DataFrame:
         return spark.read.parquet(f"{publish_dir}/{name}")
 
-    rows = []
-    for name, build in REPORT_BUILDERS.items():
-        sinks.publish_table(build(score), f"{report_dir}/{name}")
-        rows.append(spark.read.parquet(f"{report_dir}/{name}").agg(
+    def publish(name: str) -> DataFrame:
+        sinks.publish_table(REPORT_BUILDERS[name](score), f"{report_dir}/{name}")
+        return spark.read.parquet(f"{report_dir}/{name}").agg(
             F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("bigint").alias("row_count")
-        ))
+        )
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SCORES) as pool:
+        rows = [f.result() for f in [pool.submit(publish, n) for n in REPORT_BUILDERS]]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

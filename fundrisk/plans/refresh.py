@@ -11,6 +11,7 @@ window filter is evaluated by the executors and nothing but that one date is pla
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ from fundrisk.sources.filings import (
 from fundrisk.sources.manifest import anchor_month
 
 DEFAULT_AS_OF = "2026-07-10"
+# Tables are independent, so their writes are submitted as concurrent Spark jobs.
+CONCURRENT_WRITES = 4
 WINDOW_MONTHS = 12
 
 
@@ -134,32 +137,40 @@ def refresh_filings(
 
     Every table gets a new snapshot (loaded, typed and filled rows partitioned by month, merged
     with the previous snapshot) and refused rows go to ``filing_rejects``; the snapshots are
-    then committed together. A failure in one table's members does not affect the counts of
-    others, and a rerun writes identical rows.
+    written as concurrent jobs and committed together only when all are written, so readers see
+    either the previous or the new state. A rerun writes identical rows.
     """
-    snapshots: dict[str, str] = {}
     snap = sinks.new_snapshot_id()
-    for code, raw in raws.items():
+    committed = sinks.current_snapshots(spark, warehouse)
+
+    def write_table(code: str) -> str:
         table = BY_CODE[code].table
-        loaded = loaded_rows(raw, manifest, as_of, keep_month=True)
-        previous = sinks.read_current(spark, warehouse, table)
-        merged = merge_window(previous, loaded, manifest, as_of)
-        sinks.write_snapshot(merged, f"{warehouse}/{table}", snap)
-        snapshots[table] = snap
-    rejects = all_rejects(raws, manifest, as_of).withColumn(MONTH, member_month(F.col("source_member")))
-    sinks.write_snapshot(rejects, f"{warehouse}/filing_rejects", snap)
-    snapshots["filing_rejects"] = snap
-    sinks.commit_snapshots(spark, warehouse, snapshots)
+        loaded = loaded_rows(raws[code], manifest, as_of, keep_month=True)
+        previous = sinks.read_current(spark, warehouse, table, committed)
+        sinks.write_snapshot(merge_window(previous, loaded, manifest, as_of), f"{warehouse}/{table}", snap)
+        return table
+
+    def write_rejects() -> str:
+        rejects = all_rejects(raws, manifest, as_of).withColumn(MONTH, member_month(F.col("source_member")))
+        sinks.write_snapshot(rejects, f"{warehouse}/filing_rejects", snap)
+        return "filing_rejects"
+
+    tasks = [lambda c=code: write_table(c) for code in raws] + [write_rejects]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = [f.result() for f in [pool.submit(t) for t in tasks]]
+    sinks.commit_snapshots(spark, warehouse, {table: snap for table in written})
     return refresh_counts(raws, manifest, as_of)
 
 
-def stored_filing_table(spark: SparkSession, warehouse: str, code: str, keep_month: bool = False) -> DataFrame:
+def stored_filing_table(
+    spark: SparkSession, warehouse: str, code: str, keep_month: bool = False, snapshots: dict[str, str] | None = None
+) -> DataFrame:
     """Current stored rows of a filing table, in its filing layout.
 
     With ``keep_month`` the ``period_month`` partition column is kept, so filters on it prune
-    whole months.
+    whole months. ``snapshots`` (from ``sinks.current_snapshots``) avoids re-reading the log.
     """
-    df = sinks.read_current(spark, warehouse, BY_CODE[code].table)
+    df = sinks.read_current(spark, warehouse, BY_CODE[code].table, snapshots)
     if df is None:
         raise ValueError(f"filing table {code} has not been loaded into {warehouse}")
     return df if keep_month else df.drop(MONTH)

@@ -45,20 +45,29 @@ def commit_snapshots(spark: SparkSession, warehouse: str, tables: dict[str, str]
     log.coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/{COMMITS}")
 
 
-def current_snapshot(spark: SparkSession, warehouse: str, table: str) -> str | None:
-    """Id of the newest committed snapshot of ``table``, or None before the first load."""
+def current_snapshots(spark: SparkSession, warehouse: str) -> dict[str, str]:
+    """Newest committed snapshot id of every table in ``warehouse`` (one small read of the log)."""
     path = f"{warehouse.rstrip('/')}/{COMMITS}"
     try:
         log = spark.read.parquet(path)
     except Exception:
-        return None
-    row = log.where(F.col("table") == table).agg(F.max_by("snapshot", "committed_at").alias("s")).first()
-    return row["s"] if row else None
+        return {}
+    rows = log.groupBy("table").agg(F.max_by("snapshot", "committed_at").alias("s")).collect()
+    return {r["table"]: r["s"] for r in rows}
+
+
+def current_snapshot(spark: SparkSession, warehouse: str, table: str) -> str | None:
+    """Id of the newest committed snapshot of ``table``, or None before the first load."""
+    return current_snapshots(spark, warehouse).get(table)
+
+
+def read_snapshot(spark: SparkSession, warehouse: str, table: str, snapshot: str) -> DataFrame:
+    return spark.read.parquet(f"{warehouse.rstrip('/')}/{table}/snapshot={snapshot}")
 
 
-def read_current(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+def read_current(spark: SparkSession, warehouse: str, table: str, snapshots: dict[str, str] | None = None) -> DataFrame | None:
     """The newest committed snapshot of a stored filing table, with its ``period_month`` column."""
-    snap = current_snapshot(spark, warehouse, table)
+    snap = (snapshots if snapshots is not None else current_snapshots(spark, warehouse)).get(table)
     if snap is None:
         return None
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/{table}/snapshot={snap}")
+    return read_snapshot(spark, warehouse, table, snap)
