@@ -4,6 +4,8 @@
 unpartitioned window moves every row to a single partition; instead the rows are range
 partitioned on the order, numbered inside each partition, and shifted by the row counts of
 the partitions before them. Only one count per partition (a bounded, tiny table) is combined.
+The input is checkpointed first (to the cluster's reliable checkpoint folder), so counting and
+numbering read it twice without recomputing its lineage.
 
 ``limit_per_group`` keeps the first n rows of each group and reports how many were left out.
 The ``row_number() <= n`` filter runs as a per-partition group limit before the shuffle, so a
@@ -22,7 +24,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """Add ``rank_col`` (bigint, 1-based) following ``order``, which must be a total order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    base = df.checkpoint(eager=True)
+    ranged = base.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.max("_lrn").alias("_n"))
     offsets = sizes.select(

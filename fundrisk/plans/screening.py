@@ -13,7 +13,7 @@ aggregates per assignor. Positions come from a distributed global rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundrisk.functions.bands import classify_bands
@@ -139,13 +139,27 @@ def matched_pairs(pairs: DataFrame, master: DataFrame) -> DataFrame:
     return pairs.where(F.col("payer_key").isNotNull()).join(master, "payer_key")
 
 
-def assignor_totals(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("assignor_id").agg(
+def pairs_with_payers(pairs: DataFrame, master: DataFrame) -> DataFrame:
+    """Every pair with its payer's attributes and ``_matched`` (NULL keys match nothing)."""
+    dim = master.select("payer_key", "uf", "cd_cnae_prin", *SCREENED, F.lit(True).alias("_found"))
+    return pairs.join(dim, "payer_key", "left").withColumn("_matched", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
+
+
+def portfolio_and_means(in_scope: Column | None = None) -> list[Column]:
+    """Aggregates giving portfolio totals over all pairs and indicator means over matched pairs.
+
+    ``in_scope`` narrows the matched pairs that count for the means and counts (a state filter).
+    """
+    m = F.col("_matched") if in_scope is None else (F.col("_matched") & in_scope)
+    return [
         F.sum("invoices").cast("bigint").alias("invoices"),
         F.count("payer_key").cast("bigint").alias("payers"),
         F.sum("value").alias("total_value"),
         F.sum("paid").alias("_paid"),
-    ).withColumn("pct_paid", 100.0 * F.col("_paid") / F.col("invoices")).drop("_paid")
+        F.count_if(m).cast("bigint").alias("matched_payers"),
+        F.sum(F.when(m, F.col("invoices"))).cast("bigint").alias("matched_invoices"),
+        *[F.avg(F.when(m, F.col(c))).alias(c) for c in SCREENED],
+    ]
 
 
 def indicator_means(matched: DataFrame, keys: list[str]) -> DataFrame:
@@ -167,11 +181,9 @@ def _scored(df: DataFrame) -> DataFrame:
 
 def assignor_screening(invoices: DataFrame, payers: DataFrame) -> DataFrame:
     """Every assignor with portfolio totals, payer means, score, alert, verdict and rank."""
-    master = payer_master(payers)
-    pairs = invoice_pairs(invoices)
-    means = indicator_means(matched_pairs(pairs, master), ["assignor_id"]).drop("matched_invoices")
-    rows = assignor_totals(pairs).join(means, "assignor_id", "left").withColumn(
-        "matched_payers", F.coalesce(F.col("matched_payers"), F.lit(0)).cast("bigint")
+    joined = pairs_with_payers(invoice_pairs(invoices), payer_master(payers))
+    rows = joined.groupBy("assignor_id").agg(*portfolio_and_means()).withColumn(
+        "pct_paid", 100.0 * F.col("_paid") / F.col("invoices")
     )
     scored = _scored(rows)
     ranked = global_rank(scored, [F.col("score").desc(), F.col("assignor_id").asc()])
@@ -278,16 +290,11 @@ def invoice_delay(invoices: DataFrame, n: int = 100) -> DataFrame:
 
 def rescore_by_state(invoices: DataFrame, payers: DataFrame, state: str = "SP") -> DataFrame:
     """Each assignor rescored over its payers of one state; the portfolio total stays unfiltered."""
-    master = payer_master(payers)
-    pairs = invoice_pairs(invoices)
-    totals = assignor_totals(pairs).select("assignor_id", "total_value")
-    in_state = matched_pairs(pairs, master).where(F.col("uf") == state)
-    means = indicator_means(in_state, ["assignor_id"])
-    rows = totals.join(means, "assignor_id", "left").select(
+    joined = pairs_with_payers(invoice_pairs(invoices), payer_master(payers))
+    rows = joined.groupBy("assignor_id").agg(*portfolio_and_means(F.col("uf") == state)).select(
         "assignor_id",
         F.coalesce(F.col("matched_invoices"), F.lit(0)).cast("bigint").alias("invoices"),
-        F.coalesce(F.col("matched_payers"), F.lit(0)).cast("bigint").alias("matched_payers"),
-        "total_value", *SCREENED,
+        "matched_payers", "total_value", *SCREENED,
     )
     return _scored(rows).select(
         "assignor_id", "invoices", "matched_payers", "total_value", "liq", "liq_q", "inad", "delay", "mat",
@@ -297,11 +304,14 @@ def rescore_by_state(invoices: DataFrame, payers: DataFrame, state: str = "SP")
 
 def state_screening_matrix(invoices: DataFrame, payers: DataFrame) -> DataFrame:
     """Every assignor rescored for every payer state it sells into, in one aggregation."""
-    master = payer_master(payers)
-    pairs = invoice_pairs(invoices)
-    totals = assignor_totals(pairs).select("assignor_id", "total_value")
-    means = indicator_means(matched_pairs(pairs, master).where(F.col("uf").isNotNull()), ["assignor_id", "uf"])
-    rows = means.join(totals, "assignor_id").withColumnRenamed("matched_invoices", "invoices")
+    joined = pairs_with_payers(invoice_pairs(invoices), payer_master(payers))
+    groups = joined.groupBy("assignor_id", "uf").agg(*portfolio_and_means())
+    rows = (
+        groups.withColumn("total_value", F.sum("total_value").over(Window.partitionBy("assignor_id")))
+        .where(F.col("uf").isNotNull() & (F.col("matched_payers") > 0))
+        .drop("invoices")
+        .withColumnRenamed("matched_invoices", "invoices")
+    )
     return _scored(rows).select(
         "assignor_id", "uf", "invoices", "matched_payers", "total_value", "liq", "liq_q", "inad", "delay", "mat",
         "score", "alert", "verdict",
