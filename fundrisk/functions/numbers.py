@@ -58,3 +58,32 @@ def ratio(num: Column, den: Column) -> Column:
 def round9(c: Column) -> Column:
     """Round to 9 decimals before comparing with a threshold, so that 7.999999999999999 is 8."""
     return F.round(c, 9)
+
+
+def bounded_ratio(num: Column, den: Column, guard: str = "nonzero", low: float = 0.0, high: float = 1.0) -> Column:
+    """num / den clipped to [low, high]; NULL unless the denominator passes ``guard``.
+
+    ``guard`` is ``nonzero`` (any denominator but 0) or ``positive`` (denominator above 0).
+    """
+    ok = den > 0 if guard == "positive" else den != 0
+    return F.when(ok, clip(ratio(num, den), low, high))
+
+
+def tolerance_score(actual: Column, expected: Column, good: float, bad: float) -> Column:
+    """100 when |actual - expected| <= good, falling linearly to 0 at ``bad``, clipped to [0, 100]."""
+    gap = F.abs(actual - expected)
+    return clip(F.lit(100.0) - (gap - good) / (bad - good) * 100.0, 0.0, 100.0)
+
+
+def coerce_numeric(df, columns: list[str], on_bad: str = "null", data_type: str = "double"):
+    """Parse text columns as plain numbers; a bad value becomes NULL (``null``), 0 (``zero``),
+    or drops its row (``drop``)."""
+    out = df
+    for c in columns:
+        parsed = plain_number(F.col(c), data_type)
+        if on_bad == "zero":
+            parsed = F.coalesce(parsed, F.lit(0).cast(data_type))
+        out = out.withColumn(c, parsed)
+    if on_bad == "drop":
+        out = out.dropna(subset=list(columns))
+    return out

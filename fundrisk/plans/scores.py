@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundrisk.functions.bands import classify_bands
-from fundrisk.functions.numbers import clip, ratio
+from fundrisk.functions.numbers import bounded_ratio, clip, ratio, tolerance_score
 from fundrisk.functions.text import ilike_any
 from fundrisk.operators.concentration import concentration, unpivot_positive
+from fundrisk.operators.relational import lookup_with_default, sum_product
+from fundrisk.operators.windows import period_delta, share_of_group
 from fundrisk.sources.filings import DATE, FUND, MONTH, NAME, assignor_columns, sector_leaf_columns
 
 MONEY = "decimal(19,4)"
@@ -65,7 +67,7 @@ def cash_protection(tab_i: DataFrame) -> DataFrame:
         *_ids(),
         cash.alias("cash"),
         assets.cast(MONEY).alias("total_assets"),
-        clip(ratio(cash, assets), 0.0, 1.0).alias("cash_ratio"),
+        bounded_ratio(cash, assets).alias("cash_ratio"),
     )
 
 
@@ -77,7 +79,7 @@ def short_term_liquidity(tab_x5: DataFrame) -> DataFrame:
         *_ids(),
         short.alias("short_term_value"),
         total.alias("total_value"),
-        F.when(total > 0, clip(ratio(short, total), 0.0, 1.0)).alias("liquidity_ratio"),
+        bounded_ratio(short, total, guard="positive").alias("liquidity_ratio"),
     )
 
 
@@ -89,7 +91,7 @@ def long_term_exposure(tab_v: DataFrame) -> DataFrame:
         *_ids(),
         total.alias("total_receivables"),
         long.alias("long_term_value"),
-        clip(ratio(long, total), 0.0, 1.0).alias("long_term_ratio"),
+        bounded_ratio(long, total).alias("long_term_ratio"),
     )
 
 
@@ -102,7 +104,7 @@ def performance_adherence(tab_x6: DataFrame, good: float = 5.0, bad: float = 20.
     expected = F.col("TAB_X_PR_DESEMP_ESPERADO").cast("double")
     actual = F.col("TAB_X_PR_DESEMP_REAL").cast("double")
     deviation = F.abs(actual - expected)
-    score = clip(F.lit(100.0) - (deviation - good) / (bad - good) * 100.0, 0.0, 100.0)
+    score = tolerance_score(actual, expected, good, bad)
     out = tab_x6.where(expected.isNotNull() & actual.isNotNull()).select(
         *_ids(),
         expected.alias("expected"),
@@ -167,10 +169,8 @@ def subordination(tab_iv: DataFrame, tab_x2: DataFrame) -> DataFrame:
     materialising the pairs, X_2 is pre-aggregated per fund and period and table IV per
     distinct output key, so the sum over pairs is count(IV rows) x sum(X_2 values).
     """
-    protective = (
-        tab_x2.where(ilike_any("TAB_X_CLASSE_SERIE", PROTECTIVE_CLASSES))
-        .groupBy(FUND, DATE)
-        .agg(F.sum(F.col("TAB_X_QT_COTA") * F.col("TAB_X_VL_COTA")).alias("_value"))
+    protective = sum_product(
+        tab_x2.where(ilike_any("TAB_X_CLASSE_SERIE", PROTECTIVE_CLASSES)), [FUND, DATE], "TAB_X_QT_COTA", "TAB_X_VL_COTA", "_value"
     )
     iv = tab_iv.groupBy(FUND, NAME, DATE, "TAB_IV_A_VL_PL").agg(F.count(F.lit(1)).alias("_n"))
     joined = iv.join(protective, [FUND, DATE])
@@ -195,14 +195,14 @@ def holder_retention(tab_x1: DataFrame) -> DataFrame:
         F.max(NAME).alias("_name"),
     )
     by_fund = Window.partitionBy(FUND)
-    previous = F.lag("holders").over(by_fund.orderBy(DATE))
-    return per_period.select(
+    deltas = period_delta(per_period, [FUND], DATE, "holders", "previous_holders", "holder_change")
+    return deltas.select(
         F.col(FUND).alias("fund_id"),
         F.max(F.struct(DATE, "_name")).over(by_fund)["_name"].alias("fund_name"),
         F.col(DATE).alias("period"),
         "holders",
-        previous.cast("bigint").alias("previous_holders"),
-        (F.col("holders") - previous).cast("bigint").alias("holder_change"),
+        F.col("previous_holders").cast("bigint").alias("previous_holders"),
+        F.col("holder_change").cast("bigint").alias("holder_change"),
     )
 
 
@@ -227,19 +227,18 @@ def administrator_sanctions(tab_i: DataFrame, tab_iv: DataFrame, counts: DataFra
     """
     latest = latest_snapshot(tab_i).select(FUND, NAME, DATE, "CNPJ_ADMIN", "ADMIN")
     iv = tab_iv.select(FUND, DATE, "TAB_IV_A_VL_PL")
-    lookup = counts.select(F.col("admin_id").alias("CNPJ_ADMIN"), "case_count", "lookup_status")
+    paired = latest.join(iv, [FUND, DATE])
+    looked_up = lookup_with_default(paired, counts, "CNPJ_ADMIN", {"case_count": 0, "lookup_status": "missing"}, dim_key="admin_id")
     return (
-        latest.join(iv, [FUND, DATE])
-        .join(lookup, "CNPJ_ADMIN", "left")
-        .select(
+        looked_up.select(
             F.col(FUND).alias("fund_id"),
             F.col(NAME).alias("fund_name"),
             F.col(DATE).alias("period"),
             F.col("CNPJ_ADMIN").alias("admin_id"),
             F.col("ADMIN").alias("admin_name"),
             F.col("TAB_IV_A_VL_PL").cast(MONEY).alias("net_assets"),
-            F.coalesce(F.col("case_count"), F.lit(0)).cast("bigint").alias("case_count"),
-            F.coalesce(F.col("lookup_status"), F.lit("missing")).alias("lookup_status"),
+            F.col("case_count").cast("bigint").alias("case_count"),
+            "lookup_status",
         )
     )
 
@@ -247,12 +246,11 @@ def administrator_sanctions(tab_i: DataFrame, tab_iv: DataFrame, counts: DataFra
 def sector_exposures(tab_ii: DataFrame) -> DataFrame:
     """Long sector-exposure table: positive leaf values of every row, with shares per fund-period."""
     entries = unpivot_positive(tab_ii, [FUND, NAME, DATE], sector_leaf_columns(tab_ii.columns), "sector", "value")
-    totals = entries.groupBy(FUND, DATE).agg(F.sum(F.col("value").cast("double")).alias("_total"))
-    return entries.join(totals, [FUND, DATE]).select(
+    return share_of_group(entries, [FUND, DATE], "value").select(
         F.col(FUND).alias("fund_id"),
         F.col(NAME).alias("fund_name"),
         F.col(DATE).alias("period"),
         "sector",
         F.col("value").cast(MONEY).alias("value"),
-        (F.col("value").cast("double") / F.col("_total")).alias("share"),
+        "share",
     )

@@ -22,3 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/fundrisk/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's reliable checkpoints at ``spark.checkpoint.dir`` when only that is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/fundrisk/checkpoints")

@@ -110,3 +110,38 @@ def test_alert_never_buys(spark, data_root):
     ranks = sorted(r["rank"] for r in df.select("rank").collect())
     assert ranks == list(range(1, len(ranks) + 1))
 
+
+
+def test_hot_assignor_and_payers_match_a_brute_force_screening(spark):
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(11)
+    payer_ids = [f"p{i:03d}" for i in range(60)]
+    rows = []
+    for i in range(3000):
+        assignor = "HOT" if i % 3 == 0 else f"a{rnd.randint(0, 40)}"
+        payer_id = "p000" if rnd.random() < 0.3 else rnd.choice(payer_ids + ["unknown"])
+        rows.append((f"b{i:05d}", payer_id, assignor, "2026-01-01", "2026-02-01",
+                     "2026-02-03" if i % 4 else None, str(rnd.randint(0, 500)), "7", None, "DM"))
+    pay_rows = [payer(p, f"{rnd.random():.4f}", f"{rnd.random():.4f}", f"{rnd.random() / 3:.4f}", str(rnd.randint(0, 1200)), str(rnd.randint(0, 120)))
+                for p in payer_ids[:50]]
+    got = {r.assignor_id: r for r in screening.assignor_screening(invoices(spark, rows).repartition(6), payers(spark, pay_rows)).collect()}
+
+    inv = pd.DataFrame(rows, columns=INVOICE_COLS)
+    ind = pd.DataFrame(pay_rows, columns=PAYER_COLS).set_index("id_cnpj").astype({c: float for c in PAYER_COLS[3:]})
+    for assignor, g in inv.groupby("id_beneficiario"):
+        matched = sorted(set(g.id_pagador) & set(ind.index))
+        m = ind.loc[matched]
+        r = got[assignor]
+        value = g.vlr_nominal.astype(float).where(g.vlr_nominal.astype(float) != 0, 7.0).sum()
+        assert (r.invoices, r.payers, r.matched_payers) == (len(g), g.id_pagador.nunique(), len(matched))
+        assert r.total_value == pytest.approx(value)
+        assert r.liq == pytest.approx(m.sacado_indice_liquidez_1m.mean())
+        expected = (30 * min(1, m.sacado_indice_liquidez_1m.mean()) + 18 * min(1, m.indicador_liquidez_quantitativo_3m.mean())
+                    + 27 * (1 - min(1, m.share_vl_inad_pag_bol_6_a_15d.mean())) + 0.015 * min(1000, m.score_materialidade_v2.mean())
+                    + 10 * (1 - min(1, m.media_atraso_dias.mean() / 90)))
+        assert r.score == pytest.approx(expected)
+    order = sorted(got.values(), key=lambda r: (-r.score, r.assignor_id))
+    assert [r.assignor_id for r in order] == [r.assignor_id for r in sorted(got.values(), key=lambda r: r["rank"])]
