@@ -31,6 +31,13 @@ def header_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return text.where(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_pos").alias("header"))
 
 
+def file_name(path, pattern: str | None = None):
+    """The file name of ``path``, or its last segment matching ``pattern``."""
+    if pattern is None:
+        return F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.regexp_extract(path, rf"({pattern})(/[^/]*)?$", 1)
+
+
 def _split_header(header: str, sep: str) -> list[str]:
     return [h.strip().strip('"').strip() for h in header.rstrip("\r").split(sep)]
 
@@ -51,11 +58,13 @@ def read_csv_by_header(
     seps: Sequence[str] = (";",),
     encoding: str = "UTF-8",
     file_name_col: str | None = None,
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header, binding columns by header name into ``columns`` (text).
 
     Columns a file lacks are NULL; columns not in ``columns`` are ignored. With
-    ``file_name_col`` the file's name is added as that column.
+    ``file_name_col`` the file's name is added as that column; with ``name_pattern`` it is the
+    last path segment matching the pattern (a file, or the folder of a file Spark wrote as parts).
     """
     parts = []
     for (sep, names), files in sorted(_layouts(spark, paths, seps).items()):
@@ -74,7 +83,7 @@ def read_csv_by_header(
         )
         cols = [F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns]
         if file_name_col:
-            cols.append(F.col("_metadata.file_name").alias(file_name_col))
+            cols.append(file_name(F.col("_metadata.file_path"), name_pattern).alias(file_name_col))
         parts.append(df.select(*cols))
     if not parts:
         fields = [StructField(c, StringType(), True) for c in list(columns) + ([file_name_col] if file_name_col else [])]
@@ -83,11 +92,17 @@ def read_csv_by_header(
 
 
 FILING_ENCODING = "ISO-8859-1"
+MEMBER_FILE = r"inf_mensal_fidc_tab_[^/=]+_[0-9]{6}\.csv"
 
 
 def read_filing_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Filing members: ``;``-separated Latin-1 with a header; ``source_member`` from the file name."""
-    return read_csv_by_header(spark, paths, columns, seps=(";",), encoding=FILING_ENCODING, file_name_col="source_member")
+    """Filing members: ``;``-separated Latin-1 with a header; ``source_member`` from the member name.
+
+    A member may be one file named after the member or a folder of that name holding parts.
+    """
+    return read_csv_by_header(
+        spark, paths, columns, seps=(";",), encoding=FILING_ENCODING, file_name_col="source_member", name_pattern=MEMBER_FILE
+    )
 
 
 INVOICE_COLUMNS = [
