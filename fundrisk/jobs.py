@@ -166,6 +166,14 @@ def approx_payer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.approx_payer_reach(read_table(spark, tables_dir, "invoices"))
 
 
+def assignor_payer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return screening.assignor_payer_concentration(read_table(spark, tables_dir, "invoices"))
+
+
+def overdue_aging(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    return screening.overdue_aging(read_table(spark, tables_dir, "invoices"), as_of)
+
+
 # Report datasets ---------------------------------------------------------------------------
 
 

@@ -522,6 +522,27 @@ STREAMING_ASSIGNOR_PORTFOLIO = SCREENING_CTES + """
 SELECT assignor_id, invoices, payers, total_value, CAST(round(pct_paid * invoices / 100) AS BIGINT) AS paid_invoices FROM screening"""
 
 
+ASSIGNOR_PAYER_CONCENTRATION = "WITH " + PAYER_CTES + """
+, v AS (SELECT id_beneficiario AS assignor_id, payer_key, sum(value) AS value FROM inv WHERE payer_key IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT * FROM v WHERE value > 0),
+t AS (SELECT assignor_id, sum(value) AS total, max(value) AS mx, count(*) AS n FROM e GROUP BY 1),
+r AS (SELECT assignor_id, value, row_number() OVER (PARTITION BY assignor_id ORDER BY value DESC) AS rn FROM e),
+top AS (SELECT assignor_id, sum(value) AS t3 FROM r WHERE rn <= 3 GROUP BY 1)
+SELECT t.assignor_id, t.n AS payers_with_value, sum((e.value / t.total) * (e.value / t.total)) AS hhi,
+       t.mx / t.total AS top1_share, top.t3 / t.total AS top3_share
+FROM e JOIN t USING (assignor_id) JOIN top USING (assignor_id) GROUP BY t.assignor_id, t.n, t.mx, t.total, top.t3"""
+
+OVERDUE_AGING = f"""
+WITH o AS (
+  SELECT id_beneficiario AS assignor_id, {lead('vlr_nominal')} AS v,
+         CASE WHEN regexp_matches(dt_vencimento, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(dt_vencimento AS DATE) END AS due
+  FROM invoices WHERE id_beneficiario IS NOT NULL AND dt_pagamento IS NULL),
+b AS (SELECT assignor_id, v, CASE WHEN due IS NULL THEN 'undated' WHEN DATE '2026-06-30' - due <= 0 THEN 'current'
+             WHEN DATE '2026-06-30' - due <= 15 THEN '1-15' WHEN DATE '2026-06-30' - due <= 30 THEN '16-30'
+             WHEN DATE '2026-06-30' - due <= 60 THEN '31-60' WHEN DATE '2026-06-30' - due <= 90 THEN '61-90' ELSE 'over_90' END AS bucket FROM o)
+SELECT assignor_id, bucket, count(*) AS invoices, sum(v) AS face_value FROM b GROUP BY 1, 2"""
+
+
 REFERENCE_SQL = {
     name.lower(): value
     for name, value in dict(globals()).items()

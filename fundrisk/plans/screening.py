@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fundrisk.functions.bands import classify_bands
 from fundrisk.functions.numbers import leading_number
 from fundrisk.functions.text import payer_key
+from fundrisk.operators.concentration import concentration
 from fundrisk.operators.ranking import global_rank, limit_per_group
 
 # Payer-file columns and the short names used in results.
@@ -357,3 +358,41 @@ def approx_payer_reach(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("invoices"),
         )
     )
+
+
+def assignor_payer_concentration(invoices: DataFrame) -> DataFrame:
+    """How much each assignor's portfolio depends on a few payers.
+
+    Per assignor: the Herfindahl index of its invoice value across payer keys (positive totals
+    only, unknown payer ids included as filed, NULL ids left out), the largest and top-three
+    payer shares, and the number of payers with value.
+    """
+    pairs = invoice_pairs(invoices).where(F.col("payer_key").isNotNull() & (F.col("value") > 0))
+    conc = concentration(pairs.select("assignor_id", "payer_key", "value"), ["assignor_id"])
+    counts = pairs.groupBy("assignor_id").agg(F.count(F.lit(1)).cast("bigint").alias("payers_with_value"))
+    return conc.join(counts, "assignor_id").select("assignor_id", "payers_with_value", "hhi", "top1_share", "top3_share")
+
+
+AGING_BUCKETS = [(0, "current"), (15, "1-15"), (30, "16-30"), (60, "31-60"), (90, "61-90")]
+AGING_OVER = "over_90"
+
+
+def overdue_aging(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
+    """Open invoices of each assignor by days past due at ``as_of``: count and face value per bucket.
+
+    Open means no payment date; an invoice without a valid due date is ``undated``. Value is the
+    face value (leading-number parse, else 0).
+    """
+    from fundrisk.functions.dates import iso_date
+
+    due = iso_date("dt_vencimento")
+    days = F.datediff(F.to_date(F.lit(as_of)), due)
+    bucket = F.when(due.isNull(), F.lit("undated"))
+    for limit, label in AGING_BUCKETS:
+        bucket = bucket.when(days <= limit, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGING_OVER))
+    return (
+        invoices.where(F.col(ASSIGNOR).isNotNull() & F.col("dt_pagamento").isNull())
+        .groupBy(F.col(ASSIGNOR).alias("assignor_id"), bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("invoices"), F.sum(leading_number("vlr_nominal")).alias("face_value"))
+    )
