@@ -66,7 +66,7 @@ def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publis
         except Exception:
             log.exception("score %s failed", name)
             return None
-        return spark.read.parquet(f"{publish_dir}/{name}").agg(
+        return sinks.read_published(spark, f"{publish_dir}/{name}").agg(
             F.lit(name).alias("score"),
             F.count(F.lit(1)).cast("bigint").alias("row_count"),
             F.min("period").alias("period_min"),
@@ -124,11 +124,11 @@ REPORT_BUILDERS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] =
 def report_refresh(spark: SparkSession, publish_dir: str, report_dir: str) -> DataFrame:
     """Rebuild every report dataset from the published score tables; one row per dataset."""
     def score(name: str) -> DataFrame:
-        return spark.read.parquet(f"{publish_dir}/{name}")
+        return sinks.read_published(spark, f"{publish_dir}/{name}")
 
     def publish(name: str) -> DataFrame:
         sinks.publish_table(REPORT_BUILDERS[name](score), f"{report_dir}/{name}")
-        return spark.read.parquet(f"{report_dir}/{name}").agg(
+        return sinks.read_published(spark, f"{report_dir}/{name}").agg(
             F.lit(name).alias("dataset"), F.count(F.lit(1)).cast("bigint").alias("row_count")
         )
 

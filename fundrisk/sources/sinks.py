@@ -1,10 +1,11 @@
 """Writing results: published score tables and snapshot-committed filing tables.
 
-Score tables are published by overwriting their folder, as a score run replaces the previous
-one. Filing tables are stored as snapshots: each refresh writes a complete new snapshot of the
-window, partitioned by month, into its own folder, and then appends a row to a small commit log.
-Readers take the newest committed snapshot, so a run that stops half way is never seen and a
-rerun yields the same rows. Older snapshots are left in place for the storage's own retention.
+Nothing is overwritten or removed. Publishing a score table writes a new version into its own
+folder and appends a row to the table's version log; readers take the newest version, so a
+publish replaces the previous table for every reader at once, and a publish that stops half way
+is never seen. Filing tables are stored the same way: each refresh writes a complete new
+snapshot of the window, partitioned by month, and the snapshots of one refresh are committed
+together in one appended log row set. Older versions are left for the storage's own retention.
 """
 
 from __future__ import annotations
@@ -20,9 +21,24 @@ from fundrisk.sources.filings import MONTH
 COMMITS = "_commits"
 
 
-def publish_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` (schema included)."""
-    df.write.mode("overwrite").parquet(path)
+VERSIONS = "_versions"
+
+
+def publish_table(df: DataFrame, path: str) -> str:
+    """Publish ``df`` as the new current version of the table at ``path``; returns the version."""
+    version = new_snapshot_id()
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
+    spark = df.sparkSession
+    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, committed_at timestamp")
+    log.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{VERSIONS}")
+    return version
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table."""
+    log = spark.read.parquet(f"{path.rstrip('/')}/{VERSIONS}")
+    version = log.agg(F.max_by("version", "committed_at")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
 
 
 def new_snapshot_id() -> str:
