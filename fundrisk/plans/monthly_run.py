@@ -1,7 +1,7 @@
 """The monthly run: refresh the filings, then compute and publish the nine score tables.
 
 Each step is also its own entry point (see ``fundrisk.jobs``). Scores read the refreshed,
-stored filing tables (the newest committed snapshot), so they never see a half-written load.
+stored filing tables (each month's newest committed version), so they never see a half-written load.
 A score that fails is reported and does not stop the others; sector and assignor
 concentration are not published when their input has no rows.
 """
@@ -32,10 +32,10 @@ CONCURRENT_SCORES = 4
 
 
 def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    snapshots = sinks.current_snapshots(spark, warehouse)
+    state = sinks.current_months(spark, warehouse)
 
     def t(code: str) -> DataFrame:
-        return refresh.stored_filing_table(spark, warehouse, code, keep_month=True, snapshots=snapshots)
+        return refresh.stored_filing_table(spark, warehouse, code, keep_month=True, state=state)
 
     return {
         "cash_protection": lambda: scores.cash_protection(t("I")),
@@ -55,11 +55,11 @@ def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dic
 def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str) -> DataFrame:
     """Publish every score table under ``publish_dir`` and return one summary row per table."""
     builders = score_builders(spark, warehouse, pages)
-    snapshots = sinks.current_snapshots(spark, warehouse)
+    state = sinks.current_months(spark, warehouse)
 
     def publish(name: str) -> DataFrame | None:
         code = SKIP_WHEN_EMPTY.get(name)
-        if code is not None and refresh.stored_filing_table(spark, warehouse, code, snapshots=snapshots).isEmpty():
+        if code is not None and refresh.stored_filing_table(spark, warehouse, code, state=state).isEmpty():
             return None
         try:
             sinks.publish_table(builders[name](), f"{publish_dir}/{name}")

@@ -12,6 +12,7 @@ window filter is evaluated by the executors and nothing but that one date is pla
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from fundrisk.sources.filings import (
     MONTH,
     type_filing_rows,
 )
-from fundrisk.sources.manifest import anchor_month
+from fundrisk.sources.manifest import anchor_month, latest_available_period
 
 DEFAULT_AS_OF = "2026-07-10"
 # Tables are independent, so their writes are submitted as concurrent Spark jobs.
@@ -112,18 +113,14 @@ def refresh_counts(raws: dict[str, DataFrame], manifest: DataFrame, as_of: str =
     )
 
 
-def merge_window(previous: DataFrame | None, loaded: DataFrame, manifest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The stored table after a refresh.
-
-    Months with newly loaded rows are replaced by them; window months without new rows keep
-    the previous rows; months before the window are dropped (retention).
-    """
-    if previous is None:
-        return loaded
-    first, last = window_bounds(manifest, as_of)
-    fresh_months = loaded.select(MONTH).distinct()
-    kept = previous.where(F.col(MONTH).between(first, last)).join(fresh_months, MONTH, "left_anti")
-    return loaded.unionByName(kept.select(*loaded.columns))
+def window_months(manifest: DataFrame, as_of: str = DEFAULT_AS_OF, months: int = WINDOW_MONTHS) -> list[dt.date]:
+    """The window's months as dates (a one-row lookup of the manifest)."""
+    anchor = latest_available_period(manifest, as_of).first()["period"]
+    out = []
+    for k in range(months - 1, -1, -1):
+        y, m = divmod(anchor.year * 12 + anchor.month - 1 - k, 12)
+        out.append(dt.date(y, m + 1, 1))
+    return out
 
 
 def refresh_filings(
@@ -135,42 +132,75 @@ def refresh_filings(
 ) -> DataFrame:
     """Run the monthly refresh into ``warehouse`` and return the per-member counts.
 
-    Every table gets a new snapshot (loaded, typed and filled rows partitioned by month, merged
-    with the previous snapshot) and refused rows go to ``filing_rejects``; the snapshots are
+    For every table, each window month with loaded rows gets a new version (typed and filled
+    rows partitioned by month) and refused rows go to ``filing_rejects``; months without loaded
+    rows keep their stored rows, and stored months before the window are dropped. Tables are
     written as concurrent jobs and committed together only when all are written, so readers see
     either the previous or the new state. A rerun writes identical rows.
     """
-    snap = sinks.new_snapshot_id()
-    committed = sinks.current_snapshots(spark, warehouse)
+    version = sinks.new_version_id()
+    state = sinks.current_months(spark, warehouse)
+    counts = refresh_counts(raws, manifest, as_of).collect()
+    first = window_months(manifest, as_of)[0]
 
-    def write_table(code: str) -> str:
+    def write_table(code: str) -> list[tuple]:
         table = BY_CODE[code].table
         loaded = loaded_rows(raws[code], manifest, as_of, keep_month=True)
-        previous = sinks.read_current(spark, warehouse, table, committed)
-        sinks.write_snapshot(merge_window(previous, loaded, manifest, as_of), f"{warehouse}/{table}", snap)
-        return table
+        sinks.write_months(loaded, f"{warehouse}/{table}", version)
+        sinks.write_schema_marker(loaded, f"{warehouse}/{table}", version)
+        fresh = [r["period"].replace(day=1) for r in counts if r["filing_table"] == code and r["rows_loaded"] > 0]
+        return [(table, m, version) for m in fresh] + [(table, None, version)]
 
-    def write_rejects() -> str:
+    def write_rejects() -> list[tuple]:
         rejects = all_rejects(raws, manifest, as_of).withColumn(MONTH, member_month(F.col("source_member")))
-        sinks.write_snapshot(rejects, f"{warehouse}/filing_rejects", snap)
-        return "filing_rejects"
+        sinks.write_months(rejects, f"{warehouse}/filing_rejects", version)
+        sinks.write_schema_marker(rejects, f"{warehouse}/filing_rejects", version)
+        months = sorted({r["period"].replace(day=1) for r in counts if r["rows_rejected"] > 0})
+        return [("filing_rejects", m, version) for m in months] + [("filing_rejects", None, version)]
 
     tasks = [lambda c=code: write_table(c) for code in raws] + [write_rejects]
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        written = [f.result() for f in [pool.submit(t) for t in tasks]]
-    sinks.commit_snapshots(spark, warehouse, {table: snap for table in written})
+        entries = [e for f in [pool.submit(t) for t in tasks] for e in f.result()]
+    tables = {BY_CODE[c].table for c in raws} | {"filing_rejects"}
+    expired = [(t, m, None) for t in tables for m in state.get(t, {}) if m is not None and m < first]
+    sinks.commit_months(spark, warehouse, entries + expired)
     return refresh_counts(raws, manifest, as_of)
 
 
+def replace_stored_month(spark: SparkSession, warehouse: str, code: str, batch: DataFrame, month: str) -> bool:
+    """Replace one stored month of a filing table with the batch rows dated in it.
+
+    Only that month is written; an empty batch changes nothing. Returns whether it replaced.
+    """
+    first = dt.date.fromisoformat(month + "-01")
+    fresh = batch.where(F.trunc(F.col(DATE), "month") == F.lit(first)).withColumn(MONTH, F.lit(first))
+    if fresh.isEmpty():
+        return False
+    table = BY_CODE[code].table
+    version = sinks.new_version_id()
+    sinks.write_months(fresh, f"{warehouse}/{table}", version)
+    sinks.commit_months(spark, warehouse, [(table, first, version)])
+    return True
+
+
+def expire_stored_months(spark: SparkSession, warehouse: str, cutoff: dt.date) -> int:
+    """Drop stored months before ``cutoff`` from every table (recorded in the log); returns how many."""
+    state = sinks.current_months(spark, warehouse)
+    expired = [(t, m, None) for t, months in state.items() for m in months if m is not None and m < cutoff]
+    if expired:
+        sinks.commit_months(spark, warehouse, expired)
+    return len(expired)
+
+
 def stored_filing_table(
-    spark: SparkSession, warehouse: str, code: str, keep_month: bool = False, snapshots: dict[str, str] | None = None
+    spark: SparkSession, warehouse: str, code: str, keep_month: bool = False, state: dict | None = None
 ) -> DataFrame:
     """Current stored rows of a filing table, in its filing layout.
 
     With ``keep_month`` the ``period_month`` partition column is kept, so filters on it prune
-    whole months. ``snapshots`` (from ``sinks.current_snapshots``) avoids re-reading the log.
+    whole months. ``state`` (from ``sinks.current_months``) avoids re-reading the log.
     """
-    df = sinks.read_current(spark, warehouse, BY_CODE[code].table, snapshots)
+    df = sinks.read_current(spark, warehouse, BY_CODE[code].table, state)
     if df is None:
         raise ValueError(f"filing table {code} has not been loaded into {warehouse}")
     return df if keep_month else df.drop(MONTH)

@@ -1,11 +1,12 @@
-"""Writing results: published score tables and snapshot-committed filing tables.
+"""Writing results: versioned published tables and month-versioned filing tables.
 
 Nothing is overwritten or removed. Publishing a score table writes a new version into its own
 folder and appends a row to the table's version log; readers take the newest version, so a
 publish replaces the previous table for every reader at once, and a publish that stops half way
-is never seen. Filing tables are stored the same way: each refresh writes a complete new
-snapshot of the window, partitioned by month, and the snapshots of one refresh are committed
-together in one appended log row set. Older versions are left for the storage's own retention.
+is never seen. Filing tables are stored by month: a refresh writes a new version of each month
+that received rows, and one appended commit-log file makes all of them current at once. A month
+without new rows keeps its version, replacing a month writes only that month, and retention
+records expired months as dropped. Older versions are left for the storage's own retention.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from fundrisk.sources.filings import MONTH
 
 COMMITS = "_commits"
+SCHEMA = "_schema"
 
 
 VERSIONS = "_versions"
@@ -26,7 +28,7 @@ VERSIONS = "_versions"
 
 def publish_table(df: DataFrame, path: str) -> str:
     """Publish ``df`` as the new current version of the table at ``path``; returns the version."""
-    version = new_snapshot_id()
+    version = new_version_id()
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
     spark = df.sparkSession
     log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, committed_at timestamp")
@@ -41,49 +43,67 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
 
 
-def new_snapshot_id() -> str:
-    """A sortable, unique snapshot id."""
+def new_version_id() -> str:
+    """A sortable, unique version id."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, table_dir: str, snapshot: str) -> str:
-    """Write ``df`` partitioned by month as a new, not yet committed snapshot."""
-    path = f"{table_dir.rstrip('/')}/snapshot={snapshot}"
-    df.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
-    return path
+def write_months(df: DataFrame, table_dir: str, version: str) -> None:
+    """Write ``df`` (with ``period_month``) as a new, not yet committed version of its months."""
+    df.write.mode("errorifexists").partitionBy(MONTH).parquet(f"{table_dir.rstrip('/')}/version={version}")
 
 
-def commit_snapshots(spark: SparkSession, warehouse: str, tables: dict[str, str]) -> None:
-    """Record snapshots as current, one commit-log row per table, in one appended file."""
-    rows = [(name, snap, dt.datetime.now(dt.timezone.utc)) for name, snap in tables.items()]
-    log = spark.createDataFrame(rows, "table string, snapshot string, committed_at timestamp")
-    log.coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/{COMMITS}")
+def write_schema_marker(df: DataFrame, table_dir: str, version: str) -> None:
+    """A zero-row file holding the table's columns, so an empty table still reads with them."""
+    df.limit(0).write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{SCHEMA}/version={version}")
 
 
-def current_snapshots(spark: SparkSession, warehouse: str) -> dict[str, str]:
-    """Newest committed snapshot id of every table in ``warehouse`` (one small read of the log)."""
-    path = f"{warehouse.rstrip('/')}/{COMMITS}"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return {}
-    rows = log.groupBy("table").agg(F.max_by("snapshot", "committed_at").alias("s")).collect()
-    return {r["table"]: r["s"] for r in rows}
+LOG_SCHEMA = "table string, month date, version string, dropped boolean, committed_at timestamp"
 
 
-def current_snapshot(spark: SparkSession, warehouse: str, table: str) -> str | None:
-    """Id of the newest committed snapshot of ``table``, or None before the first load."""
-    return current_snapshots(spark, warehouse).get(table)
+def commit_months(spark: SparkSession, warehouse: str, entries: list[tuple[str, dt.date | None, str | None]]) -> None:
+    """Make written months current, all in one appended log file.
 
+    Each entry is ``(table, month, version)``; a ``None`` version drops the month (retention),
+    and a ``None`` month records the table's schema marker.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(t, m, v, v is None, now) for t, m, v in entries]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/{COMMITS}")
 
-def read_snapshot(spark: SparkSession, warehouse: str, table: str, snapshot: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse.rstrip('/')}/{table}/snapshot={snapshot}")
 
+def current_months(spark: SparkSession, warehouse: str) -> dict[str, dict]:
+    """Per table, its live months and their current version, plus the schema marker under None.
 
-def read_current(spark: SparkSession, warehouse: str, table: str, snapshots: dict[str, str] | None = None) -> DataFrame | None:
-    """The newest committed snapshot of a stored filing table, with its ``period_month`` column."""
-    snap = (snapshots if snapshots is not None else current_snapshots(spark, warehouse)).get(table)
-    if snap is None:
+    One small read of the commit log (a few rows per table and month).
+    """
+    path = f"{warehouse.rstrip('/')}/{COMMITS}"
+    try:
+        log = spark.read.parquet(path)
+    except Exception:
+        return {}
+    latest = log.groupBy("table", "month").agg(F.max_by(F.struct("version", "dropped"), "committed_at").alias("c")).collect()
+    state: dict[str, dict] = {}
+    for r in latest:
+        if not r["c"]["dropped"]:
+            state.setdefault(r["table"], {})[r["month"]] = r["c"]["version"]
+    return state
+
+
+def read_current(spark: SparkSession, warehouse: str, table: str, state: dict[str, dict] | None = None) -> DataFrame | None:
+    """The current rows of a stored table, with its ``period_month`` column; None if never loaded.
+
+    Each live month is read from its current version's partition folder; ``basePath`` keeps
+    ``period_month`` as a partition column, so filters on it prune months.
+    """
+    months = (state if state is not None else current_months(spark, warehouse)).get(table)
+    if not months:
         return None
-    return read_snapshot(spark, warehouse, table, snap)
+    base = f"{warehouse.rstrip('/')}/{table}"
+    live = {m: v for m, v in months.items() if m is not None}
+    if not live:
+        marker = spark.read.parquet(f"{base}/{SCHEMA}/version={months[None]}")
+        return marker
+    paths = [f"{base}/version={v}/{MONTH}={m.isoformat()}" for m, v in sorted(live.items())]
+    return spark.read.option("basePath", base).parquet(*paths).drop("version")

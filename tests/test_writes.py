@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundrisk import jobs
 from fundrisk.plans import maintenance, monthly_run, refresh
 from fundrisk.session import run_dir
+from fundrisk.sources import sinks
 from fundrisk.sources.tables import read_table
 from fundrisk.streaming import filings_stream, portfolio_stream
 
@@ -123,3 +124,30 @@ def test_portfolio_stream_survives_a_restart(spark, small):
         assert (got[k].invoices, got[k].payers) == (r.invoices, r.payers)
         assert got[k].total_value == pytest.approx(r.total_value)
         assert got[k].paid_invoices == round(r.pct_paid * r.invoices / 100)
+
+
+def test_replacing_a_stored_month_writes_only_that_month(spark, small):
+    raws = refresh.raw_filing_tables(spark, small)
+    manifest = read_table(spark, small, "archive_manifest")
+    warehouse = run_dir(spark, "test-warehouse")
+    refresh.refresh_filings(spark, {"IV": raws["IV"]}, manifest, warehouse).collect()
+    before = sinks.current_months(spark, warehouse)["filing_tab_iv"]
+    stored = refresh.stored_filing_table(spark, warehouse, "IV")
+    batch = stored.where(F.trunc("DT_COMPTC", "month") == dt.date(2026, 5, 1)).limit(1)
+    assert refresh.replace_stored_month(spark, warehouse, "IV", batch, "2026-05")
+    after = sinks.current_months(spark, warehouse)["filing_tab_iv"]
+    changed = {m for m in after if after[m] != before.get(m)}
+    assert changed == {dt.date(2026, 5, 1)}
+    assert refresh.stored_filing_table(spark, warehouse, "IV").where(F.trunc("DT_COMPTC", "month") == dt.date(2026, 5, 1)).count() == 1
+    assert not refresh.replace_stored_month(spark, warehouse, "IV", batch.limit(0), "2026-05")
+    assert refresh.expire_stored_months(spark, warehouse, dt.date(2026, 1, 1)) > 0
+    assert refresh.stored_filing_table(spark, warehouse, "IV").where(F.col("DT_COMPTC") < dt.date(2026, 1, 1)).count() == 0
+
+
+def test_an_empty_table_reads_with_its_columns(spark, small):
+    manifest = read_table(spark, small, "archive_manifest")
+    raw = read_table(spark, small, "filing_tab_ii").limit(0)
+    warehouse = run_dir(spark, "test-warehouse")
+    refresh.refresh_filings(spark, {"II": raw}, manifest, warehouse).collect()
+    empty = refresh.stored_filing_table(spark, warehouse, "II")
+    assert empty.count() == 0 and "TAB_II_A_VL_INDUST" in empty.columns
