@@ -113,6 +113,9 @@ def refresh_counts(raws: dict[str, DataFrame], manifest: DataFrame, as_of: str =
     )
 
 
+COUNTS_SCHEMA = "filing_table string, period date, rows_loaded bigint, rows_rejected bigint"
+
+
 def window_months(manifest: DataFrame, as_of: str = DEFAULT_AS_OF, months: int = WINDOW_MONTHS) -> list[dt.date]:
     """The window's months as dates (a one-row lookup of the manifest)."""
     anchor = latest_available_period(manifest, as_of).first()["period"]
@@ -146,17 +149,27 @@ def refresh_filings(
     def write_table(code: str) -> list[tuple]:
         table = BY_CODE[code].table
         loaded = loaded_rows(raws[code], manifest, as_of, keep_month=True)
-        sinks.write_months(loaded, f"{warehouse}/{table}", version)
-        sinks.write_schema_marker(loaded, f"{warehouse}/{table}", version)
         fresh = [r["period"].replace(day=1) for r in counts if r["filing_table"] == code and r["rows_loaded"] > 0]
-        return [(table, m, version) for m in fresh] + [(table, None, version)]
+        entries = []
+        if fresh:
+            sinks.write_months(loaded, f"{warehouse}/{table}", version)
+            entries = [(table, m, version) for m in fresh]
+        if not fresh or None not in state.get(table, {}):
+            sinks.write_schema_marker(loaded, f"{warehouse}/{table}", version)
+            entries.append((table, None, version))
+        return entries
 
     def write_rejects() -> list[tuple]:
         rejects = all_rejects(raws, manifest, as_of).withColumn(MONTH, member_month(F.col("source_member")))
-        sinks.write_months(rejects, f"{warehouse}/filing_rejects", version)
-        sinks.write_schema_marker(rejects, f"{warehouse}/filing_rejects", version)
         months = sorted({r["period"].replace(day=1) for r in counts if r["rows_rejected"] > 0})
-        return [("filing_rejects", m, version) for m in months] + [("filing_rejects", None, version)]
+        entries = []
+        if months:
+            sinks.write_months(rejects, f"{warehouse}/filing_rejects", version)
+            entries = [("filing_rejects", m, version) for m in months]
+        if not months or None not in state.get("filing_rejects", {}):
+            sinks.write_schema_marker(rejects, f"{warehouse}/filing_rejects", version)
+            entries.append(("filing_rejects", None, version))
+        return entries
 
     tasks = [lambda c=code: write_table(c) for code in raws] + [write_rejects]
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
@@ -164,7 +177,7 @@ def refresh_filings(
     tables = {BY_CODE[c].table for c in raws} | {"filing_rejects"}
     expired = [(t, m, None) for t in tables for m in state.get(t, {}) if m is not None and m < first]
     sinks.commit_months(spark, warehouse, entries + expired)
-    return refresh_counts(raws, manifest, as_of)
+    return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
 def replace_stored_month(spark: SparkSession, warehouse: str, code: str, batch: DataFrame, month: str) -> bool:

@@ -103,7 +103,6 @@ def read_current(spark: SparkSession, warehouse: str, table: str, state: dict[st
     base = f"{warehouse.rstrip('/')}/{table}"
     live = {m: v for m, v in months.items() if m is not None}
     if not live:
-        marker = spark.read.parquet(f"{base}/{SCHEMA}/version={months[None]}")
-        return marker
+        return spark.read.parquet(f"{base}/{SCHEMA}/version={months[None]}") if None in months else None
     paths = [f"{base}/version={v}/{MONTH}={m.isoformat()}" for m, v in sorted(live.items())]
     return spark.read.option("basePath", base).parquet(*paths).drop("version")
