@@ -55,50 +55,62 @@ def filing_load_counts(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
 
 
 def cash_protection(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cash over total assets of every loaded table I row, clipped to [0, 1]."""
     return scores.cash_protection(loaded(spark, tables_dir, "I", as_of))
 
 
 def short_term_liquidity(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of the seven liquidity buckets that turns to cash within 90 days, per loaded row."""
     return scores.short_term_liquidity(loaded(spark, tables_dir, "X_5", as_of))
 
 
 def long_term_exposure(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Receivables maturing after 180 days over the reported receivables total, per loaded row."""
     return scores.long_term_exposure(loaded(spark, tables_dir, "V", as_of))
 
 
 def performance_adherence(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Distance of actual from expected performance per class row, as a 0-100 score and a band."""
     return scores.performance_adherence(loaded(spark, tables_dir, "X_6", as_of))
 
 
 def sector_concentration(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """HHI, diversification score, top shares and band of each fund's sectors in the latest period."""
     return scores.sector_concentration(loaded(spark, tables_dir, "II", as_of))
 
 
 def assignor_concentration(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The same concentration over each fund's listed assignor percentages in the latest period."""
     return scores.assignor_concentration(loaded(spark, tables_dir, "I", as_of))
 
 
 def subordination(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Subordinated and mezzanine unit value as a percentage of net assets, per fund and period."""
     return scores.subordination(loaded(spark, tables_dir, "IV", as_of), loaded(spark, tables_dir, "X_2", as_of))
 
 
 def holder_retention(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Unit holders per fund and period, the previous reported total and the change."""
     return scores.holder_retention(loaded(spark, tables_dir, "X_1", as_of))
 
 
 def sector_exposures(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Long table of every loaded row's positive leaf-sector values with shares per fund-period."""
     return scores.sector_exposures(loaded(spark, tables_dir, "II", as_of))
 
 
 def sanction_counts_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sanction-case count and lookup status per administrator from its latest saved page."""
     return case_pages.sanction_counts_from_pages(read_table(spark, tables_dir, "case_pages"))
 
 
 def administrators_to_look_up(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct administrators of latest-period funds that also filed table IV."""
     return scores.administrators_to_look_up(loaded(spark, tables_dir, "I", as_of), loaded(spark, tables_dir, "IV", as_of))
 
 
 def administrator_sanctions(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Latest-period funds with administrator, net assets and the administrator's case count."""
     return scores.administrator_sanctions(
         loaded(spark, tables_dir, "I", as_of),
         loaded(spark, tables_dir, "IV", as_of),
@@ -114,63 +126,78 @@ def _receivables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def payer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per normalised payer id from its last line, indicators parsed."""
     return screening.payer_master(read_table(spark, tables_dir, "payers"))
 
 
 def enriched_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice row with its payer's indicators and whether the payer was found."""
     invoices, payers = _receivables(spark, tables_dir)
     return screening.enriched_invoices(invoices, screening.payer_master(payers))
 
 
 def assignor_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every assignor's portfolio totals, payer means, score, hard alert, verdict and rank."""
     return screening.assignor_screening(*_receivables(spark, tables_dir))
 
 
 def ranking_by_verdict(spark: SparkSession, tables_dir: str, wanted: str = screening.BUY) -> DataFrame:
+    """The assignor ranking for one verdict, keeping overall positions."""
     return screening.ranking_by_verdict(assignor_screening(spark, tables_dir), wanted)
 
 
 def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignors per verdict, zeros included, and the total."""
     return screening.verdict_summary(assignor_screening(spark, tables_dir))
 
 
 def assignor_kpi_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline payer indicators of each assignor with traffic-light bands."""
     return screening.assignor_kpi_bands(assignor_screening(spark, tables_dir))
 
 
 def payer_liquidity_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First eight matched payers of each assignor with one-month liquidity bands."""
     return screening.payer_liquidity_bands(*_receivables(spark, tables_dir))
 
 
 def payer_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First 24 payers of each assignor, each scored and judged alone."""
     return screening.payer_verdicts(*_receivables(spark, tables_dir))
 
 
 def invoice_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First 100 invoices of each assignor with days from due date to payment and a status."""
     return screening.invoice_delay(read_table(spark, tables_dir, "invoices"))
 
 
 def rescore_by_state(spark: SparkSession, tables_dir: str, state: str = "SP") -> DataFrame:
+    """Each assignor rescored over its payers of one state; the portfolio total stays whole."""
     return screening.rescore_by_state(*_receivables(spark, tables_dir), state)
 
 
 def state_screening_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every assignor rescored for every payer state it sells into."""
     return screening.state_screening_matrix(*_receivables(spark, tables_dir))
 
 
 def assignor_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each assignor against the market mean on six normalised payer dimensions."""
     return screening.assignor_vs_market(*_receivables(spark, tables_dir))
 
 
 def approx_payer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct payers per assignor (HyperLogLog++), with exact invoice counts."""
     return screening.approx_payer_reach(read_table(spark, tables_dir, "invoices"))
 
 
 def assignor_payer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HHI and top shares of each assignor's invoice value across its payers."""
     return screening.assignor_payer_concentration(read_table(spark, tables_dir, "invoices"))
 
 
 def overdue_aging(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """Open invoices of each assignor by days past due at an as-of date."""
     return screening.overdue_aging(read_table(spark, tables_dir, "invoices"), as_of)
 
 
@@ -178,81 +205,100 @@ def overdue_aging(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30
 
 
 def cash_report_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash protection rows with a meaningful positive ratio, as the report shows them."""
     return reports.cash_report_view(cash_protection(spark, tables_dir))
 
 
 def rank_by_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund names ranked by mean cash ratio."""
     return reports.rank_by_cash(cash_protection(spark, tables_dir))
 
 
 def rank_by_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund names ranked by mean short-term liquidity ratio."""
     return reports.rank_by_liquidity(short_term_liquidity(spark, tables_dir))
 
 
 def rank_by_long_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund names ranked by mean long-term exposure ratio."""
     return reports.rank_by_long_term(long_term_exposure(spark, tables_dir))
 
 
 def cash_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By fund name: summed cash, assets and ratios, ranked by the summed ratio."""
     return reports.cash_detail(cash_protection(spark, tables_dir))
 
 
 def market_risk_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards: mean cash and long-term ratios, mean and spread of liquidity."""
     return reports.market_risk_kpis(
         cash_protection(spark, tables_dir), short_term_liquidity(spark, tables_dir), long_term_exposure(spark, tables_dir)
     )
 
 
 def quality_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards: mean adherence score and mean largest-sector percentage, as fractions."""
     return reports.quality_kpis(performance_adherence(spark, tables_dir), sector_concentration(spark, tables_dir))
 
 
 def adherence_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adherence rows per performance band, ranked."""
     return reports.adherence_distribution(performance_adherence(spark, tables_dir))
 
 
 def assignor_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funds per assignor-diversification band, ranked."""
     return reports.assignor_distribution(assignor_concentration(spark, tables_dir))
 
 
 def sector_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funds per sector-diversification band with the percentage of all."""
     return reports.sector_distribution(sector_concentration(spark, tables_dir))
 
 
 def sector_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean largest-sector percentage by fund name and band."""
     return reports.sector_detail(sector_concentration(spark, tables_dir))
 
 
 def adherence_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed expected and actual performance and mean score by fund name and band."""
     return reports.adherence_detail(performance_adherence(spark, tables_dir))
 
 
 def administrator_case_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Administrators ranked by mean sanction-case count over their funds."""
     return reports.administrator_case_ranking(administrator_sanctions(spark, tables_dir))
 
 
 def administrator_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per administrator: distinct funds and summed net assets, ranked ascending."""
     return reports.administrator_exposure(administrator_sanctions(spark, tables_dir))
 
 
 def latest_holder_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-period holder changes per fund name, largest first."""
     return reports.latest_holder_changes(holder_retention(spark, tables_dir))
 
 
 def holder_change_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund names ranked by summed holder change in the latest period."""
     return reports.holder_change_ranking(holder_retention(spark, tables_dir))
 
 
 def assignor_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fund's largest-assignor percentage and band."""
     return reports.assignor_detail(assignor_concentration(spark, tables_dir))
 
 
 def subordination_ranking(spark: SparkSession, tables_dir: str, top_liquid: int | None = None) -> DataFrame:
+    """Fund names ranked by mean subordination, optionally only the most liquid names."""
     liquidity = short_term_liquidity(spark, tables_dir) if top_liquid is not None else None
     return reports.subordination_ranking(subordination(spark, tables_dir), liquidity, top_liquid)
 
 
 def subordination_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By fund name: summed net assets, subordinated value and mean percentage."""
     return reports.subordination_detail(subordination(spark, tables_dir))
 
 
@@ -270,6 +316,7 @@ SCORE_JOBS = {
 
 
 def filter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (fund id, fund name) pairs a report selection can take, per score table."""
     return reports.filter_values({name: job(spark, tables_dir) for name, job in SCORE_JOBS.items()})
 
 
@@ -280,14 +327,17 @@ def cross_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def single_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metric and name, the ratio when it is single-valued, flagged high at 0.5, with a label."""
     return reports.single_value_flag(long_term_exposure(spark, tables_dir), short_term_liquidity(spark, tables_dir))
 
 
 def join_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's date table over the holder-retention years with per-day row counts."""
     return reports.join_calendar(holder_retention(spark, tables_dir))
 
 
 def fund_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A (fund, month) panel of the monthly scores side by side."""
     return reports.fund_monthly_panel(
         cash_protection(spark, tables_dir), short_term_liquidity(spark, tables_dir), long_term_exposure(spark, tables_dir),
         performance_adherence(spark, tables_dir), holder_retention(spark, tables_dir),
@@ -295,6 +345,7 @@ def fund_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fund_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per latest-period fund joining sanctions with sector and assignor concentration."""
     return reports.fund_risk_profile(
         administrator_sanctions(spark, tables_dir), sector_concentration(spark, tables_dir), assignor_concentration(spark, tables_dir)
     )
@@ -321,6 +372,7 @@ def replace_period(spark: SparkSession, tables_dir: str, month: str = "2026-05",
 
 
 def expire_old_periods(spark: SparkSession, tables_dir: str, anchor_month: str = "2026-06") -> DataFrame:
+    """Table X_5 rows as filed, minus those dated before the 12-month window."""
     return maintenance.expire_old_periods(read_table(spark, tables_dir, "filing_tab_x5"), anchor_month)
 
 

@@ -32,6 +32,7 @@ CONCURRENT_SCORES = 4
 
 
 def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the nine score tables over the stored filing tables of ``warehouse``."""
     state = sinks.current_months(spark, warehouse)
 
     def t(code: str) -> DataFrame:

@@ -45,14 +45,17 @@ def _rank_by_mean(df: DataFrame, ratio_col: str) -> DataFrame:
 
 
 def rank_by_cash(cash: DataFrame) -> DataFrame:
+    """Fund names ranked by mean cash ratio over the report's cash rows."""
     return _rank_by_mean(cash_report_view(cash), "cash_ratio")
 
 
 def rank_by_liquidity(liquidity: DataFrame) -> DataFrame:
+    """Fund names ranked by mean short-term liquidity ratio."""
     return _rank_by_mean(liquidity, "liquidity_ratio")
 
 
 def rank_by_long_term(long_term: DataFrame) -> DataFrame:
+    """Fund names ranked by mean long-term exposure ratio."""
     return _rank_by_mean(long_term, "long_term_ratio")
 
 
@@ -110,10 +113,12 @@ def sector_distribution(sectors: DataFrame) -> DataFrame:
 
 
 def sector_detail(sectors: DataFrame) -> DataFrame:
+    """Mean largest-sector percentage (as a fraction) by fund name and band."""
     return sectors.groupBy("fund_name", "band").agg((F.avg("top1_pct") / 100.0).alias("top_sector"))
 
 
 def adherence_detail(adherence: DataFrame) -> DataFrame:
+    """By fund name and band: summed expected and actual performance and mean score, ranked by expected."""
     sums = adherence.groupBy("fund_name", "band").agg(
         F.sum("expected").alias("expected_sum"),
         F.sum("actual").alias("actual_sum"),
@@ -124,12 +129,14 @@ def adherence_detail(adherence: DataFrame) -> DataFrame:
 
 
 def administrator_case_ranking(sanctions: DataFrame) -> DataFrame:
+    """Administrator names ranked by mean case count over their fund rows."""
     means = sanctions.groupBy("admin_name").agg(F.avg("case_count").alias("mean_case_count"))
     order = [F.col("mean_case_count").desc_nulls_last(), F.col("admin_name").asc_nulls_last()]
     return global_rank(means, order).select("admin_name", "mean_case_count", "rank")
 
 
 def administrator_exposure(sanctions: DataFrame) -> DataFrame:
+    """Per administrator id and name: distinct funds and summed net assets, smallest first."""
     sums = sanctions.groupBy("admin_id", "admin_name").agg(
         F.count_distinct("fund_id").cast("bigint").alias("funds"),
         F.sum("net_assets").cast(MONEY).alias("net_assets_sum"),
@@ -143,6 +150,7 @@ def _latest_period(df: DataFrame) -> DataFrame:
 
 
 def latest_holder_changes(holders: DataFrame) -> DataFrame:
+    """Distinct holder figures of the latest period, largest change first."""
     rows = _latest_period(holders).select("fund_name", "previous_holders", "holders", "holder_change").distinct()
     order = [
         F.col("holder_change").desc_nulls_last(), F.col("fund_name").asc_nulls_last(), F.col("holders").asc_nulls_last(),
@@ -152,11 +160,13 @@ def latest_holder_changes(holders: DataFrame) -> DataFrame:
 
 
 def holder_change_ranking(holders: DataFrame) -> DataFrame:
+    """Fund names ranked by summed holder change in the latest period."""
     sums = _latest_period(holders).groupBy("fund_name").agg(F.sum("holder_change").cast("bigint").alias("change_sum"))
     return global_rank(sums, _name_order("change_sum")).select("fund_name", "change_sum", "rank")
 
 
 def assignor_detail(assignors: DataFrame) -> DataFrame:
+    """Distinct (fund, largest-assignor percentage, band) rows."""
     return assignors.select("fund_id", "top1_pct", "band").distinct()
 
 
@@ -180,6 +190,7 @@ def subordination_ranking(subordination: DataFrame, liquidity: DataFrame | None
 
 
 def subordination_detail(subordination: DataFrame) -> DataFrame:
+    """By fund name: summed net assets and subordinated value, mean percentage as a fraction."""
     return subordination.groupBy("fund_name").agg(
         F.sum("net_assets").cast(MONEY).alias("net_assets_sum"),
         F.sum("subordinated_value").alias("subordinated_sum"),

@@ -71,6 +71,7 @@ def hard_alert(liq: Column, liq_q: Column, inad: Column) -> Column:
 
 
 def verdict(score: Column, alert: Column) -> Column:
+    """Buy at 75 or more without an alert, reject below 50, otherwise review."""
     s = F.round(score, 9)
     return F.when(s < REJECT_BELOW, F.lit(REJECT)).when((s >= BUY_FROM) & ~alert, F.lit(BUY)).otherwise(F.lit(REVIEW))
 

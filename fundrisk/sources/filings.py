@@ -46,6 +46,7 @@ def is_assignor_column(name: str) -> bool:
 
 
 def is_filled(name: str) -> bool:
+    """Whether the load turns NULL into 0 in this number column."""
     return name not in UNFILLED and not is_assignor_column(name)
 
 
@@ -87,10 +88,12 @@ def sector_leaf_columns(columns: list[str]) -> list[str]:
 
 
 def assignor_columns(columns: list[str]) -> list[str]:
+    """Assignor percentage columns of table I, found by name."""
     return [c for c in columns if is_assignor_column(c)]
 
 
 def number_columns(columns: list[str]) -> list[str]:
+    """Columns typed as numbers at load."""
     return [c for c in columns if c not in TEXT_COLUMNS and c not in (DATE, MEMBER, MONTH)]
 
 

@@ -71,6 +71,7 @@ def loaded_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Refused rows committed so far by the rejects stream."""
     return spark.read.parquet(f"{out_dir}/rejects")
 
 

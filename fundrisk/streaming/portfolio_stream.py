@@ -26,6 +26,7 @@ def start_portfolio_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the stream over invoice files landing at ``source``; state and updates go to ``out_dir``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -69,5 +70,6 @@ def portfolio_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_portfolio_stream(spark: SparkSession, source: str, schema: StructType, out_dir: str) -> DataFrame:
+    """Process every invoice file landed so far and return the current totals."""
     start_portfolio_stream(spark, source, schema, out_dir).awaitTermination()
     return portfolio_totals(spark, out_dir)
