@@ -25,10 +25,12 @@ from fundrisk.session import ensure_checkpoint_dir
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` (bigint, 1-based) following ``order``, which must be a total order."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
     base = df.checkpoint(eager=True)
-    ranged = base.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Without an explicit count adaptive execution may coalesce the ranges; merged partitions
+    # are adjacent, so partition ids still follow the order.
+    ranged = (base.repartitionByRange(partitions, *order) if partitions else base.repartitionByRange(*order))
+    ranged = ranged.withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.max("_lrn").alias("_n"))
     offsets = sizes.select(

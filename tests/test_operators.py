@@ -83,3 +83,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a = sorted(tuple(r) for r in screening.assignor_screening(inv, pay).select("assignor_id", "rank", "verdict").collect())
     b = sorted(tuple(r) for r in screening.assignor_screening(inv.repartition(17), pay.repartition(3)).select("assignor_id", "rank", "verdict").collect())
     assert a == b
+
+
+def test_global_rank_with_coalesced_ranges(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rnd = random.Random(5)
+        df = spark.createDataFrame([(i, rnd.random()) for i in range(500)], "id int, v double").repartition(9)
+        order = [F.col("v").desc(), F.col("id").asc()]
+        got = {r.id: r["rank"] for r in global_rank(df, order).collect()}
+        want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
