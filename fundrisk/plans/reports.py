@@ -62,8 +62,8 @@ def rank_by_long_term(long_term: DataFrame) -> DataFrame:
 def cash_detail(cash: DataFrame) -> DataFrame:
     """By name: summed cash, summed assets and the summed ratio, largest summed ratio first."""
     sums = cash_report_view(cash).groupBy("fund_name").agg(
-        F.sum("cash").cast(MONEY).alias("cash_sum"),
-        F.sum("total_assets").cast(MONEY).alias("assets_sum"),
+        F.sum("cash").try_cast(MONEY).alias("cash_sum"),
+        F.sum("total_assets").try_cast(MONEY).alias("assets_sum"),
         F.sum("cash_ratio").alias("ratio_sum"),
     )
     return global_rank(sums, _name_order("ratio_sum")).select("fund_name", "cash_sum", "assets_sum", "ratio_sum", "rank")
@@ -139,7 +139,7 @@ def administrator_exposure(sanctions: DataFrame) -> DataFrame:
     """Per administrator id and name: distinct funds and summed net assets, smallest first."""
     sums = sanctions.groupBy("admin_id", "admin_name").agg(
         F.count_distinct("fund_id").cast("bigint").alias("funds"),
-        F.sum("net_assets").cast(MONEY).alias("net_assets_sum"),
+        F.sum("net_assets").try_cast(MONEY).alias("net_assets_sum"),
     )
     order = [F.col("net_assets_sum").asc_nulls_last(), F.col("admin_id").asc_nulls_last(), F.col("admin_name").asc_nulls_last()]
     return global_rank(sums, order).select("admin_id", "admin_name", "funds", "net_assets_sum", "rank")
@@ -192,7 +192,7 @@ def subordination_ranking(subordination: DataFrame, liquidity: DataFrame | None
 def subordination_detail(subordination: DataFrame) -> DataFrame:
     """By fund name: summed net assets and subordinated value, mean percentage as a fraction."""
     return subordination.groupBy("fund_name").agg(
-        F.sum("net_assets").cast(MONEY).alias("net_assets_sum"),
+        F.sum("net_assets").try_cast(MONEY).alias("net_assets_sum"),
         F.sum("subordinated_value").alias("subordinated_sum"),
         (F.avg("subordination_pct") / 100.0).alias("subordination"),
     )

@@ -53,10 +53,11 @@ def _ids() -> list:
 
 
 def _sum(cols: list[str]):
+    """Row-wise sum of bucket columns, missing counting as 0; NULL if it overflows the money type."""
     total = F.coalesce(F.col(cols[0]), F.lit(0))
     for c in cols[1:]:
         total = total + F.coalesce(F.col(c), F.lit(0))
-    return total.cast(MONEY)
+    return total.try_cast(MONEY)
 
 
 def cash_protection(tab_i: DataFrame) -> DataFrame:
