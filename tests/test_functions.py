@@ -54,3 +54,31 @@ def test_bands_round_before_comparing(spark):
     bands = [(">=", 8.0, "high"), (">=", 5.0, "medium")]
     got = _one(spark, classify_bands(F.col("v"), bands, "low"), [7.999999999999999, 5.0, 4.99, None], "v double")
     assert got == ["high", "medium", "low", "low"]
+
+
+def test_coerce_numeric_policies(spark):
+    from fundrisk.functions import coerce_numeric
+
+    df = spark.createDataFrame([("1.5", "a"), ("x", "b")], "v string, k string")
+    assert [r.v for r in coerce_numeric(df, ["v"], "null").collect()] == [1.5, None]
+    assert [r.v for r in coerce_numeric(df, ["v"], "zero").collect()] == [1.5, 0.0]
+    assert [r.k for r in coerce_numeric(df, ["v"], "drop").collect()] == ["a"]
+
+
+def test_bounded_ratio_guards(spark):
+    from fundrisk.functions import bounded_ratio
+
+    df = spark.createDataFrame([(5.0, -10.0), (5.0, 0.0), (5.0, 2.0)], "n double, d double")
+    nonzero = [r[0] for r in df.select(bounded_ratio(F.col("n"), F.col("d"))).collect()]
+    positive = [r[0] for r in df.select(bounded_ratio(F.col("n"), F.col("d"), guard="positive")).collect()]
+    assert nonzero == [0.0, None, 1.0] and positive == [None, None, 1.0]
+
+
+def test_scan_table_by_path_or_name(spark, data_root):
+    from fundrisk.sources.tables import scan_table
+
+    path = f"{data_root}/sf0.001/payers.parquet"
+    by_path = scan_table(spark, path, ["id_cnpj", "line_no"])
+    assert by_path.columns == ["id_cnpj", "line_no"]
+    by_path.createOrReplaceTempView("payer_lines")
+    assert scan_table(spark, "payer_lines").count() == spark.read.parquet(path).count()
