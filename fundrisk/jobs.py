@@ -343,6 +343,11 @@ def fund_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fund_score_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each fund's cash, liquidity, long-term and adherence scores."""
+    return reports.fund_score_trends(fund_monthly_panel(spark, tables_dir))
+
+
 def fund_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per latest-period fund joining sanctions with sector and assignor concentration."""
     return reports.fund_risk_profile(

@@ -543,6 +543,15 @@ b AS (SELECT assignor_id, v, CASE WHEN due IS NULL THEN 'undated' WHEN DATE '202
 SELECT assignor_id, bucket, count(*) AS invoices, sum(v) AS face_value FROM b GROUP BY 1, 2"""
 
 
+FUND_SCORE_TRENDS = "WITH panel AS (" + FUND_MONTHLY_PANEL + """)
+SELECT fund_id, period,
+       cash_ratio, lag(cash_ratio) OVER w AS prev_cash_ratio, cash_ratio - lag(cash_ratio) OVER w AS cash_ratio_change,
+       liquidity_ratio, lag(liquidity_ratio) OVER w AS prev_liquidity_ratio, liquidity_ratio - lag(liquidity_ratio) OVER w AS liquidity_ratio_change,
+       long_term_ratio, lag(long_term_ratio) OVER w AS prev_long_term_ratio, long_term_ratio - lag(long_term_ratio) OVER w AS long_term_ratio_change,
+       adherence_score, lag(adherence_score) OVER w AS prev_adherence_score, adherence_score - lag(adherence_score) OVER w AS adherence_score_change
+FROM panel WINDOW w AS (PARTITION BY fund_id ORDER BY period)"""
+
+
 REFERENCE_SQL = {
     name.lower(): value
     for name, value in dict(globals()).items()

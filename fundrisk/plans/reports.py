@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundrisk.operators.ranking import global_rank
 from fundrisk.operators.relational import cross_filter as _cross_filter
 from fundrisk.operators.relational import one_row_per_key
+from fundrisk.operators.windows import period_delta
 
 MONEY = "decimal(19,4)"
 CASH_VIEW_MIN_RATIO = 0.00001
@@ -299,3 +300,22 @@ def fund_risk_profile(sanctions: DataFrame, sectors: DataFrame, assignors: DataF
         F.col("asg_hhi").alias("assignor_hhi"),
         F.col("asg_band").alias("assignor_band"),
     )
+
+
+TREND_METRICS = ["cash_ratio", "liquidity_ratio", "long_term_ratio", "adherence_score"]
+
+
+def fund_score_trends(panel: DataFrame) -> DataFrame:
+    """Month-over-month change of each fund's panel scores.
+
+    For every (fund, period) of the monthly panel: each score's value in the fund's nearest
+    earlier period of the panel (``prev_<score>``) and the change (``<score>_change``); NULL on a
+    fund's first period or when either value is missing. One window per fund, after the panel's
+    aggregation, so the data is already one row per fund and period.
+    """
+    out = panel.select("fund_id", "period", *TREND_METRICS)
+    for m in TREND_METRICS:
+        out = period_delta(out, ["fund_id"], "period", m, f"prev_{m}", f"{m}_change")
+    return out.select(
+        "fund_id", "period", *[c for m in TREND_METRICS for c in (m, f"prev_{m}", f"{m}_change")]
+    )
