@@ -97,3 +97,19 @@ def test_global_rank_with_coalesced_ranges(spark):
         assert got == want
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_period_delta_skips_missing_periods(spark):
+    from fundrisk.operators import period_delta
+
+    df = spark.createDataFrame([("f", 1, 10), ("f", 2, 18), ("f", 4, 12), ("g", 2, 5)], "k string, p int, v int")
+    got = {(r.k, r.p): (r.prev, r.change) for r in period_delta(df, ["k"], "p", "v", "prev", "change").collect()}
+    assert got == {("f", 1): (None, None), ("f", 2): (10, 8), ("f", 4): (18, -6), ("g", 2): (None, None)}
+
+
+def test_share_of_group_sums_to_one(spark):
+    from fundrisk.operators import share_of_group
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0)], "g string, v double")
+    got = sorted((r.g, r.share) for r in share_of_group(df, ["g"], "v").collect())
+    assert got == [("a", 0.25), ("a", 0.75), ("b", 1.0)]
