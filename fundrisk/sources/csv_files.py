@@ -39,7 +39,8 @@ def file_name(path, pattern: str | None = None):
 
 
 def _split_header(header: str, sep: str) -> list[str]:
-    return [h.strip().strip('"').strip() for h in header.rstrip("\r").split(sep)]
+    """Column names of a header line; a leading byte-order mark (files saved by spreadsheets) is dropped."""
+    return [h.strip().strip('"').strip() for h in header.lstrip("\ufeff").rstrip("\r").split(sep)]
 
 
 def _layouts(spark: SparkSession, paths: Sequence[str], seps: Sequence[str]) -> dict[tuple[str, tuple[str, ...]], list[str]]:

@@ -117,3 +117,12 @@ def test_latest_period_fails_without_an_archive(spark):
     manifest = spark.createDataFrame([("landing/inf_mensal_fidc_202401.zip",)], "path string")
     with pytest.raises(Exception, match="no monthly archive"):
         latest_available_period(manifest, "2026-07-10").collect()
+
+
+def test_uploads_saved_with_a_byte_order_mark(spark):
+    folder = tempfile.mkdtemp(prefix="fundrisk-bom-")
+    path = os.path.join(folder, "boletos.csv")
+    with open(path, "w", encoding="utf-8-sig", newline="") as f:
+        f.write("id_boleto;id_pagador;id_beneficiario\nb1;p1;A\n")
+    row = csv_files.read_receivables_csv(spark, [path]).first()
+    assert (row.id_boleto, row.id_pagador, row.id_beneficiario, row.vlr_nominal) == ("b1", "p1", "A", None)
