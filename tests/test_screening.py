@@ -145,3 +145,19 @@ def test_hot_assignor_and_payers_match_a_brute_force_screening(spark):
         assert r.score == pytest.approx(expected)
     order = sorted(got.values(), key=lambda r: (-r.score, r.assignor_id))
     assert [r.assignor_id for r in order] == [r.assignor_id for r in sorted(got.values(), key=lambda r: r["rank"])]
+
+
+def test_overdue_aging_buckets(spark):
+    rows = [inv(1, "p", due="2026-06-30"), inv(2, "p", due="2026-06-15"), inv(3, "p", due="2026-05-31"),
+            inv(4, "p", due="2026-01-01"), inv(5, "p", due="bad"), inv(6, "p", due="2026-06-01", paid="2026-06-02"),
+            inv(7, "p", due="2026-06-16", nominal="x")]
+    got = {r.bucket: (r.invoices, r.face_value) for r in screening.overdue_aging(invoices(spark, rows), "2026-06-30").collect()}
+    assert got == {"current": (1, 100.0), "1-15": (2, 100.0), "16-30": (1, 100.0), "over_90": (1, 100.0), "undated": (1, 100.0)}
+
+
+def test_assignor_payer_concentration(spark):
+    rows = [inv(1, "p1", nominal="60"), inv(2, " P1", nominal="20"), inv(3, "p2", nominal="20"), inv(4, None, nominal="50"),
+            inv(5, "p3", nominal="0")]
+    r = screening.assignor_payer_concentration(invoices(spark, rows)).first()
+    assert r.payers_with_value == 2
+    assert r.hhi == pytest.approx(0.8 ** 2 + 0.2 ** 2) and r.top1_share == pytest.approx(0.8) and r.top3_share == pytest.approx(1.0)
