@@ -113,3 +113,19 @@ def test_share_of_group_sums_to_one(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0)], "g string, v double")
     got = sorted((r.g, r.share) for r in share_of_group(df, ["g"], "v").collect())
     assert got == [("a", 0.25), ("a", 0.75), ("b", 1.0)]
+
+
+def test_limits_and_ranks_are_deterministic_under_repartitioning(spark, data_root):
+    from fundrisk.plans import reports, screening
+
+    import oracle
+    from fundrisk import jobs
+
+    inv = spark.read.parquet(f"{data_root}/odd/invoices.parquet")
+    a = [tuple(r) for r in screening.invoice_delay(inv).collect()]
+    b = [tuple(r) for r in screening.invoice_delay(inv.repartition(11)).collect()]
+    assert oracle.normalised(a) == oracle.normalised(b)
+    liq = jobs.short_term_liquidity(spark, f"{data_root}/odd")
+    x = [tuple(r) for r in reports.rank_by_liquidity(liq).collect()]
+    y = [tuple(r) for r in reports.rank_by_liquidity(liq.repartition(5)).collect()]
+    assert oracle.normalised(x) == oracle.normalised(y)
