@@ -1,0 +1,36 @@
+"""Connected components of a link table by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame, folder: str) -> DataFrame:
+    """``node`` and ``label`` for every node of ``links`` (``a``, ``b``, any order, repeats allowed).
+
+    In each round every node joins the neighbour, or itself, that comes first in a random order
+    drawn for the round, and links are renamed to what their ends joined. The expected number of
+    links falls by a constant factor, also on long chains. Rounds are written below ``folder``.
+    """
+    spark = links.sparkSession
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    links = saved(links.select("a", "b").where("a != b").distinct(), "links-0")
+    labels = saved(links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("label", F.col("node")), "labels-0")
+    round_number = 0
+    while not links.isEmpty():
+        round_number += 1
+        both = links.union(links.select("b", "a"))
+        near = both.union(links.select("a", "a")).union(links.select("b", "b"))
+        first = F.min(F.struct(F.xxhash64("b", F.lit(round_number)), "b")).alias("first")
+        joined = saved(near.groupBy("a").agg(first).select(F.col("a").alias("old"), F.col("first.b").alias("new")), f"joined-{round_number}")
+        left, right = joined.withColumnsRenamed({"old": "a", "new": "c"}), joined.withColumnsRenamed({"old": "b", "new": "d"})
+        renamed = links.join(left, "a").join(right, "b").where("c != d")
+        links = saved(renamed.select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct(), f"links-{round_number}")
+        moved = labels.join(joined.withColumnRenamed("old", "label"), "label", "left")
+        labels = saved(moved.select("node", F.coalesce("new", "label").alias("label")), f"labels-{round_number}")
+    return labels
