@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundrisk.llm.components import connected_components
+from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.text import list_array, mix, slices, span_fingerprints, utf8, word_fingerprints, word_spans
 from fundrisk.session import run_dir
 
 BITS = 512
+#: Sets of more shingles than this also get a bitmap of more bits, as theirs fill up the short one.
+LONG, LONG_BITS = 1_000, 8_192
 #: So many of the most frequent shingles come last in the order that picks rare ones. Any order gives the same groups.
 FREQUENT = 100_000
 
@@ -70,6 +73,12 @@ def _frequent(size: int):
     return frequent
 
 
+def _parities(shingles: np.ndarray, row: np.ndarray, rows: int, bits: int) -> np.ndarray:
+    """For each row, ``bits`` bits that tell whether an odd number of its shingles falls on each."""
+    counts = np.bincount(row * bits + (shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=rows * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(size: int, percent: int, small: int, last: np.ndarray):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -80,8 +89,9 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
             own, other = mix(found ^ np.uint64(0xA5A5)), mix(found ^ np.uint64(0x5A5A))
             sums = [np.append(np.uint64(0), np.cumsum(x)) for x in (own, other)]
             whole = [s[begin + n] - s[begin] for s in sums]
-            parity = np.bincount(row * BITS + (own >> np.uint64(40)).astype(np.int64) % BITS, minlength=rows * BITS) & 1
-            parity = np.packbits(parity.astype(np.uint8)).view(np.int64)
+            long = n > LONG
+            parity = _parities(own, row, rows, BITS)
+            wide = _parities(own[long[row]], (np.cumsum(long) - 1)[row[long[row]]], int(long.sum()), LONG_BITS)
             place = np.minimum(np.searchsorted(last, found), max(0, len(last) - 1))
             common = last[place] == found if len(last) else np.zeros(len(found), bool)
             order = np.lexsort((found, common, row))
@@ -92,10 +102,11 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
                 [
                     batch["doc"], pa.array(n), *(pa.array(x.view(np.int64)) for x in whole),
                     list_array(parity, np.full(rows, BITS // 64), pa.int64()),
+                    list_array(wide, np.where(long, LONG_BITS // 64, 0), pa.int64()),
                     list_array(found[rare].view(np.int64), np.bincount(row[rare], minlength=rows), pa.int64()),
                     list_array((whole[0][row] - own)[few].view(np.int64), np.where(n <= small, n, 0), pa.int64()),
                 ],
-                ["doc", "n", "a", "b", "parity", "rare", "subsets"],
+                ["doc", "n", "a", "b", "parity", "wide", "rare", "subsets"],
             )
 
     return signatures
@@ -136,16 +147,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     counted = rows.select("text").mapInArrow(_frequent(size), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     last = np.sort(np.array([r.shingle for r in counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect()], np.int64).view(np.uint64))
     small = -(-200 // (100 - percent)) - 1  # the largest union of which similar sets can lack only one element
-    schema = f"doc {kind}, n long, a long, b long, parity array<long>, rare array<long>, subsets array<long>"
+    schema = f"doc {kind}, n long, a long, b long, parity array<long>, wide array<long>, rare array<long>, subsets array<long>"
     sets = saved(rows.mapInArrow(_signatures(size, percent, small, last), schema), "sets")
 
     # one document stands for all with an equal set
     full = sets.where("doc is not null and n > 0")
     classes = saved(full.groupBy("n", "a", "b").agg(F.min("doc").alias("first")), "classes")
-    alone = full.join(classes, ["n", "a", "b"]).where("doc = first").dropDuplicates(["doc", "n", "a", "b"])
-    postings = saved(alone.select("doc", "n", "parity", F.explode("rare").alias("shingle")), "postings")
+    copies = saved(full.select("doc", "n", "a", "b").join(classes, ["n", "a", "b"]).where("doc != first").select("doc", "a").distinct(), "copies")
+    alone = full.join(broadcast_if_small(copies), ["doc", "a"], "left_anti")
+    postings = saved(alone.select("doc", "n", F.explode("rare").alias("shingle")), "postings")
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-    lists = saved(postings.join(lengths, "shingle"), "lists")
+    listed = postings.join(lengths, "shingle")
+    lists = saved(listed.join(alone.select("doc", "n", "parity"), ["doc", "n"]), "lists")
 
     boundary = _boundary(classes, lists, small)
     lists = lists.where(F.col("n") * 100 >= (boundary + 1) * percent)
@@ -155,9 +168,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of x and y whose sets, built anew from the texts, are similar."""
-        pairs = saved(pairs.distinct(), f"{name}-pairs")
-        wanted = pairs.select(F.col("x").alias("doc")).union(pairs.select("y")).distinct()
-        whole = saved(rows.join(wanted, "doc").mapInArrow(_shingles(size), f"doc {kind}, shingles array<long>"), f"{name}-shingles")
+        wide = sets.where("size(wide) > 0").select("doc", "n", "wide")
+        both = pairs.distinct().join(wide.toDF("x", "n", "v"), "x", "left").join(wide.toDF("y", "m", "w"), "y", "left")
+        apart = F.aggregate(F.zip_with("v", "w", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, k: total + k)
+        near = F.coalesce(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent), F.lit(True))
+        pairs = saved(both.where(near).select("x", "y").distinct(), f"{name}-pairs")
+        wanted = saved(pairs.select(F.col("x").alias("doc")).union(pairs.select("y")).distinct(), f"{name}-wanted")
+        whole = saved(rows.join(broadcast_if_small(wanted), "doc").mapInArrow(_shingles(size), f"doc {kind}, shingles array<long>"), f"{name}-shingles")
         both = pairs.join(whole.withColumnsRenamed({"doc": "x", "shingles": "s"}), "x").join(whole.withColumnsRenamed({"doc": "y", "shingles": "t"}), "y")
         shared = F.size(F.array_intersect("s", "t"))
         return both.where(shared * 100 >= (F.size("s") + F.size("t") - shared) * percent).select("x", "y")
