@@ -179,21 +179,32 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         shared = F.size(F.array_intersect("s", "t"))
         return both.where(shared * 100 >= (F.size("s") + F.size("t") - shared) * percent).select("x", "y")
 
-    leader = F.min_by(F.struct("doc", "n", "parity"), F.xxhash64("shingle", "doc")).alias("y")
-    leaders = lists.groupBy("shingle").agg(leader).select("shingle", "y.*")
-    pairs = lists.alias("x").join(leaders.alias("y"), "shingle").where("x.doc != y.doc").where(_may_be_similar(percent))
     ends = F.least("x.doc", "y.doc").alias("x"), F.greatest("x.doc", "y.doc").alias("y")
-    links = saved(similar(pairs.select(*ends), "first").union(subset_links), "links")
-    labels = connected_components(links.toDF("a", "b"), f"{folder}/first")
+
+    def divided(labels: DataFrame | None, name: str) -> DataFrame:
+        """Lists that touch several components, with each row's component and the list's largest."""
+        if labels is None:
+            return lists.withColumns({"label": F.col("doc"), "main": F.lit(None).cast(kind)})
+        named = saved(lists.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc")), name)
+        parts = named.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
+        return named.join(parts.where("parts > 1").drop("parts"), "shingle")
+
+    # compare every row with one of its list, then those left apart with one of the list's largest component
+    links, labels = subset_links, None
+    for step in range(2):
+        left = divided(labels, f"named-{step}")
+        leader = F.min_by(F.struct("doc", "n", "parity", "label"), F.xxhash64("shingle", "doc", F.lit(step))).alias("y")
+        leaders = left.where("main is null or label = main").groupBy("shingle").agg(leader).select("shingle", "y.*")
+        pairs = left.alias("x").join(leaders.alias("y"), "shingle").where("x.label != y.label").where(_may_be_similar(percent))
+        links = saved(similar(pairs.select(*ends), f"step-{step}").union(links), f"links-{step}")
+        labels = connected_components(links.toDF("a", "b"), f"{folder}/components-{step}")
 
     # what may still join two components: in each list, all pairs outside its largest component
-    named = saved(lists.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc")), "named")
-    parts = named.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
-    divided = named.join(parts.where("parts > 1").drop("parts"), "shingle")
+    left = divided(labels, "named")
     apart = F.expr("x.label != y.label and (y.label = y.main or x.doc < y.doc)")
-    pairs = divided.where("label != main").alias("x").join(divided.alias("y"), "shingle").where(apart & _may_be_similar(percent))
+    pairs = left.where("label != main").alias("x").join(left.alias("y"), "shingle").where(apart & _may_be_similar(percent))
     more = similar(pairs.select(*ends), "rest")
-    labels = connected_components(links.union(more).toDF("a", "b"), f"{folder}/all")
+    labels = connected_components(links.union(more).toDF("a", "b"), f"{folder}/components")
 
     grouped = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").withColumn("label", F.coalesce("label", "first"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -77,7 +77,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sized_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(1 << 21, 1 << (size + 1).bit_length()))
+    return _powers(max(1 << 20, 1 << (size + 1).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
