@@ -99,7 +99,7 @@ def write(docs: DataFrame, definition: bytes, path: str, end_id: int, key: str =
     """Encode every whole text and write the file set to the new folder ``path``, in ascending ``key`` order.
 
     ``end_id`` is appended to each document; null and empty texts have only that. Null keys come
-    first, and rows of one key are ordered by their text. Columns other than the two are left out.
+    first, and rows of one key are ordered by a hash of their text. Columns other than the two are left out.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +120,9 @@ def write(docs: DataFrame, definition: bytes, path: str, end_id: int, key: str =
             )
             first += size
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).withColumn("hash", F.xxhash64("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    ordered = rows.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    ordered = rows.repartitionByRange("key", "hash").sortWithinPartitions("key", "hash").drop("hash")
     schema = f"shard int, chunk long, first long, n_ids long, keys array<{kind}>, counts array<long>, planes array<binary>"
     ordered.mapInArrow(packed, schema).write.option("compression", "none").parquet(path)
 
