@@ -4,8 +4,8 @@
 unpartitioned window moves every row to a single partition; instead the rows are range
 partitioned on the order, numbered inside each partition, and shifted by the row counts of
 the partitions before them. Only one count per partition (a bounded, tiny table) is combined.
-The input is checkpointed first (to the cluster's reliable checkpoint folder), so counting and
-numbering read it twice without recomputing its lineage.
+The numbered rows are checkpointed (to the cluster's reliable checkpoint folder) before they are
+counted, so both readings see the same ranges.
 
 ``limit_per_group`` keeps the first n rows of each group and reports how many were left out.
 The ``row_number() <= n`` filter runs as a per-partition group limit before the shuffle, so a
@@ -24,23 +24,18 @@ from fundrisk.session import ensure_checkpoint_dir
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` (bigint, 1-based) following ``order``, which must be a total order."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = df.checkpoint(eager=True)
-    # Without an explicit count adaptive execution may coalesce the ranges; merged partitions
-    # are adjacent, so partition ids still follow the order.
-    ranged = (base.repartitionByRange(partitions, *order) if partitions else base.repartitionByRange(*order))
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = local.groupBy("_pid").agg(F.max("_lrn").alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    numbered = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # the upper bits of a place are its range, the lower ones count the rows of the range
+    placed = numbered.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    offsets = sizes.select("_range", (before - F.col("_first") + 1).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_lrn")).cast("bigint"))
-        .drop("_pid", "_lrn", "_off")
+        placed.join(F.broadcast(offsets), "_range")
+        .withColumn(rank_col, F.col("_place") + F.col("_offset"))
+        .drop("_range", "_place", "_offset")
     )
 
 

@@ -60,9 +60,9 @@ def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publis
 
     def publish(name: str) -> DataFrame | None:
         code = SKIP_WHEN_EMPTY.get(name)
-        if code is not None and refresh.stored_filing_table(spark, warehouse, code, state=state).isEmpty():
-            return None
         try:
+            if code is not None and refresh.stored_filing_table(spark, warehouse, code, state=state).isEmpty():
+                return None
             sinks.publish_table(builders[name](), f"{publish_dir}/{name}")
         except Exception:
             log.exception("score %s failed", name)

@@ -47,7 +47,7 @@ def reject_reason(date_text: Column, month: Column) -> Column:
     """Why a row of a member of ``month`` is refused; NULL when it loads."""
     parsed = iso_date(date_text)
     return (
-        F.when(date_text.isNull() | (F.trim(date_text) == ""), F.lit("undated"))
+        F.when(date_text.isNull() | ~date_text.rlike(r"\S"), F.lit("undated"))
         .when(parsed.isNull(), F.lit("bad_date"))
         .when(F.trunc(parsed, "month") != month, F.lit("out_of_month"))
     )

@@ -349,13 +349,13 @@ def assignor_vs_market(invoices: DataFrame, payers: DataFrame) -> DataFrame:
     return own.select("assignor_id", F.inline(dims))
 
 
-def approx_payer_reach(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct payers per assignor (HyperLogLog++ sketch, mergeable map-side)."""
+def approx_payer_reach(invoices: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct payers per assignor (HyperLogLog sketch, mergeable map-side, near exact for small groups)."""
     return (
         invoices.where(F.col(ASSIGNOR).isNotNull())
         .groupBy(F.col(ASSIGNOR).alias("assignor_id"))
         .agg(
-            F.approx_count_distinct(payer_key("id_pagador"), rsd).cast("double").alias("payers_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(payer_key("id_pagador"), log2_buckets)).cast("double").alias("payers_approx"),
             F.count(F.lit(1)).cast("bigint").alias("invoices"),
         )
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,9 @@ def current_months(spark: SparkSession, warehouse: str) -> dict[str, dict]:
     path = f"{warehouse.rstrip('/')}/{COMMITS}"
     try:
         log = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     latest = log.groupBy("table", "month").agg(F.max_by(F.struct("version", "dropped"), "committed_at").alias("c")).collect()
     state: dict[str, dict] = {}

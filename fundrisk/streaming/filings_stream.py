@@ -1,8 +1,9 @@
 """Streaming load of a filing table.
 
 Landed filing rows are read as a file stream and go through the same rules as the monthly
-refresh: the window is fixed when the stream starts, rows that load are typed, filled and
-written partitioned by month, and refused rows are written apart with their reason. Both
+refresh: rows that load are typed, filled and written partitioned by month, and refused rows are
+written apart with their reason. Every month is stored; the refresh window applies when the tables
+are read, so it can move between runs. Both
 outputs use Spark's file sink, whose commit log makes each micro-batch land exactly once: a
 stopped and restarted stream resumes from its checkpoint without losing or repeating rows.
 """
@@ -15,11 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundrisk.functions.dates import member_month
-from fundrisk.plans.refresh import DEFAULT_AS_OF, reject_reason
+from fundrisk.plans.refresh import DEFAULT_AS_OF, reject_reason, window_bounds
 from fundrisk.sources.filings import DATE, FUND, MEMBER, MONTH, type_filing_rows
-from fundrisk.sources.manifest import latest_available_period
-
-WINDOW_MONTHS = 12
 
 
 def start_filing_ingest(
@@ -27,9 +25,7 @@ def start_filing_ingest(
     source: str,
     schema: StructType,
     code: str,
-    manifest: DataFrame,
     out_dir: str,
-    as_of: str = DEFAULT_AS_OF,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -37,18 +33,12 @@ def start_filing_ingest(
 
     ``out_dir`` holds ``loaded/`` (partitioned by month), ``rejects/`` and the checkpoints.
     """
-    anchor = latest_available_period(manifest, as_of).first()["period"]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
-    month = member_month(F.col(MEMBER))
-    first = F.add_months(F.lit(anchor), -(WINDOW_MONTHS - 1))
-    window = (
-        rows.withColumn(MONTH, month)
-        .where(F.col(MONTH).between(first, F.lit(anchor)))
-        .withColumn("_reason", reject_reason(F.col(DATE), F.col(MONTH)))
-    )
+    dated = rows.withColumn(MONTH, member_month(F.col(MEMBER))).where(F.col(MONTH).isNotNull())
+    window = dated.withColumn("_reason", reject_reason(F.col(DATE), F.col(MONTH)))
     loaded = type_filing_rows(window.where(F.col("_reason").isNull()).drop("_reason")).select(*schema.fieldNames(), MONTH)
     rejects = window.where(F.col("_reason").isNotNull()).select(
         F.lit(code).alias("filing_table"), F.col(MEMBER).alias("source_member"), F.col(FUND).alias("fund_id"),
@@ -65,19 +55,21 @@ def start_filing_ingest(
     return start(loaded, "loaded", [MONTH]), start(rejects, "rejects", [])
 
 
-def loaded_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows committed so far by the loaded-rows stream, in the filing layout."""
-    return spark.read.parquet(f"{out_dir}/loaded").drop(MONTH)
+def loaded_table(spark: SparkSession, out_dir: str, manifest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rows of the refresh window committed so far by the loaded-rows stream, in the filing layout."""
+    first, last = window_bounds(manifest, as_of)
+    return spark.read.parquet(f"{out_dir}/loaded").where(F.col(MONTH).between(first, last)).drop(MONTH)
 
 
-def rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Refused rows committed so far by the rejects stream."""
-    return spark.read.parquet(f"{out_dir}/rejects")
+def rejects_table(spark: SparkSession, out_dir: str, manifest: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Refused rows of the refresh window committed so far by the rejects stream."""
+    first, last = window_bounds(manifest, as_of)
+    return spark.read.parquet(f"{out_dir}/rejects").where(member_month(F.col("source_member")).between(first, last))
 
 
 def run_filing_ingest(spark: SparkSession, source: str, schema: StructType, code: str, manifest: DataFrame, out_dir: str,
                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Process everything landed so far and return the loaded rows."""
-    for q in start_filing_ingest(spark, source, schema, code, manifest, out_dir, as_of):
+    for q in start_filing_ingest(spark, source, schema, code, out_dir):
         q.awaitTermination()
-    return loaded_table(spark, out_dir)
+    return loaded_table(spark, out_dir, manifest, as_of)

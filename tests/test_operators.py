@@ -129,3 +129,33 @@ def test_limits_and_ranks_are_deterministic_under_repartitioning(spark, data_roo
     x = [tuple(r) for r in reports.rank_by_liquidity(liq).collect()]
     y = [tuple(r) for r in reports.rank_by_liquidity(liq.repartition(5)).collect()]
     assert oracle.normalised(x) == oracle.normalised(y)
+
+
+def test_global_rank_keeps_wide_rows(spark):
+    """Columns outside the ordering must not change ranks, whatever the number of ranges."""
+    rows = spark.range(50_000).select(
+        "id", F.xxhash64("id").alias("v"), *[F.sha2(F.concat_ws("-", "id", F.lit(k)), 256).alias(f"wide_{k}") for k in range(4)]
+    )
+    order = [F.col("v").desc(), F.col("id").asc()]
+    for partitions in (None, 50):
+        got = global_rank(rows, order, partitions=partitions)
+        ordered = [r.v for r in got.orderBy("rank").select("v").collect()]
+        assert ordered == sorted(ordered, reverse=True)
+        assert got.agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (50_000, 50_000, 1, 50_000)
+
+
+def test_undated_rows_have_only_white_space(spark):
+    from fundrisk.plans.refresh import reject_reason
+
+    rows = spark.createDataFrame([("\t",), ("  ",), (None,), ("x",), ("2026-01-31",)], "d string")
+    got = [r[0] for r in rows.select(reject_reason(F.col("d"), F.lit("2026-01-01").cast("date"))).collect()]
+    assert got == ["undated", "undated", "undated", "bad_date", None]
+
+
+def test_small_payer_groups_are_counted_closely(spark):
+    from fundrisk.plans.screening import approx_payer_reach
+
+    invoices = spark.range(75_000).select(
+        (F.col("id") / 15).cast("long").cast("string").alias("id_beneficiario"), F.col("id").cast("string").alias("id_pagador")
+    )
+    assert approx_payer_reach(invoices).where("abs(payers_approx - 15) > 0.75").count() == 0

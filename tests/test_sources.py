@@ -126,3 +126,22 @@ def test_uploads_saved_with_a_byte_order_mark(spark):
         f.write("id_boleto;id_pagador;id_beneficiario\nb1;p1;A\n")
     row = csv_files.read_receivables_csv(spark, [path]).first()
     assert (row.id_boleto, row.id_pagador, row.id_beneficiario, row.vlr_nominal) == ("b1", "p1", "A", None)
+
+
+def test_archive_members_keep_lines_whole_and_broken_ones_leave_nothing(spark):
+    import io
+    import zipfile
+
+    from fundrisk.sources import archives
+
+    # Made up for the test: byte 0x85 is an ellipsis in Windows files; table II breaks after 60,000 rows.
+    members = {"I": b"A;B\n1;x\x85y\n2;z\n", "II": b"A;B\n" + b"1;2\n" * 60_000 + b"1;2;3;4\n"}
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for table, data in members.items():
+            archive.writestr(f"inf_mensal_fidc_tab_{table}_202601.csv", data)
+    landed = spark.createDataFrame([("inf_mensal_fidc_202601.zip", packed.getvalue())], "path string, content binary")
+    found = archives.ingest_archives(landed, ["I", "II"])
+    assert {r.filing_table: (r.status, r.row_count) for r in archives.outcomes(found).collect()} == {"I": ("ok", 2), "II": ("bad_archive", 0)}
+    assert archives.member_rows(found, "I", ["A", "B"]).count() == 2
+    assert archives.member_rows(found, "II", ["A", "B"]).count() == 0

@@ -95,14 +95,14 @@ def test_filing_stream_survives_a_restart(spark, small):
     manifest = read_table(spark, small, "archive_manifest")
     for f in files[:2]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    for q in filings_stream.start_filing_ingest(spark, landing, raw.schema, "I", manifest, f"{base}/out"):
+    for q in filings_stream.start_filing_ingest(spark, landing, raw.schema, "I", f"{base}/out"):
         q.awaitTermination()
     for f in files[2:]:
         os.link(f, os.path.join(landing, os.path.basename(f)))
-    for q in filings_stream.start_filing_ingest(spark, landing, raw.schema, "I", manifest, f"{base}/out"):
+    for q in filings_stream.start_filing_ingest(spark, landing, raw.schema, "I", f"{base}/out"):
         q.awaitTermination()
-    assert _rows(filings_stream.loaded_table(spark, f"{base}/out")) == _rows(jobs.loaded(spark, small, "I"))
-    assert filings_stream.rejects_table(spark, f"{base}/out").count() == refresh.rejected_rows(raw, "I", manifest).count()
+    assert _rows(filings_stream.loaded_table(spark, f"{base}/out", manifest)) == _rows(jobs.loaded(spark, small, "I"))
+    assert filings_stream.rejects_table(spark, f"{base}/out", manifest).count() == refresh.rejected_rows(raw, "I", manifest).count()
 
 
 def test_portfolio_stream_survives_a_restart(spark, small):
@@ -151,3 +151,16 @@ def test_an_empty_table_reads_with_its_columns(spark, small):
     refresh.refresh_filings(spark, {"II": raw}, manifest, warehouse).collect()
     empty = refresh.stored_filing_table(spark, warehouse, "II")
     assert empty.count() == 0 and "TAB_II_A_VL_INDUST" in empty.columns
+
+
+def test_filing_stream_keeps_months_outside_the_window(spark, data_root, tmp_path):
+    """The window moves between two runs of one stream; each reading equals the refresh at that time."""
+    from fundrisk.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.001"
+    raw, manifest = read_table(spark, tables, "filing_tab_i"), read_table(spark, tables, "archive_manifest")
+    raw.write.parquet(f"{tmp_path}/landing")
+    for as_of in ("2026-03-15", "2026-12-31"):
+        got = filings_stream.run_filing_ingest(spark, f"{tmp_path}/landing", raw.schema, "I", manifest, f"{tmp_path}/out", as_of)
+        want = refresh.loaded_rows(raw, manifest, as_of)
+        assert _rows(got) == _rows(want.select(got.columns)) and want.count() > 0
