@@ -2,8 +2,8 @@
 
 Test items form a BM25 inverted index, and every passage of the training texts is a query. Block-max
 WAND finds all items that reach their threshold, a share of the score an item has with itself. A
-passage is looked at only if it has one of an item's pivot terms, without which the item's other
-terms can't reach its threshold. Then the greatest weights in each block of items bound the block's
+passage is looked at only if it has enough of the heaviest terms of some item, without which the
+item's other terms can't reach its threshold. Then the greatest weights in each block of items bound the block's
 scores, and only blocks above the bound are scored. What is found is verified by the share of the
 item's question and of its answer that stands in the passage.
 """
@@ -37,7 +37,8 @@ class Index:
     bounds: np.ndarray  # by term and block of items
     enough: np.ndarray  # score that each item needs
     least: np.ndarray  # the lowest of them in each block
-    pivot: np.ndarray  # terms without which no item is found
+    reach: np.ndarray  # the greatest part of an item's own score that each heavy term gives
+    pivot: float  # the part that heavy terms must give
     parts: list[list[tuple[np.ndarray, int]]]  # shingles of question and answer, and their size
     stride: int
 
@@ -73,17 +74,19 @@ def build_index(items: list[tuple], share: float, shingle: int) -> Index:
     weights = (idf[:, None] * counts * (K1 + 1) / (counts + norm + 1e-9)).astype(np.float32)
     enough = share * weights.sum(0)
     enough[len(items) :] = np.inf
-    pivot = np.zeros(len(terms), bool)
+    reach = np.zeros(len(terms))
     for k in range(len(items)):
         order = np.argsort(-weights[:, k], kind="stable")
-        after = weights[:, k].sum() - np.cumsum(weights[order, k])
-        pivot[order[: int(np.argmax(after < enough[k])) + 1]] = True
+        total = weights[:, k].sum()
+        after = total - np.cumsum(weights[order, k])
+        heavy = order[: int(np.argmax(after <= enough[k] / 2)) + 1]  # all others give half of what is needed at most
+        reach[heavy] = np.maximum(reach[heavy], weights[heavy, k] / total)
     parts = []
     for _, text in items:
         split = [_words([part])[0] for part in question_and_answer(text)]
         parts.append([(_shingles(part, min(shingle, len(part))), min(shingle, len(part))) for part in split if len(part)])
     bounds = weights.reshape(len(terms), -1, BLOCK).max(2)
-    return Index([k for k, _ in items], terms, weights, bounds, enough, enough.reshape(-1, BLOCK).min(1), pivot, parts, int(sizes.max()))
+    return Index([k for k, _ in items], terms, weights, bounds, enough, enough.reshape(-1, BLOCK).min(1), reach, share / 2, parts, int(sizes.max()))
 
 
 def search(index: Index, texts: pa.Array, overlap: float) -> Iterator[tuple[int, int, float, list[float], int]]:
@@ -101,8 +104,10 @@ def search(index: Index, texts: pa.Array, overlap: float) -> Iterator[tuple[int,
     part = (np.arange(len(words)) - begin[row]) // stride
     firsts = np.append(0, np.cumsum(np.bincount(row, minlength=len(rows) - 1) // stride + 1))
     passage = firsts[row] + part
-    hits = np.flatnonzero(known & index.pivot[place])
-    live = np.unique(np.concatenate([passage[hits], passage[hits[part[hits] > 0]] - 1]))
+    given = np.bincount(passage, np.where(known, index.reach[place], 0), firsts[-1])
+    following = np.append(given[1:], 0)
+    following[firsts[1:] - 1] = 0
+    live = np.flatnonzero(given + following >= index.pivot * 0.9999)
     where = np.flatnonzero(known)
     for own in live:
         r = int(np.searchsorted(firsts, own, "right")) - 1
