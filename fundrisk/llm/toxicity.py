@@ -21,6 +21,8 @@ from fundrisk.llm.text import byte_table, list_array, slices, utf8, word_fingerp
 #: Bytes that are no part of a word: ASCII other than letters.
 GAPS = byte_table(bytes(c for c in range(128) if not chr(c).isalpha()))
 STEMS = (4, 5, 6)
+#: So many times more frequent in toxic examples than in others must a term be.
+ENRICHED = 8
 BLOCK = 32
 
 
@@ -105,13 +107,13 @@ def learn(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    max_examples: int = 10_000,
+    max_examples: int = 20_000,
     max_terms: int = 1_000,
     neighbours: int = 15,
 ) -> Model:
     """Learn from the labelled documents, ``max_examples`` of them at most, chosen by a hash of the key.
 
-    Terms are kept if they are more frequent in toxic examples, by their chi-squared statistic. Term weights use counts over all
+    Terms are kept if they are much more frequent in toxic examples, by their chi-squared statistic. Term weights use counts over all
     of ``docs``. Null labels and keys are left out; a key labelled both ways counts as toxic.
     Without examples of both kinds every score is the base rate (0 without any).
     """
@@ -126,7 +128,7 @@ def learn(
     by_term = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     a, b = F.col("a").cast("double"), F.col("b").cast("double")
     skew = (a * good - b * bad) * (a * good - b * bad) * (bad + good) / (F.lit(float(max(1, bad * good))) * (a + b) * (F.lit(bad + good + 1.0) - a - b))
-    picked = by_term.where("a + b >= 4").where(a * good > b * bad).withColumn("skew", skew).where("skew >= 30").orderBy(F.desc("skew"), "term").limit(max_terms).collect()
+    picked = by_term.where("a + b >= 4").where(a * good > ENRICHED * b * bad).withColumn("skew", skew).where("skew >= 30").orderBy(F.desc("skew"), "term").limit(max_terms).collect()
     vocabulary = np.sort(np.array([r.term for r in picked], np.int64).view(np.uint64))
 
     def found_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
