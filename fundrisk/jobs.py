@@ -9,12 +9,15 @@ monthly refresh loads them, with the refresh window ending at the newest archive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundrisk.plans import maintenance, monthly_run, refresh, reports, scores, screening
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
-from fundrisk.sources import case_pages
+from fundrisk.sources import case_pages, csv_files
 from fundrisk.sources.filings import BY_CODE
 from fundrisk.sources.manifest import latest_available_period as _latest_available_period
 from fundrisk.sources.tables import read_table
@@ -140,6 +143,13 @@ def assignor_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.assignor_screening(*_receivables(spark, tables_dir))
 
 
+def screen_uploads(spark: SparkSession, invoice_files: Sequence[str], payer_file: str) -> DataFrame:
+    """The assignor screening of uploaded CSV files, whose columns may come in any order."""
+    invoices = csv_files.read_receivables_csv(spark, invoice_files)
+    payers = csv_files.read_receivables_csv(spark, [payer_file], csv_files.PAYER_COLUMNS)
+    return screening.assignor_screening(invoices, payers.withColumn("line_no", F.monotonically_increasing_id()))
+
+
 def ranking_by_verdict(spark: SparkSession, tables_dir: str, wanted: str = screening.BUY) -> DataFrame:
     """The assignor ranking for one verdict, keeping overall positions."""
     return screening.ranking_by_verdict(assignor_screening(spark, tables_dir), wanted)
@@ -358,9 +368,15 @@ def fund_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs that write ---------------------------------------------------------------------------
 
 
-def monthly_filing_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Run the monthly refresh into a new warehouse under the shared folder; return the counts."""
-    warehouse = run_dir(spark, "warehouse")
+def monthly_filing_refresh(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Run the monthly refresh and return the counts.
+
+    An existing ``warehouse`` gets the landed months in place of its own and loses expired ones;
+    without one, a new warehouse is made under the shared folder.
+    """
+    warehouse = warehouse or run_dir(spark, "warehouse")
     counts = refresh.refresh_filings(spark, refresh.raw_filing_tables(spark, tables_dir), _manifest(spark, tables_dir), warehouse, as_of)
     return counts
 
@@ -380,9 +396,21 @@ def expire_old_periods(spark: SparkSession, tables_dir: str, anchor_month: str =
     return maintenance.expire_old_periods(read_table(spark, tables_dir, "filing_tab_x5"), anchor_month)
 
 
-def monthly_risk_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh the filings and publish the nine score tables under the shared folder."""
-    base = run_dir(spark, "monthly-run")
+def publish_score(spark: SparkSession, tables_dir: str, name: str, base: str) -> DataFrame:
+    """Publish one score table anew from the months stored by an earlier :func:`monthly_risk_run` into ``base``."""
+    pages = read_table(spark, tables_dir, "case_pages")
+    return monthly_run.publish_scores(spark, f"{base}/warehouse", pages, f"{base}/scores", [name])
+
+
+def monthly_risk_run(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, base: str | None = None
+) -> DataFrame:
+    """Refresh the filings and publish the nine score tables.
+
+    ``base`` holds the stored months and published scores of earlier runs, which this run
+    replaces; without it, a new folder is made under the shared folder.
+    """
+    base = base or run_dir(spark, "monthly-run")
     return monthly_run.monthly_risk_run(
         spark, refresh.raw_filing_tables(spark, tables_dir), _manifest(spark, tables_dir),
         read_table(spark, tables_dir, "case_pages"), f"{base}/warehouse", f"{base}/scores", as_of,

@@ -9,7 +9,7 @@ concentration are not published when their input has no rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +53,10 @@ def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dic
     }
 
 
-def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str) -> DataFrame:
-    """Publish every score table under ``publish_dir`` and return one summary row per table."""
+def publish_scores(
+    spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str, names: Sequence[str] = SCORE_TABLES
+) -> DataFrame:
+    """Publish the named score tables under ``publish_dir`` and return one summary row per published table."""
     builders = score_builders(spark, warehouse, pages)
     state = sinks.current_months(spark, warehouse)
 
@@ -75,10 +77,10 @@ def publish_scores(spark: SparkSession, warehouse: str, pages: DataFrame, publis
         )
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_SCORES) as pool:
-        results = [f.result() for f in [pool.submit(publish, n) for n in SCORE_TABLES]]
+        results = [f.result() for f in [pool.submit(publish, n) for n in names]]
     summaries = [r for r in results if r is not None]
-    out = summaries[0]
-    for s in summaries[1:]:
+    out = spark.createDataFrame([], "score string, row_count bigint, period_min date, period_max date")
+    for s in summaries:
         out = out.unionByName(s)
     return out
 

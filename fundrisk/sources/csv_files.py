@@ -111,6 +111,12 @@ INVOICE_COLUMNS = [
     "vlr_nominal", "vlr_baixa", "tipo_baixa", "tipo_especie",
 ]
 
+PAYER_COLUMNS = [
+    "id_cnpj", "cd_cnae_prin", "uf", "sacado_indice_liquidez_1m", "cedente_indice_liquidez_1m",
+    "score_materialidade_evolucao", "media_atraso_dias", "indicador_liquidez_quantitativo_3m",
+    "share_vl_inad_pag_bol_6_a_15d", "score_quantidade_v2", "score_materialidade_v2",
+]
+
 
 def read_receivables_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = INVOICE_COLUMNS) -> DataFrame:
     """Uploaded invoice or payer files: UTF-8, ``,`` or ``;`` separated, bound by header name."""
