@@ -190,21 +190,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return named.join(parts.where("parts > 1").drop("parts"), "shingle")
 
     # compare every row with one of its list, then those left apart with one of the list's largest component
-    links, labels = subset_links, None
+    labels = None
     for step in range(2):
         left = divided(labels, f"named-{step}")
         leader = F.min_by(F.struct("doc", "n", "parity", "label"), F.xxhash64("shingle", "doc", F.lit(step))).alias("y")
         leaders = left.where("main is null or label = main").groupBy("shingle").agg(leader).select("shingle", "y.*")
         pairs = left.alias("x").join(leaders.alias("y"), "shingle").where("x.label != y.label").where(_may_be_similar(percent))
-        links = saved(similar(pairs.select(*ends), f"step-{step}").union(links), f"links-{step}")
-        labels = connected_components(links.toDF("a", "b"), f"{folder}/components-{step}")
+        links = similar(pairs.select(*ends), f"step-{step}")
+        links = saved(links if step else links.union(subset_links), f"links-{step}")
+        labels = connected_components(links.toDF("a", "b"), f"{folder}/components-{step}", labels)
 
     # what may still join two components: in each list, all pairs outside its largest component
     left = divided(labels, "named")
     apart = F.expr("x.label != y.label and (y.label = y.main or x.doc < y.doc)")
     pairs = left.where("label != main").alias("x").join(left.alias("y"), "shingle").where(apart & _may_be_similar(percent))
-    more = similar(pairs.select(*ends), "rest")
-    labels = connected_components(links.union(more).toDF("a", "b"), f"{folder}/components")
+    links = saved(similar(pairs.select(*ends), "rest"), "links")
+    labels = connected_components(links.toDF("a", "b"), f"{folder}/components", labels)
 
     grouped = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").withColumn("label", F.coalesce("label", "first"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component"))

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fundrisk.llm import byte_bpe, chat_format, decontamination, jaccard_join, line_dedup, quality, sharding, substring_dedup, token_files, toxicity
+from fundrisk.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, rank int, label string"
 
@@ -164,3 +165,18 @@ def test_toxic_words_are_learnt(spark, nothing):
     scored = toxicity.score(docs, toxicity.learn(docs, labels)).collect()
     assert all((r.toxicity >= 0.5) == (r.doc_id is not None and r.doc_id % 5 == 0) for r in scored)
     assert toxicity.score(nothing, toxicity.learn(nothing, labels.limit(0))).count() == 0
+
+
+def test_components_can_go_on_from_earlier_ones(spark, tmp_path):
+    pick = random.Random(5)
+    early = [(k, k + 1) for k in range(0, 60, 2)] + [(70, 70)]
+    late = [(pick.randrange(90), pick.randrange(90)) for _ in range(25)]
+    group = {k: {k} for pair in early + late for k in pair}
+    for a, b in early + late:
+        merged = group[a] | group[b]
+        group.update(dict.fromkeys(merged, merged))
+    first = connected_components(spark.createDataFrame(early, "a long, b long"), f"{tmp_path}/first")
+    both = connected_components(spark.createDataFrame(late, "a long, b long"), f"{tmp_path}/both", first)
+    labels = {r.node: r.label for r in both.collect()}
+    assert both.count() == len(group) == len(labels)
+    assert all((labels[a] == labels[b]) == (b in group[a]) for a in group for b in group)
