@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import maintenance, monthly_run, refresh, reports, scores, screening
+from fundrisk.plans import filing_analysis, maintenance, monthly_run, payments, refresh, reports, scores, screening
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
 from fundrisk.sources import case_pages, csv_files
@@ -210,6 +210,35 @@ def overdue_aging(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30
     return screening.overdue_aging(read_table(spark, tables_dir, "invoices"), as_of)
 
 
+def collection_curves(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """How much of each assignor's monthly invoices was collected by 0 to 90 days after the due date."""
+    return payments.collection_curves(read_table(spark, tables_dir, "invoices"), as_of)
+
+
+def payer_indicators_from_invoices(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """Payment indicators of every payer from the invoice history, also where the payer file lacks it."""
+    return payments.payer_indicators_from_invoices(read_table(spark, tables_dir, "invoices"), read_table(spark, tables_dir, "payers"), as_of)
+
+
+# Filing analysis ---------------------------------------------------------------------------
+
+
+def credit_loss_coverage(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Defaulted receivables of each fund and month against guarantees and subordinated units."""
+    tables = [loaded(spark, tables_dir, code, as_of) for code in ("I", "V", "VII", "X_7")]
+    return filing_analysis.credit_loss_coverage(*tables, subordination(spark, tables_dir, as_of))
+
+
+def class_return_record(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Compounded return, volatility, worst month and deepest fall of every unit class."""
+    return filing_analysis.class_return_record(loaded(spark, tables_dir, "X_3", as_of))
+
+
+def filing_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every filed figure that a late refiling changed, over all landed members of all tables."""
+    return filing_analysis.filing_restatements({code: read_table(spark, tables_dir, t.table) for code, t in BY_CODE.items()})
+
+
 # Report datasets ---------------------------------------------------------------------------
 
 

@@ -45,6 +45,12 @@ FILING_COLUMNS = {
     ]),
     "X_6": ("filing_tab_x6", ["CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "DT_COMPTC", "TAB_X_CLASSE_SERIE", "TAB_X_PR_DESEMP_ESPERADO", "TAB_X_PR_DESEMP_REAL"]),
 }
+UNSCORED_COLUMNS = {
+    "VII": ("filing_tab_vii", ["CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "DT_COMPTC", "TAB_VII_B1_2_VL_CEDENTE"]),
+    "X_3": ("filing_tab_x3", ["CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "DT_COMPTC", "TAB_X_CLASSE_SERIE", "TAB_X_VL_RENTAB_MES"]),
+    "X_7": ("filing_tab_x7", ["CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "DT_COMPTC", "TAB_X_VL_GARANTIA_DIRCRED", "TAB_X_PR_GARANTIA_DIRCRED"]),
+}
+ALL_COLUMNS = FILING_COLUMNS | UNSCORED_COLUMNS
 TEXT = {"CNPJ_FUNDO_CLASSE", "DENOM_SOCIAL", "CNPJ_ADMIN", "ADMIN", "TAB_X_CLASSE_SERIE"}
 TYPES = {
     "TAB_X_NR_COTST": "BIGINT",
@@ -52,6 +58,7 @@ TYPES = {
     "TAB_X_VL_COTA": "DOUBLE",
     "TAB_X_PR_DESEMP_ESPERADO": "DOUBLE",
     "TAB_X_PR_DESEMP_REAL": "DOUBLE",
+    "TAB_X_VL_RENTAB_MES": "DOUBLE",
 }
 NOT_FILLED = {"TAB_I_VL_ATIVO", "TAB_II_VL_CARTEIRA", "TAB_V_A_VL_DIRCRED_PRAZO"}
 PLAIN = r"'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
@@ -68,21 +75,26 @@ win AS (
 )"""
 
 
+def _number(col: str) -> str:
+    t = TYPES.get(col, "DECIMAL(19,4)")
+    cast = f"TRY_CAST(trim({col}) AS DECIMAL(38,4))::BIGINT" if t == "BIGINT" else f"TRY_CAST(trim({col}) AS {t})"
+    return f"CASE WHEN regexp_matches(trim({col}), {PLAIN}) THEN {cast} END"
+
+
 def _typed(col: str) -> str:
     if col in TEXT:
         return col
     if col == "DT_COMPTC":
         return "pd AS DT_COMPTC"
     t = TYPES.get(col, "DECIMAL(19,4)")
-    cast = f"TRY_CAST(trim({col}) AS DECIMAL(38,4))::BIGINT" if t == "BIGINT" else f"TRY_CAST(trim({col}) AS {t})"
-    expr = f"CASE WHEN regexp_matches(trim({col}), {PLAIN}) THEN {cast} END"
+    expr = _number(col)
     if col not in NOT_FILLED and "TAB_I2B1" not in col:
         expr = f"coalesce({expr}, CAST(0 AS {t}))"
     return f"{expr} AS {col}"
 
 
 def member_rows_cte(code: str) -> str:
-    table, _ = FILING_COLUMNS[code]
+    table, _ = ALL_COLUMNS[code]
     alias = "m_" + code.lower()
     return f"""
 {alias} AS (
@@ -94,7 +106,7 @@ def member_rows_cte(code: str) -> str:
 
 
 def loaded_cte(code: str) -> str:
-    _, cols = FILING_COLUMNS[code]
+    _, cols = ALL_COLUMNS[code]
     alias = code.lower()
     typed = ", ".join(_typed(c) for c in cols)
     return f"""
@@ -552,6 +564,74 @@ SELECT fund_id, period,
 FROM panel WINDOW w AS (PARTITION BY fund_id ORDER BY period)"""
 
 
+def iso(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({col} AS DATE) END"
+
+
+COLLECTION_CURVES = f"""
+WITH single AS (
+  SELECT id_beneficiario AS assignor_id, id_boleto, min({iso('dt_emissao')}) AS issued, min({iso('dt_vencimento')}) AS due,
+         min({iso('dt_pagamento')}) AS paid,
+         max(CASE WHEN {lead('vlr_nominal')} = 0 THEN {lead('vlr_baixa')} ELSE {lead('vlr_nominal')} END) AS v
+  FROM invoices WHERE id_beneficiario IS NOT NULL GROUP BY 1, 2),
+aged AS (SELECT s.*, a.age FROM single s, (VALUES (0), (30), (60), (90)) a(age) WHERE issued IS NOT NULL AND due + a.age <= DATE '2026-06-30')
+SELECT assignor_id, CAST(date_trunc('month', issued) AS DATE) AS issue_month, age, count(*) AS invoices, sum(v) AS due_value,
+       coalesce(sum(v) FILTER (WHERE paid <= due + age), 0) AS collected_value,
+       CASE WHEN sum(v) <> 0 THEN 100.0 * coalesce(sum(v) FILTER (WHERE paid <= due + age), 0) / sum(v) END AS collected_pct
+FROM aged GROUP BY 1, 2, 3"""
+
+PAYER_INDICATORS_FROM_INVOICES = f"""
+WITH dated AS (
+  SELECT {key('id_pagador')} AS payer_key, id_boleto, min({iso('dt_vencimento')}) AS due, min({iso('dt_pagamento')}) AS first_paid
+  FROM invoices WHERE id_pagador IS NOT NULL GROUP BY 1, 2),
+single AS (SELECT payer_key, due, CASE WHEN first_paid <= DATE '2026-06-30' THEN first_paid END AS paid FROM dated)
+SELECT payer_key, count(*) AS invoices,
+       avg((paid IS NOT NULL)::INT) FILTER (WHERE due BETWEEN DATE '2026-06-01' AND DATE '2026-06-30') AS liq,
+       avg((paid IS NOT NULL)::INT) FILTER (WHERE due BETWEEN DATE '2026-04-01' AND DATE '2026-06-30') AS liq_q,
+       avg(paid - due) AS delay, avg((paid - due BETWEEN 6 AND 15)::INT) AS late_6_15,
+       payer_key IN (SELECT {key('id_cnpj')} FROM payers) AS in_payer_file
+FROM single GROUP BY payer_key"""
+
+CREDIT_LOSS_COVERAGE = loaded_ctes("I", "V", "VII", "X_7") + f"""
+, sub AS (SELECT fund_id, period, max(subordinated_value) AS v FROM ({SUBORDINATION}) GROUP BY 1, 2),
+a AS (
+  SELECT CNPJ_FUNDO_CLASSE AS fund_id, DT_COMPTC AS period, max(TAB_I2A3_VL_CRED_INAD) AS defaulted,
+         (SELECT max(TAB_V_A_VL_DIRCRED_PRAZO) FROM l_v x WHERE x.CNPJ_FUNDO_CLASSE = i.CNPJ_FUNDO_CLASSE AND x.DT_COMPTC = i.DT_COMPTC) AS receivables,
+         (SELECT max(TAB_VII_B1_2_VL_CEDENTE) FROM l_vii x WHERE x.CNPJ_FUNDO_CLASSE = i.CNPJ_FUNDO_CLASSE AND x.DT_COMPTC = i.DT_COMPTC) AS sold_back,
+         (SELECT max(TAB_X_VL_GARANTIA_DIRCRED) FROM l_x_7 x WHERE x.CNPJ_FUNDO_CLASSE = i.CNPJ_FUNDO_CLASSE AND x.DT_COMPTC = i.DT_COMPTC) AS guarantees,
+         (SELECT v FROM sub x WHERE x.fund_id = i.CNPJ_FUNDO_CLASSE AND x.period = i.DT_COMPTC) AS subordinated
+  FROM l_i i GROUP BY 1, 2)
+SELECT *, CASE WHEN receivables > 0 THEN 100.0 * defaulted::DOUBLE / receivables::DOUBLE END AS default_pct,
+       CASE WHEN receivables > 0 THEN 100.0 * (defaulted::DOUBLE + coalesce(sold_back, 0)::DOUBLE) / receivables::DOUBLE END AS stressed_pct,
+       CASE WHEN defaulted > 0 THEN (coalesce(guarantees, 0)::DOUBLE + coalesce(subordinated, 0)) / defaulted::DOUBLE END AS coverage
+FROM a"""
+
+CLASS_RETURN_RECORD = loaded_ctes("X_3") + """
+, monthly AS (
+  SELECT CNPJ_FUNDO_CLASSE AS fund_id, TAB_X_CLASSE_SERIE AS unit_class, DT_COMPTC AS d, max(greatest(TAB_X_VL_RENTAB_MES, -100.0)) AS r
+  FROM l_x_3 GROUP BY 1, 2, 3),
+levels AS (SELECT *, product(1 + r / 100) OVER (PARTITION BY fund_id, unit_class ORDER BY d) AS level FROM monthly),
+highs AS (SELECT *, greatest(1.0, max(level) OVER (PARTITION BY fund_id, unit_class ORDER BY d)) AS high FROM levels)
+SELECT fund_id, unit_class, count(*) AS months, round(100 * (arg_max(level, d) - 1), 6) AS total_return, round(stddev_samp(r), 6) AS volatility,
+       round(min(r), 6) AS worst_month, round(100 * max(1 - level / high), 6) AS max_drawdown
+FROM highs GROUP BY 1, 2"""
+
+FILING_RESTATEMENTS = "WITH figures AS (" + " UNION ALL ".join(
+    f"""
+  SELECT '{code}' AS filing_table, CNPJ_FUNDO_CLASSE AS fund_id, {iso('DT_COMPTC')} AS period,
+         {'TAB_X_CLASSE_SERIE' if 'TAB_X_CLASSE_SERIE' in cols else 'NULL::VARCHAR'} AS unit_class,
+         CAST(strptime(regexp_extract(source_member, '_([0-9]{{6}})\\.csv$', 1), '%Y%m') AS DATE) AS mm,
+         unnest([{', '.join(f"{{'name': '{c}', 'v': ({_number(c)})::DOUBLE}}" for c in cols if c not in TEXT and c != 'DT_COMPTC')}]) AS f
+  FROM {table}"""
+    for code, (table, cols) in ALL_COLUMNS.items()
+) + """),
+dated AS (SELECT *, CAST(date_trunc('month', period) AS DATE) AS pm FROM figures WHERE period IS NOT NULL),
+ranked AS (SELECT *, max(mm) FILTER (WHERE mm > pm) OVER (PARTITION BY filing_table, fund_id, period, unit_class) AS restated_in FROM dated)
+SELECT filing_table, fund_id, period, unit_class, f.name AS column_name, max(f.v) FILTER (WHERE mm = pm) AS filed_value,
+       max(f.v) FILTER (WHERE mm = restated_in) AS restated_value, restated_in
+FROM ranked GROUP BY ALL HAVING filed_value <> restated_value"""
+
+
 REFERENCE_SQL = {
     name.lower(): value
     for name, value in dict(globals()).items()

@@ -68,8 +68,14 @@ FILING_TABLES = [
     FilingTable("X_5", "filing_tab_x5"),
     FilingTable("X_6", "filing_tab_x6"),
 ]
-BY_CODE = {t.code: t for t in FILING_TABLES}
-BY_TABLE = {t.table: t for t in FILING_TABLES}
+# Filed with the others and typed by the same rules, but read by no score.
+UNSCORED_TABLES = [
+    FilingTable("VII", "filing_tab_vii"),
+    FilingTable("X_3", "filing_tab_x3"),
+    FilingTable("X_7", "filing_tab_x7"),
+]
+BY_CODE = {t.code: t for t in FILING_TABLES + UNSCORED_TABLES}
+BY_TABLE = {t.table: t for t in FILING_TABLES + UNSCORED_TABLES}
 
 # Sector columns of table II that are subtotals or the grand total, left out of sector shares.
 SECTOR_TOTALS = {
