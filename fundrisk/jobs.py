@@ -144,10 +144,10 @@ def assignor_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_uploads(spark: SparkSession, invoice_files: Sequence[str], payer_file: str) -> DataFrame:
-    """The assignor screening of uploaded CSV files, whose columns may come in any order."""
+    """The assignor screening of uploaded CSV files, with the limits each assignor breaks; columns may come in any order."""
     invoices = csv_files.read_receivables_csv(spark, invoice_files)
     payers = csv_files.read_receivables_csv(spark, [payer_file], csv_files.PAYER_COLUMNS)
-    return screening.assignor_screening(invoices, payers.withColumn("line_no", F.monotonically_increasing_id()))
+    return screening.with_breaches(screening.assignor_screening(invoices, payers.withColumn("line_no", F.monotonically_increasing_id())))
 
 
 def ranking_by_verdict(spark: SparkSession, tables_dir: str, wanted: str = screening.BUY) -> DataFrame:
@@ -426,9 +426,12 @@ def expire_old_periods(spark: SparkSession, tables_dir: str, anchor_month: str =
 
 
 def publish_score(spark: SparkSession, tables_dir: str, name: str, base: str) -> DataFrame:
-    """Publish one score table anew from the months stored by an earlier :func:`monthly_risk_run` into ``base``."""
+    """Publish one score table anew from the months stored under ``base`` and summarise all published there.
+
+    ``base`` is the folder of earlier :func:`monthly_risk_run` calls; the other score tables stay as they are.
+    """
     pages = read_table(spark, tables_dir, "case_pages")
-    return monthly_run.publish_scores(spark, f"{base}/warehouse", pages, f"{base}/scores", [name])
+    return monthly_run.publish_one_score(spark, f"{base}/warehouse", pages, f"{base}/scores", name)
 
 
 def monthly_risk_run(

@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,33 @@ def score_builders(spark: SparkSession, warehouse: str, pages: DataFrame) -> dic
     }
 
 
+def _summary(spark: SparkSession, publish_dir: str, name: str) -> DataFrame:
+    return sinks.read_published(spark, f"{publish_dir}/{name}").agg(
+        F.lit(name).alias("score"),
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.min("period").alias("period_min"),
+        F.max("period").alias("period_max"),
+    )
+
+
+def publish_one_score(spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str, name: str) -> DataFrame:
+    """Publish one score table from the stored months and return a summary row of every published table.
+
+    An unknown name or a failing score raises an error and leaves all published tables as they were.
+    """
+    if name not in SCORE_TABLES:
+        raise ValueError(f"unknown score {name!r}; expected one of {', '.join(SCORE_TABLES)}")
+    sinks.publish_table(score_builders(spark, warehouse, pages)[name](), f"{publish_dir}/{name}")
+    found = []
+    for table in SCORE_TABLES:
+        try:
+            found.append(_summary(spark, publish_dir, table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reduce(DataFrame.unionByName, found)
+
+
 def publish_scores(
     spark: SparkSession, warehouse: str, pages: DataFrame, publish_dir: str, names: Sequence[str] = SCORE_TABLES
 ) -> DataFrame:
@@ -69,12 +98,7 @@ def publish_scores(
         except Exception:
             log.exception("score %s failed", name)
             return None
-        return sinks.read_published(spark, f"{publish_dir}/{name}").agg(
-            F.lit(name).alias("score"),
-            F.count(F.lit(1)).cast("bigint").alias("row_count"),
-            F.min("period").alias("period_min"),
-            F.max("period").alias("period_max"),
-        )
+        return _summary(spark, publish_dir, name)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_SCORES) as pool:
         results = [f.result() for f in [pool.submit(publish, n) for n in names]]

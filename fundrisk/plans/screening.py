@@ -13,6 +13,8 @@ aggregates per assignor. Positions come from a distributed global rank.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,13 +63,25 @@ def payer_score(liq: Column, liq_q: Column, inad: Column, mat: Column, delay: Co
     )
 
 
+def _breached(liq: Column, liq_q: Column, inad: Column) -> dict[str, Column]:
+    """The critical limits and whether each is broken, compared after rounding to 9 decimals."""
+    return {
+        "inad": F.round(inad, 9) > ALERT_INAD_ABOVE,
+        "liq": F.round(liq, 9) < ALERT_LIQ_BELOW,
+        "liq_q": F.round(liq_q, 9) < ALERT_LIQ_Q_BELOW,
+    }
+
+
 def hard_alert(liq: Column, liq_q: Column, inad: Column) -> Column:
-    """A breach of any critical limit, compared after rounding to 9 decimals."""
-    return (
-        (F.round(inad, 9) > ALERT_INAD_ABOVE)
-        | (F.round(liq, 9) < ALERT_LIQ_BELOW)
-        | (F.round(liq_q, 9) < ALERT_LIQ_Q_BELOW)
-    )
+    """A breach of any critical limit."""
+    return reduce(Column.__or__, _breached(liq, liq_q, inad).values())
+
+
+def with_breaches(screened: DataFrame) -> DataFrame:
+    """Screened assignors with ``breaches``, the names of the limits behind an alert; empty without one."""
+    limits = _breached(F.col("liq"), F.col("liq_q"), F.col("inad"))
+    names = F.array_compact(F.array(*[F.when(F.col("alert") & broken, F.lit(name)) for name, broken in limits.items()]))
+    return screened.withColumn("breaches", names)
 
 
 def verdict(score: Column, alert: Column) -> Column:

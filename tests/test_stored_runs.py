@@ -34,6 +34,8 @@ def test_one_score_is_published_from_stored_months(spark, sf_small):
     [row] = jobs.publish_score(spark, sf_small, "cash_protection", base).collect()
     published = sinks.read_published(spark, f"{base}/scores/cash_protection")
     assert row.row_count == published.count() == jobs.cash_protection(spark, sf_small).count() > 0
+    with pytest.raises(ValueError, match="unknown score"):
+        jobs.publish_score(spark, sf_small, "no_such_score", base)
 
 
 def test_uploaded_files_give_the_screening_of_the_same_tables(spark, sf_small):
@@ -43,5 +45,8 @@ def test_uploaded_files_give_the_screening_of_the_same_tables(spark, sf_small):
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     invoices.select(*reversed(invoices.columns)).write.options(sep=";", **options).csv(f"{folder}/invoices")
     payers.coalesce(1).write.options(**options).csv(f"{folder}/payers")
-    uploaded = jobs.screen_uploads(spark, [f"{folder}/invoices"], f"{folder}/payers").collect()
-    assert uploaded == jobs.assignor_screening(spark, sf_small).collect()
+    uploaded = jobs.screen_uploads(spark, [f"{folder}/invoices"], f"{folder}/payers")
+    assert uploaded.drop("breaches").collect() == jobs.assignor_screening(spark, sf_small).collect()
+    rows = uploaded.collect()
+    assert any(r.alert for r in rows) and all(r.alert == bool(r.breaches) for r in rows)
+    assert all(("inad" in r.breaches) == (r.alert and round(r.inad, 9) > 0.2) for r in rows)
