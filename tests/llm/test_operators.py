@@ -147,6 +147,17 @@ def test_quality_counts(spark, nothing):
     assert quality.measure(nothing).count() == 0
 
 
+def test_texts_that_compress_unlike_others_of_their_length_are_out_of_band(spark):
+    # Made up for the test: random prose, and the same with a mark after every word.
+    pick = random.Random(7)
+    words = ["".join(pick.choices("etaoinshrdlu", k=pick.randint(2, 9))) for _ in range(3000)]
+    rows = [(k, " ".join(pick.choices(words, k=200))[:950]) for k in range(100)]
+    rows += [(k, "&&& ".join(pick.choices(words, k=200))[:950]) for k in range(100, 105)]
+    rows += [(k, " ".join(pick.choices(words, k=5000))) for k in range(105, 107)]
+    got = quality.measure(spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.in_band} == set(range(100, 105))
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     items = spark.createDataFrame([(1, "Which river is the longest one here? It is the great one."), (2, "alpha beta gamma delta"), (3, None)], "item_id long, text string")
     leak = spark.createDataFrame([(5000, "word " * 300 + "which river is the longest one here?\nIt is the great one.*** more", 1, "x")], SCHEMA)
