@@ -4,7 +4,8 @@ The corpus is a set of line-id sequences, one for each document. Their suffixes
 prefix doubling: the rank by 2h lines is the place of the pair (rank by h lines here, rank by h
 lines h further on) among all such pairs. Suffixes of equal rank form an interval of the suffix
 array whose longest common prefix is at least h lines. A suffix that is alone has no repeated run
-and is dropped, so later steps work on repeated lines only.
+and is dropped, so later steps work on repeated lines only. Runs of lengths between two doublings
+are pairs that overlap: three lines are the rank by two lines here and the one a line further on.
 """
 
 from __future__ import annotations
@@ -40,9 +41,10 @@ def _later_copies(suffixes: DataFrame, lines: int) -> DataFrame:
 def removed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 50, min_lines: int = 4) -> DataFrame:
     """Lines to delete: ``doc`` and ``version`` (the text's hash), ``removed`` (their sorted numbers from 0).
 
-    A repeated run counts if it has ``min_lines`` lines (a power of two) or a line of ``min_chars``
-    characters. Its first copy stays, in the order of keys and then of lines. White space around a
-    line does not count, and blank lines neither make nor break a run.
+    A repeated run counts if it has ``min_lines`` lines, or ``min_chars`` characters in all its lines
+    together. Its first copy stays, in the order of keys and then of lines; of copies that overlap,
+    what comes before the second one stays. White space around a line does not count, and blank
+    lines neither make nor break a run.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
     numbered = F.transform(
@@ -56,14 +58,19 @@ def removed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     )
     suffixes = _ranked(lines, ["a", "b"], folder, "suffixes-1")
     places = suffixes.select(*LINE, "line")
-    found = _later_copies(suffixes.where(F.col("chars") >= min_chars), 1)
-    suffixes, depth = suffixes.select(*LINE, "rank"), 1
+    long_enough = F.aggregate("chars", F.lit(0), lambda total, chars: total + chars) >= min_chars
+    runs, depth = suffixes.select(*LINE, "rank", F.array("chars").alias("chars")), 1
+    found = _later_copies(runs.where(long_enough) if min_lines > 1 else runs, 1)
     while depth < min_lines:
-        ahead = suffixes.select("doc", "version", (F.col("seq") - depth).alias("seq"), F.col("rank").alias("then"))
-        pairs = suffixes.withColumnRenamed("rank", "here").join(ahead, LINE)
+        suffixes = runs
+        for length in range(depth + 1, min(2 * depth, min_lines) + 1):
+            more = length - depth
+            ahead = suffixes.select("doc", "version", (F.col("seq") - more).alias("seq"), F.col("rank").alias("then"), F.slice("chars", -more, more).alias("more"))
+            pairs = suffixes.join(ahead, LINE).select(*LINE, F.col("rank").alias("here"), "then", F.concat("chars", "more").alias("chars"))
+            runs = _ranked(pairs, ["here", "then"], folder, f"suffixes-{length}")
+            found = found.union(_later_copies(runs.where(long_enough) if length < min_lines else runs, length))
         depth *= 2
-        suffixes = _ranked(pairs, ["here", "then"], folder, f"suffixes-{depth}")
-    found = found.union(_later_copies(suffixes, depth)).distinct()
+    found = found.distinct()
     return found.join(places, LINE).groupBy("doc", "version").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 

@@ -94,6 +94,16 @@ def test_repeated_lines(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_count_together(spark):
+    # Made up for the test: runs of two and three lines with 50 characters only in all.
+    two = "Written by the people of the town\nand free for all to copy"
+    three = "Printed on white paper\nin the old mill\nby the river side"
+    rows = [(1, f"{two}\none\n{three}"), (2, f"two\n{two}"), (3, f"{three}\nthree"), (4, "in the old mill\nby the river side\nfour"), (5, "one")]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == dict(rows) | {2: "two", 3: "three"}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts, nothing):
     rows = sharding.assign_shards(docs.where("doc_id is null or doc_id != 904"), 3).collect()
     assert len(rows) == len(texts) - 1
