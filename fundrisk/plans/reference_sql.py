@@ -302,7 +302,7 @@ s0 AS (SELECT tot.*, coalesce(means.matched_payers, 0) AS matched_payers, {", ".
        FROM tot LEFT JOIN means USING (assignor_id)),
 s1 AS (SELECT *, CASE WHEN matched_payers > 0 THEN {score_expr()} ELSE 0.0 END AS score,
               CASE WHEN matched_payers > 0 THEN {alert_expr()} ELSE false END AS alert FROM s0),
-screening AS (SELECT assignor_id, row_number() OVER (ORDER BY score DESC, assignor_id) AS rank, invoices, payers, matched_payers,
+screening AS (SELECT assignor_id, row_number() OVER (ORDER BY round(score, 9) DESC, assignor_id) AS rank, invoices, payers, matched_payers,
                      total_value, pct_paid, {", ".join(SCREENED)}, score, alert, {VERDICT} AS verdict FROM s1)"""
 
 PAYER_MASTER = "WITH " + PAYER_CTES + "\nSELECT * FROM pm"
@@ -412,7 +412,7 @@ CASH_REPORT_VIEW = _with(cash=CASH_PROTECTION) + f"\nSELECT * FROM {CASH_VIEW}"
 def _rank_by_mean(src: str, ratio: str) -> str:
     return f"""
 SELECT fund_name, avg({ratio}) AS mean_ratio,
-       row_number() OVER (ORDER BY avg({ratio}) DESC, fund_name NULLS LAST) AS rank
+       row_number() OVER (ORDER BY round(avg({ratio}), 9) DESC, fund_name NULLS LAST) AS rank
 FROM {src} s WHERE {ratio} IS NOT NULL GROUP BY fund_name"""
 
 
@@ -422,7 +422,7 @@ RANK_BY_LONG_TERM = _with(lt=LONG_TERM_EXPOSURE) + _rank_by_mean("lt", "long_ter
 
 CASH_DETAIL = _with(cash=CASH_PROTECTION) + f"""
 SELECT fund_name, CAST(sum(cash) AS DECIMAL(19,4)) AS cash_sum, CAST(sum(total_assets) AS DECIMAL(19,4)) AS assets_sum,
-       sum(cash_ratio) AS ratio_sum, row_number() OVER (ORDER BY sum(cash_ratio) DESC NULLS LAST, fund_name NULLS LAST) AS rank
+       sum(cash_ratio) AS ratio_sum, row_number() OVER (ORDER BY round(sum(cash_ratio), 9) DESC NULLS LAST, fund_name NULLS LAST) AS rank
 FROM {CASH_VIEW} s GROUP BY fund_name"""
 
 MARKET_RISK_KPIS = _with(cash=CASH_PROTECTION, liq=SHORT_TERM_LIQUIDITY, lt=LONG_TERM_EXPOSURE) + f"""
@@ -449,7 +449,7 @@ SELECT fund_name, band, avg(top1_pct) / 100 AS top_sector FROM sec GROUP BY fund
 
 ADHERENCE_DETAIL = _with(adh=PERFORMANCE_ADHERENCE) + """
 SELECT fund_name, band, sum(expected) AS expected_sum, sum(actual) AS actual_sum, avg(score) / 100 AS adherence,
-       row_number() OVER (ORDER BY sum(expected) NULLS LAST, fund_name NULLS LAST, band NULLS LAST) AS rank
+       row_number() OVER (ORDER BY round(sum(expected), 9) NULLS LAST, fund_name NULLS LAST, band NULLS LAST) AS rank
 FROM adh GROUP BY fund_name, band"""
 
 LATEST_HOLDER_CHANGES = _with(h=HOLDER_RETENTION) + """
@@ -466,7 +466,7 @@ ASSIGNOR_DETAIL = _with(asg=ASSIGNOR_CONCENTRATION) + "\nSELECT DISTINCT fund_id
 
 SUBORDINATION_RANKING = _with(sub=SUBORDINATION) + """
 SELECT fund_name, avg(subordination_pct) / 100 AS subordination,
-       row_number() OVER (ORDER BY avg(subordination_pct) DESC, fund_name NULLS LAST) AS rank
+       row_number() OVER (ORDER BY round(avg(subordination_pct) / 100.0, 9) DESC, fund_name NULLS LAST) AS rank
 FROM sub WHERE subordination_pct IS NOT NULL GROUP BY fund_name"""
 
 SUBORDINATION_DETAIL = _with(sub=SUBORDINATION) + """

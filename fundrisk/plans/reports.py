@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundrisk.functions.numbers import round9
 from fundrisk.operators.ranking import global_rank
 from fundrisk.operators.relational import cross_filter as _cross_filter
 from fundrisk.operators.relational import one_row_per_key
@@ -31,9 +32,9 @@ def cash_report_view(cash: DataFrame) -> DataFrame:
     return cash.where(F.col("cash_ratio") > CASH_VIEW_MIN_RATIO)
 
 
-def _name_order(desc_col: str, ascending: bool = False):
-    c = F.col(desc_col)
-    return [c.asc_nulls_last() if ascending else c.desc_nulls_last(), F.col("fund_name").asc_nulls_last()]
+def _name_order(desc_col: str):
+    """Largest first, then by name; rounded, so that sums equal but for their last bits are ties."""
+    return [round9(F.col(desc_col)).desc_nulls_last(), F.col("fund_name").asc_nulls_last()]
 
 
 def _rank_by_mean(df: DataFrame, ratio_col: str) -> DataFrame:
@@ -125,14 +126,14 @@ def adherence_detail(adherence: DataFrame) -> DataFrame:
         F.sum("actual").alias("actual_sum"),
         (F.avg("score") / 100.0).alias("adherence"),
     )
-    order = [F.col("expected_sum").asc_nulls_last(), F.col("fund_name").asc_nulls_last(), F.col("band").asc_nulls_last()]
+    order = [round9(F.col("expected_sum")).asc_nulls_last(), F.col("fund_name").asc_nulls_last(), F.col("band").asc_nulls_last()]
     return global_rank(sums, order).select("fund_name", "band", "expected_sum", "actual_sum", "adherence", "rank")
 
 
 def administrator_case_ranking(sanctions: DataFrame) -> DataFrame:
     """Administrator names ranked by mean case count over their fund rows."""
     means = sanctions.groupBy("admin_name").agg(F.avg("case_count").alias("mean_case_count"))
-    order = [F.col("mean_case_count").desc_nulls_last(), F.col("admin_name").asc_nulls_last()]
+    order = [round9(F.col("mean_case_count")).desc_nulls_last(), F.col("admin_name").asc_nulls_last()]
     return global_rank(means, order).select("admin_name", "mean_case_count", "rank")
 
 
@@ -185,7 +186,7 @@ def subordination_ranking(subordination: DataFrame, liquidity: DataFrame | None
     if top_liquid is not None:
         ranked = rank_by_liquidity(liquidity)
         cut = ranked.where(F.col("rank") == top_liquid).select("mean_ratio").scalar()
-        keep = ranked.where((F.col("rank") <= top_liquid) | (F.col("mean_ratio") == cut)).select("fund_name")
+        keep = ranked.where((F.col("rank") <= top_liquid) | (round9(F.col("mean_ratio")) == round9(cut))).select("fund_name")
         means = means.join(keep, means["fund_name"].eqNullSafe(keep["fund_name"]), "left_semi")
     return global_rank(means, _name_order("subordination")).select("fund_name", "subordination", "rank")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundrisk.functions.bands import classify_bands
-from fundrisk.functions.numbers import leading_number
+from fundrisk.functions.numbers import leading_number, round9
 from fundrisk.functions.text import payer_key
 from fundrisk.operators.concentration import concentration
 from fundrisk.operators.ranking import global_rank, limit_per_group
@@ -196,13 +196,17 @@ def _scored(df: DataFrame) -> DataFrame:
 
 
 def assignor_screening(invoices: DataFrame, payers: DataFrame) -> DataFrame:
-    """Every assignor with portfolio totals, payer means, score, alert, verdict and rank."""
+    """Every assignor with portfolio totals, payer means, score, alert, verdict and rank.
+
+    Ranks compare scores rounded to 9 decimals, so that equal portfolios rank by assignor id and
+    not by the last bits of their sums.
+    """
     joined = pairs_with_payers(invoice_pairs(invoices), payer_master(payers))
     rows = joined.groupBy("assignor_id").agg(*portfolio_and_means()).withColumn(
         "pct_paid", 100.0 * F.col("_paid") / F.col("invoices")
     )
     scored = _scored(rows)
-    ranked = global_rank(scored, [F.col("score").desc(), F.col("assignor_id").asc()])
+    ranked = global_rank(scored, [round9(F.col("score")).desc(), F.col("assignor_id").asc()])
     return ranked.select(
         "assignor_id", "rank", "invoices", "payers", "matched_payers", "total_value", "pct_paid",
         *SCREENED, "score", "alert", "verdict",

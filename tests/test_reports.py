@@ -28,6 +28,15 @@ def test_subordination_ranking_keeps_names_tied_with_the_last_liquid_one(spark):
     assert top == [("B", 0.3, 1), ("C", 0.2, 2), ("A", 0.1, 3)]
 
 
+def test_names_with_the_same_ratios_rank_by_name(spark):
+    # 0.1 + 0.2 + 0.3 depends on the order of addition
+    ratios = [(0.1, 0.2, 0.3), (0.3, 0.2, 0.1), (0.2, 0.3, 0.1)]
+    rows = [("1", f"n{k:02d}", D, None, None, ratio) for k in range(30) for ratio in ratios[k % 3]]
+    liquidity = spark.createDataFrame(rows, LIQ)
+    ranked = reports.rank_by_liquidity(liquidity.coalesce(1)).orderBy("rank").collect()
+    assert [r.fund_name for r in ranked] == [f"n{k:02d}" for k in range(30)]
+
+
 def test_single_value_flag_labels(spark):
     lt = spark.createDataFrame(
         [("1", "A", D, None, None, 0.521), ("2", "A", D, None, None, 0.521), ("3", "B", D, None, None, 0.2), ("4", "B", D, None, None, None),

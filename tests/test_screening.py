@@ -147,6 +147,19 @@ def test_hot_assignor_and_payers_match_a_brute_force_screening(spark):
     assert [r.assignor_id for r in order] == [r.assignor_id for r in sorted(got.values(), key=lambda r: r["rank"])]
 
 
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_assignors_with_the_same_payers_rank_by_id(spark, parts):
+    import random
+
+    # payer indicators whose sums differ in the last bits from one order to another
+    rnd = random.Random(parts)
+    pay_rows = [payer(f"p{k}", f"0.{k}1", f"0.{k}3", f"0.0{k}7", str(500 + k), str(k)) for k in range(1, 10)]
+    rows = [inv(k, f"p{k % 9 + 1}", assignor=f"a{k // 9:03d}") for k in range(1800)]
+    rnd.shuffle(rows)
+    ranked = screening.assignor_screening(invoices(spark, rows).repartition(parts), payers(spark, pay_rows)).orderBy("rank").collect()
+    assert [r.assignor_id for r in ranked] == [f"a{k:03d}" for k in range(200)]
+
+
 def test_overdue_aging_buckets(spark):
     rows = [inv(1, "p", due="2026-06-30"), inv(2, "p", due="2026-06-15"), inv(3, "p", due="2026-05-31"),
             inv(4, "p", due="2026-01-01"), inv(5, "p", due="bad"), inv(6, "p", due="2026-06-01", paid="2026-06-02"),
