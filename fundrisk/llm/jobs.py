@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.llm import byte_bpe, chat_format, decontamination, jaccard_join, line_dedup, quality, sharding, substring_dedup, token_files, toxicity
+from fundrisk.llm import (
+    byte_bpe, chat_format, decontamination, fill_in_middle, jaccard_join, line_dedup, quality, sharding, substring_dedup, token_alignment, token_files,
+    toxicity,
+)
 from fundrisk.session import run_dir
 
 
@@ -102,3 +105,32 @@ def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> Dat
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
     return jaccard_join.near_duplicate_groups(_table(spark, sf_dir, "documents"), size=4, percent=85)
+
+
+def _sha256(text: str) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def fill_in_middle_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half of the documents with their middle at the end, and the texts put together again from them, as digests."""
+    made = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    return made.withColumn("restored", fill_in_middle.restored()).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"), _sha256("restored").alias("restored_sha256")
+    )
+
+
+def aligned_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's groups of tokens that two vocabularies share, and how well its links are supported by all documents."""
+    with open(_tokenizer("byte_bpe_50k.json"), "rb") as one, open(_tokenizer("piece_bpe_32k.model"), "rb") as other:
+        ranks, model = token_alignment.byte_level_ranks(one.read()), other.read()
+    folder = run_dir(spark, "token-alignment")
+    rows = token_alignment.align(_table(spark, sf_dir, "documents"), ranks, model)
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/aligned")
+    aligned = spark.read.parquet(f"{folder}/aligned")
+    token_alignment.link_counts(aligned).write.parquet(f"{folder}/counts")
+    support = token_alignment.link_support(aligned, spark.read.parquet(f"{folder}/counts"), "row")
+    n = F.size("links").cast("long")
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups")).alias("groups_sha256")
+    found = aligned.select("row", "doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), digest)
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return found.join(support, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
