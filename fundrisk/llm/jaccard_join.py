@@ -5,11 +5,8 @@ so small sets are matched by enumerating these fixed-size subsets, which needs n
 sets are found through inverted lists of their rarest shingles: similar sets share one of them. The
 boundary between small and large is where the enumeration stops being cheaper than the lists.
 
-Lists of a large group of near copies hold almost all its pairs, but its members need not be linked
-pair by pair. First each member is compared with one member of each of its lists; then only pairs
-whose members are still in different components are compared. No pair that could join two
-components is left out. Candidates are thinned by parity bitmaps, whose distance never exceeds the
-number of shingles by which two sets differ, and the rest is compared in full.
+Candidates are thinned by parity bitmaps, whose distance never exceeds the number of shingles by
+which two sets differ, and the rest is compared in full.
 """
 
 from __future__ import annotations
@@ -22,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundrisk.llm.components import connected_components
 from fundrisk.llm.joins import broadcast_if_small
-from fundrisk.llm.text import list_array, mix, slices, span_fingerprints, utf8, word_fingerprints, word_spans
+from fundrisk.llm.linking import components_of_lists
+from fundrisk.llm.shingles import shingle_sets, similar_pairs
+from fundrisk.llm.text import list_array, mix, slices
 from fundrisk.session import run_dir
 
 BITS = 512
@@ -34,27 +32,6 @@ LONG, LONG_BITS = 1_000, 8_192
 FREQUENT = 100_000
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of all texts, sorted within each, and the row of each shingle.
-
-    A text with fewer than ``size`` words has its whole sequence as its only shingle.
-    """
-    data, rows = utf8(texts)
-    starts, ends, row = word_spans(data, rows)
-    words = word_fingerprints(data, starts, ends, lower=True)
-    first = np.arange(max(0, len(words) - size + 1))
-    first = first[row[first] == row[first + size - 1]]
-    counts = np.bincount(row, minlength=len(texts))
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    begin = np.cumsum(counts) - counts
-    found = np.concatenate([span_fingerprints(words, first, first + size), span_fingerprints(words, begin[short], begin[short] + counts[short])])
-    at = np.concatenate([row[first], short])
-    order = np.lexsort((found, at))
-    found, at = found[order], at[order]
-    new = np.append(True, (found[1:] != found[:-1]) | (at[1:] != at[:-1]))[: len(found)]
-    return found[new], at[new]
-
-
 def _frequent(size: int):
     """Shingles that stand in several texts of a task, with their count."""
 
@@ -112,15 +89,6 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
     return signatures
 
 
-def _shingles(size: int):
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found, row = shingle_sets(batch["text"], size)
-            yield pa.RecordBatch.from_arrays([batch["doc"], list_array(found.view(np.int64), np.bincount(row, minlength=batch.num_rows), pa.int64())], ["doc", "shingles"])
-
-    return shingles
-
-
 def _may_be_similar(percent: int) -> Column:
     """Whether sizes and parities of x and y allow them to be similar."""
     sizes = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
@@ -155,10 +123,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     classes = saved(full.groupBy("n", "a", "b").agg(F.min("doc").alias("first")), "classes")
     copies = saved(full.select("doc", "n", "a", "b").join(classes, ["n", "a", "b"]).where("doc != first").select("doc", "a").distinct(), "copies")
     alone = full.join(broadcast_if_small(copies), ["doc", "a"], "left_anti")
-    postings = saved(alone.select("doc", "n", F.explode("rare").alias("shingle")), "postings")
-    lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-    listed = postings.join(lengths, "shingle")
-    lists = saved(listed.join(alone.select("doc", "n", "parity"), ["doc", "n"]), "lists")
+    postings = alone.select(F.explode("rare").alias("list"), "doc", "n")
+    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
+    lists = saved(postings.join(lengths, "list"), "lists")
 
     boundary = _boundary(classes, lists, small)
     lists = lists.where(F.col("n") * 100 >= (boundary + 1) * percent)
@@ -166,46 +133,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     less = few.select(F.col("doc").alias("y"), (F.col("n") - 1).alias("n"), F.explode("subsets").alias("a"))
     subset_links = few.select(F.col("doc").alias("x"), "n", "a").join(less, ["n", "a"]).where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select("x", "y")
 
+    wide = sets.where("size(wide) > 0").select("doc", "n", "wide")
+    apart = F.aggregate(F.zip_with("v", "w", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, k: total + k)
+    near = F.coalesce(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent), F.lit(True))
+
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs of x and y whose sets, built anew from the texts, are similar."""
-        wide = sets.where("size(wide) > 0").select("doc", "n", "wide")
-        both = pairs.distinct().join(wide.toDF("x", "n", "v"), "x", "left").join(wide.toDF("y", "m", "w"), "y", "left")
-        apart = F.aggregate(F.zip_with("v", "w", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, k: total + k)
-        near = F.coalesce(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent), F.lit(True))
-        pairs = saved(both.where(near).select("x", "y").distinct(), f"{name}-pairs")
-        wanted = saved(pairs.select(F.col("x").alias("doc")).union(pairs.select("y")).distinct(), f"{name}-wanted")
-        whole = saved(rows.join(broadcast_if_small(wanted), "doc").mapInArrow(_shingles(size), f"doc {kind}, shingles array<long>"), f"{name}-shingles")
-        both = pairs.join(whole.withColumnsRenamed({"doc": "x", "shingles": "s"}), "x").join(whole.withColumnsRenamed({"doc": "y", "shingles": "t"}), "y")
-        shared = F.size(F.array_intersect("s", "t"))
-        return both.where(shared * 100 >= (F.size("s") + F.size("t") - shared) * percent).select("x", "y")
-
-    ends = F.least("x.doc", "y.doc").alias("x"), F.greatest("x.doc", "y.doc").alias("y")
-
-    def divided(labels: DataFrame | None, name: str) -> DataFrame:
-        """Lists that touch several components, with each row's component and the list's largest."""
-        if labels is None:
-            return lists.withColumns({"label": F.col("doc"), "main": F.lit(None).cast(kind)})
-        named = saved(lists.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("label", F.coalesce("label", "doc")), name)
-        parts = named.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
-        return named.join(parts.where("parts > 1").drop("parts"), "shingle")
-
-    # compare every row with one of its list, then those left apart with one of the list's largest component
-    labels = None
-    for step in range(2):
-        left = divided(labels, f"named-{step}")
-        leader = F.min_by(F.struct("doc", "n", "parity", "label"), F.xxhash64("shingle", "doc", F.lit(step))).alias("y")
-        leaders = left.where("main is null or label = main").groupBy("shingle").agg(leader).select("shingle", "y.*")
-        pairs = left.alias("x").join(leaders.alias("y"), "shingle").where("x.label != y.label").where(_may_be_similar(percent))
-        links = similar(pairs.select(*ends), f"step-{step}")
-        links = saved(links if step else links.union(subset_links), f"links-{step}")
-        labels = connected_components(links.toDF("a", "b"), f"{folder}/components-{step}", labels)
-
-    # what may still join two components: in each list, all pairs outside its largest component
-    left = divided(labels, "named")
-    apart = F.expr("x.label != y.label and (y.label = y.main or x.doc < y.doc)")
-    pairs = left.where("label != main").alias("x").join(left.alias("y"), "shingle").where(apart & _may_be_similar(percent))
-    links = saved(similar(pairs.select(*ends), "rest"), "links")
-    labels = connected_components(links.toDF("a", "b"), f"{folder}/components", labels)
+        """The similar pairs; the long bitmaps of long texts sort out most others first."""
+        both = pairs.join(wide.toDF("x", "n", "v"), "x", "left").join(wide.toDF("y", "m", "w"), "y", "left")
+        return similar_pairs(saved(both.where(near).select("x", "y").distinct(), f"{name}-near"), rows, size, percent, saved, name)
+
+    traits = alone.select("doc", "n", "parity").distinct()
+    labels = components_of_lists(lists.select("list", "doc"), traits, _may_be_similar(percent), similar, saved, folder, subset_links)
 
     grouped = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").withColumn("label", F.coalesce("label", "first"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component"))

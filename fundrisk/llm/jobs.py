@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrisk.llm import (
-    byte_bpe, chat_format, decontamination, fill_in_middle, jaccard_join, line_dedup, quality, sharding, substring_dedup, token_alignment, token_files,
-    toxicity,
+    byte_bpe, chat_format, decontamination, fill_in_middle, jaccard_join, line_dedup, quality, sharding, substring_dedup, super_minhash,
+    token_alignment, token_files, toxicity,
 )
 from fundrisk.session import run_dir
 
@@ -134,3 +134,9 @@ def aligned_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = aligned.select("row", "doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), digest)
     sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
     return found.join(support, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
+
+
+def near_duplicates_kept(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles, and the one of each group that is kept."""
+    found = super_minhash.near_duplicates(_table(spark, sf_dir, "documents"), size=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
