@@ -5,29 +5,24 @@ so small sets are matched by enumerating these fixed-size subsets, which needs n
 sets are found through inverted lists of their rarest shingles: similar sets share one of them. The
 boundary between small and large is where the enumeration stops being cheaper than the lists.
 
-Candidates are thinned by parity bitmaps, whose distance never exceeds the number of shingles by
-which two sets differ, and the rest is compared in full.
+Candidates are thinned by bitmaps, and the rest is compared in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.linking import components_of_lists
-from fundrisk.llm.shingles import shingle_sets, similar_pairs
+from fundrisk.llm.shingles import bitmaps, may_be_similar, shingle_sets, similar_pairs
 from fundrisk.llm.text import list_array, mix, slices
 from fundrisk.session import run_dir
 
-BITS = 512
-#: Sets of more shingles than this also get a bitmap of more bits, as theirs fill up the short one.
-LONG, LONG_BITS = 1_000, 8_192
 #: So many of the most frequent shingles come last in the order that picks rare ones. Any order gives the same groups.
 FREQUENT = 100_000
 
@@ -50,12 +45,6 @@ def _frequent(size: int):
     return frequent
 
 
-def _parities(shingles: np.ndarray, row: np.ndarray, rows: int, bits: int) -> np.ndarray:
-    """For each row, ``bits`` bits that tell whether an odd number of its shingles falls on each."""
-    counts = np.bincount(row * bits + (shingles >> np.uint64(40)).astype(np.int64) % bits, minlength=rows * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
-
-
 def _signatures(size: int, percent: int, small: int, last: np.ndarray):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -66,9 +55,6 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
             own, other = mix(found ^ np.uint64(0xA5A5)), mix(found ^ np.uint64(0x5A5A))
             sums = [np.append(np.uint64(0), np.cumsum(x)) for x in (own, other)]
             whole = [s[begin + n] - s[begin] for s in sums]
-            long = n > LONG
-            parity = _parities(own, row, rows, BITS)
-            wide = _parities(own[long[row]], (np.cumsum(long) - 1)[row[long[row]]], int(long.sum()), LONG_BITS)
             place = np.minimum(np.searchsorted(last, found), max(0, len(last) - 1))
             common = last[place] == found if len(last) else np.zeros(len(found), bool)
             order = np.lexsort((found, common, row))
@@ -78,8 +64,7 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc"], pa.array(n), *(pa.array(x.view(np.int64)) for x in whole),
-                    list_array(parity, np.full(rows, BITS // 64), pa.int64()),
-                    list_array(wide, np.where(long, LONG_BITS // 64, 0), pa.int64()),
+                    *bitmaps(own, row, rows),
                     list_array(found[rare].view(np.int64), np.bincount(row[rare], minlength=rows), pa.int64()),
                     list_array((whole[0][row] - own)[few].view(np.int64), np.where(n <= small, n, 0), pa.int64()),
                 ],
@@ -89,13 +74,6 @@ def _signatures(size: int, percent: int, small: int, last: np.ndarray):
     return signatures
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether sizes and parities of x and y allow them to be similar."""
-    sizes = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    apart = reduce(Column.__add__, [F.bit_count(F.get("x.parity", F.lit(k)).bitwiseXOR(F.get("y.parity", F.lit(k)))) for k in range(BITS // 64)])
-    return sizes & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
-
-
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, of every row.
 
@@ -133,17 +111,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     less = few.select(F.col("doc").alias("y"), (F.col("n") - 1).alias("n"), F.explode("subsets").alias("a"))
     subset_links = few.select(F.col("doc").alias("x"), "n", "a").join(less, ["n", "a"]).where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select("x", "y")
 
-    wide = sets.where("size(wide) > 0").select("doc", "n", "wide")
-    apart = F.aggregate(F.zip_with("v", "w", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, k: total + k)
-    near = F.coalesce(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent), F.lit(True))
-
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar pairs; the long bitmaps of long texts sort out most others first."""
-        both = pairs.join(wide.toDF("x", "n", "v"), "x", "left").join(wide.toDF("y", "m", "w"), "y", "left")
-        return similar_pairs(saved(both.where(near).select("x", "y").distinct(), f"{name}-near"), rows, size, percent, saved, name)
-
     traits = alone.select("doc", "n", "parity").distinct()
-    labels = components_of_lists(lists.select("list", "doc"), traits, _may_be_similar(percent), similar, saved, folder, subset_links)
+    labels = components_of_lists(
+        lists.select("list", "doc"),
+        traits,
+        may_be_similar(percent),
+        lambda pairs, name: similar_pairs(pairs, sets, rows, size, percent, saved, name),
+        saved,
+        folder,
+        subset_links,
+    )
 
     grouped = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").withColumn("label", F.coalesce("label", "first"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component"))

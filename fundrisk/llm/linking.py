@@ -1,9 +1,10 @@
 """Components of documents that meet in lists, without comparing all pairs of a list.
 
 Lists of a large group of near copies hold almost all its pairs, but its members need not be linked
-pair by pair. First each member is compared with one member of each of its lists, which is mostly
-the same one; then only pairs whose members are still in different components are compared. No
-pair that could join two components is left out.
+pair by pair. First each member is compared with one member of each of its lists, mostly the same one;
+then those left apart with another of each list's largest component, a different one in every list. After that,
+only pairs whose members are still in different components are compared. No pair that could
+join two components is left out.
 """
 
 from __future__ import annotations
@@ -46,14 +47,15 @@ def components_of_lists(
     """
     short = broadcast_if_small(traits, MOST_TRAITS)
     labels = None
-    for step in range(2):
+    for step in range(3):
         if labels is None:
             members = lists.withColumn("label", F.col("doc"))
             leading = members
         else:
             members = _open_lists(lists, labels, saved, f"step-{step}")
             leading = members.where("label = main")
-        leaders = leading.groupBy("list").agg(F.min_by(F.struct("doc", "label"), F.xxhash64("doc", F.lit(step))).alias("y"))
+        order = F.xxhash64("list", "doc", F.lit(step)) if step else F.xxhash64("doc")
+        leaders = leading.groupBy("list").agg(F.min_by(F.struct("doc", "label"), order).alias("y"))
         met = members.join(leaders, "list").where("label != y.label")
         pairs = met.select(F.least("doc", "y.doc").alias("a"), F.greatest("doc", "y.doc").alias("b")).distinct()
         likely = pairs.join(short.alias("x"), F.col("a") == F.col("x.doc")).join(short.alias("y"), F.col("b") == F.col("y.doc")).where(near)

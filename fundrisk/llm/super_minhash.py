@@ -6,8 +6,8 @@ are a permutation, its values are spread over the slots, and estimates vary less
 independent draws. Places are drawn one after another for all shingles of many texts at once; a text is finished
 when no slot holds more than the next place could give.
 
-Signatures are cut into bands. Documents with an equal band meet in a list, one bit of each slot
-tells most of them apart, and the rest is compared on full shingle sets.
+Signatures are cut into bands. Documents with an equal band meet in a list, and are linked if their
+full shingle sets are similar.
 """
 
 from __future__ import annotations
@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 
 from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.linking import components_of_lists
-from fundrisk.llm.shingles import shingle_sets, similar_pairs
+from fundrisk.llm.shingles import bitmaps, may_be_similar, shingle_sets, similar_pairs
 from fundrisk.llm.text import list_array, mix, slices
 from fundrisk.session import run_dir
 
 #: Two documents that share 80 % miss each other in all bands once in ten million times.
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
-#: Of one bit for each slot, two documents that share 80 % differ in 13 on average, and in more than this once in 100 million times.
-MOST_BITS_APART = 34
 #: Shingles whose orders are held in memory at once, 128 bytes each.
 HELD = 100_000
 _PLACE = np.uint64(48)
@@ -64,16 +62,16 @@ def _signed(size: int):
             found, row = shingle_sets(batch["text"], size)
             n = np.bincount(row, minlength=batch.num_rows)
             ends = np.cumsum(n)
-            sums = [np.append(np.uint64(0), np.cumsum(mix(found ^ np.uint64(salt)))) for salt in (0xA5A5, 0x5A5A)]
+            own, other = mix(found ^ np.uint64(0xA5A5)), mix(found ^ np.uint64(0x5A5A))
+            sums = [np.append(np.uint64(0), np.cumsum(x)) for x in (own, other)]
             whole = [pa.array((s[ends] - s[ends - n]).view(np.int64)) for s in sums]
             values = mix(signatures(found, row, batch.num_rows))
-            bits = np.packbits((values & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
             bands = np.zeros((batch.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_SLOTS):
                 bands = mix(bands * np.uint64(_STEP) + values[:, k::BAND_SLOTS])
             bands = list_array(bands[n > 0].reshape(-1).view(np.int64), np.where(n > 0, BANDS, 0), pa.int64())
-            columns = [batch["doc"], pa.array(n), *whole, *(pa.array(np.ascontiguousarray(b)) for b in bits.T), bands]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "a", "b", "bits_1", "bits_2", "bands"])
+            columns = [batch["doc"], pa.array(n), *whole, *bitmaps(own, row, batch.num_rows), bands]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n", "a", "b", "parity", "wide", "bands"])
 
     return signed
 
@@ -96,7 +94,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     rows = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    schema = f"doc {kind}, n long, a long, b long, bits_1 long, bits_2 long, bands array<long>"
+    schema = f"doc {kind}, n long, a long, b long, parity array<long>, wide array<long>, bands array<long>"
     sets = saved(rows.mapInArrow(_signed(size), schema), "sets")
 
     # one document stands for all with an equal set
@@ -108,13 +106,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared = members.groupBy("list").agg(F.count("*").alias("length")).where("length > 1").select("list")
     lists = saved(members.join(shared, "list"), "lists")
 
-    sizes = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    apart = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in ("bits_1", "bits_2"))
     labels = components_of_lists(
         lists,
-        alone.select("doc", "n", "bits_1", "bits_2").distinct(),
-        sizes & (apart <= MOST_BITS_APART),
-        lambda pairs, name: similar_pairs(pairs, rows, size, percent, saved, name),
+        alone.select("doc", "n", "parity").distinct(),
+        may_be_similar(percent),
+        lambda pairs, name: similar_pairs(pairs, sets, rows, size, percent, saved, name),
         saved,
         folder,
     )

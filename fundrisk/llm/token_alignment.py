@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,8 @@ from fundrisk.llm.byte_bpe import ByteBpe, vocabulary
 from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.text import list_array, slices
 
-CACHED_WINDOWS = 500_000
+#: Kept windows and pieces, some 100 MB in each Python worker.
+CACHED_WINDOWS, CACHED_PIECES = 150_000, 250_000
 #: Windows of more tokens seldom come again and are not kept.
 LONGEST_KEPT = 64
 #: A link is written as one number, the first id times this plus the second id.
@@ -98,18 +100,29 @@ class Aligner:
     def __init__(self, ranks: bytes, model: bytes):
         self.a, self.b = vocabulary(ranks), _pieces(model)
         self.opens = [t.data[np.minimum(t.begins, len(t.data) - 1)] == 32 for t in (self.a, self.b)]
+        self.a_lengths, self.b_lengths = self.a.lengths.tolist(), self.b.lengths.tolist()
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """The groups of a window as text, and its links."""
-        a, b = (np.frombuffer(ids, np.int32) for ids in key)
-        a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        groups, i, j = [], 0, 0
-        for k, m in zip((a_last + 1).tolist(), (b_last + 1).tolist()):
-            groups.append(",".join(map(str, a[i:k].tolist())) + "|" + ",".join(map(str, b[j:m].tolist())))
-            i, j = k, m
-        return ";".join(groups), (a[a_last].astype(np.int64) * SHIFT + b[b_last]).tobytes()
+        a, b = (array("i", ids).tolist() for ids in key)
+        groups, links, i, j, a_from, b_from = [], [], 0, 0, 0, 0
+        a_end, b_end = self.a_lengths[a[0]], self.b_lengths[b[0]]
+        while True:
+            if a_end == b_end:
+                i, j = i + 1, j + 1
+                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
+                links.append(a[i - 1] * SHIFT + b[j - 1])
+                if i == len(a):
+                    return ";".join(groups), array("q", links).tobytes()
+                a_from, b_from = i, j
+                a_end, b_end = a_end + self.a_lengths[a[i]], b_end + self.b_lengths[b[j]]
+            elif a_end < b_end:
+                i += 1
+                a_end += self.a_lengths[a[i]]
+            else:
+                j += 1
+                b_end += self.b_lengths[b[j]]
 
     def _last_of_windows(self, ids: tuple[np.ndarray, np.ndarray], counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where windows end in the ids of a and of b, and in the bytes of all texts."""
@@ -142,6 +155,8 @@ class Aligner:
         keys = [(a_bytes[i:k], b_bytes[j:m]) for i, k, j, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
         if len(self.windows) > CACHED_WINDOWS:
             self.windows.clear()
+        if len(self.a.cache) > CACHED_PIECES:
+            self.a.cache.clear()
         known = self.windows
         long = {key: self.window(key) for key in {k for k in keys if len(k[0]) > 4 * LONGEST_KEPT}}
         known.update((key, self.window(key)) for key in set(keys).difference(known, long))
