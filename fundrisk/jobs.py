@@ -9,12 +9,15 @@ monthly refresh loads them, with the refresh window ending at the newest archive
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import filing_analysis, maintenance, monthly_run, payments, refresh, reports, scores, screening
+from fundrisk.plans import filing_analysis, maintenance, monthly_run, payments, refresh, reports, scores, screening, selection
+from fundrisk.plans import score_history as history_plan
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
 from fundrisk.sources import case_pages, csv_files
@@ -364,6 +367,24 @@ def cross_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_filter(short_term_liquidity(spark, tables_dir), selection)
 
 
+def report_selection(
+    spark: SparkSession, tables_dir: str, score: str = "sector_concentration", condition: str = "band = 'Baixa Diversificação'"
+) -> DataFrame:
+    """Rows that each fund keeps in every score table after a selection in one of them."""
+    tables = {name: job(spark, tables_dir) for name, job in SCORE_JOBS.items()}
+    kept = selection.carry_selection(tables, selection.SCORE_LINKS, score, condition)
+    rows = [df.select(F.lit(name).alias("score"), "fund_id", "fund_name") for name, df in kept.items()]
+    return reduce(DataFrame.unionByName, rows).groupBy("score", "fund_id", "fund_name").agg(F.count("*").alias("row_count"))
+
+
+def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total rows of the report's five detail tables, measured over all rows at once."""
+    return reports.report_totals(
+        cash_protection(spark, tables_dir), sector_concentration(spark, tables_dir), performance_adherence(spark, tables_dir),
+        administrator_sanctions(spark, tables_dir), subordination(spark, tables_dir),
+    )
+
+
 def single_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per metric and name, the ratio when it is single-valued, flagged high at 0.5, with a label."""
     return reports.single_value_flag(long_term_exposure(spark, tables_dir), short_term_liquidity(spark, tables_dir))
@@ -449,6 +470,20 @@ def monthly_risk_run(
     )
 
 
+def score_history(
+    spark: SparkSession, tables_dir: str, first: str = "2025-07", last: str = "2026-06", warehouse: str | None = None
+) -> DataFrame:
+    """Each fund's nine scores as the monthly refreshes from ``first`` to ``last`` saw them.
+
+    An existing ``warehouse`` keeps the history of other months; give ``first`` and ``last`` the same month to add
+    one refresh. Without a warehouse, a new one is made under the shared folder.
+    """
+    start, end = (dt.date.fromisoformat(f"{month}-01") for month in (first, last))
+    filings = refresh.raw_filing_tables(spark, tables_dir)
+    history = history_plan.scores_by_refresh(filings, sanction_counts_from_pages(spark, tables_dir), start, end)
+    return history_plan.store_history(spark, history, warehouse or run_dir(spark, "score-history"), start, end)
+
+
 def report_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Publish the scores, then rebuild every report dataset from the published tables."""
     base = run_dir(spark, "report-refresh")

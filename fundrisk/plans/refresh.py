@@ -64,6 +64,13 @@ def window_member_rows(raw: DataFrame, manifest: DataFrame, as_of: str = DEFAULT
     )
 
 
+def months_loaded(raw: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The loaded form of one filing table for all members of the months from ``first`` to ``last``, with ``period_month``."""
+    month = member_month(F.col(MEMBER))
+    rows = raw.withColumn(MONTH, month).where(F.col(MONTH).between(first, last))
+    return type_filing_rows(rows.where(reject_reason(F.col(DATE), F.col(MONTH)).isNull()))
+
+
 def loaded_rows(raw: DataFrame, manifest: DataFrame, as_of: str = DEFAULT_AS_OF, keep_month: bool = False) -> DataFrame:
     """The loaded form of one filing table: window rows that pass, typed and filled."""
     rows = window_member_rows(raw, manifest, as_of).where(F.col("_reason").isNull()).drop("_reason")

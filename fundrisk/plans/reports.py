@@ -8,7 +8,9 @@ distributed global rank, never by collecting rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundrisk.functions.numbers import round9
@@ -27,6 +29,23 @@ MONTH_NAMES = [
 ]
 
 
+def _measures(table: str) -> list[Column]:
+    """The measures of a detail table, for its groups and for its total row."""
+    money = lambda c: F.sum(c).try_cast(MONEY)
+    return {
+        "cash_detail": [money("cash").alias("cash_sum"), money("total_assets").alias("assets_sum"), F.sum("cash_ratio").alias("ratio_sum")],
+        "sector_detail": [(F.avg("top1_pct") / 100.0).alias("top_sector")],
+        "adherence_detail": [
+            F.sum("expected").alias("expected_sum"), F.sum("actual").alias("actual_sum"), (F.avg("score") / 100.0).alias("adherence"),
+        ],
+        "administrator_exposure": [F.count_distinct("fund_id").cast("bigint").alias("funds"), money("net_assets").alias("net_assets_sum")],
+        "subordination_detail": [
+            money("net_assets").alias("net_assets_sum"), F.sum("subordinated_value").alias("subordinated_sum"),
+            (F.avg("subordination_pct") / 100.0).alias("subordination"),
+        ],
+    }[table]
+
+
 def cash_report_view(cash: DataFrame) -> DataFrame:
     """Cash protection rows with a meaningful positive ratio."""
     return cash.where(F.col("cash_ratio") > CASH_VIEW_MIN_RATIO)
@@ -63,11 +82,7 @@ def rank_by_long_term(long_term: DataFrame) -> DataFrame:
 
 def cash_detail(cash: DataFrame) -> DataFrame:
     """By name: summed cash, summed assets and the summed ratio, largest summed ratio first."""
-    sums = cash_report_view(cash).groupBy("fund_name").agg(
-        F.sum("cash").try_cast(MONEY).alias("cash_sum"),
-        F.sum("total_assets").try_cast(MONEY).alias("assets_sum"),
-        F.sum("cash_ratio").alias("ratio_sum"),
-    )
+    sums = cash_report_view(cash).groupBy("fund_name").agg(*_measures("cash_detail"))
     return global_rank(sums, _name_order("ratio_sum")).select("fund_name", "cash_sum", "assets_sum", "ratio_sum", "rank")
 
 
@@ -116,16 +131,12 @@ def sector_distribution(sectors: DataFrame) -> DataFrame:
 
 def sector_detail(sectors: DataFrame) -> DataFrame:
     """Mean largest-sector percentage (as a fraction) by fund name and band."""
-    return sectors.groupBy("fund_name", "band").agg((F.avg("top1_pct") / 100.0).alias("top_sector"))
+    return sectors.groupBy("fund_name", "band").agg(*_measures("sector_detail"))
 
 
 def adherence_detail(adherence: DataFrame) -> DataFrame:
     """By fund name and band: summed expected and actual performance and mean score, ranked by expected."""
-    sums = adherence.groupBy("fund_name", "band").agg(
-        F.sum("expected").alias("expected_sum"),
-        F.sum("actual").alias("actual_sum"),
-        (F.avg("score") / 100.0).alias("adherence"),
-    )
+    sums = adherence.groupBy("fund_name", "band").agg(*_measures("adherence_detail"))
     order = [round9(F.col("expected_sum")).asc_nulls_last(), F.col("fund_name").asc_nulls_last(), F.col("band").asc_nulls_last()]
     return global_rank(sums, order).select("fund_name", "band", "expected_sum", "actual_sum", "adherence", "rank")
 
@@ -139,10 +150,7 @@ def administrator_case_ranking(sanctions: DataFrame) -> DataFrame:
 
 def administrator_exposure(sanctions: DataFrame) -> DataFrame:
     """Per administrator id and name: distinct funds and summed net assets, smallest first."""
-    sums = sanctions.groupBy("admin_id", "admin_name").agg(
-        F.count_distinct("fund_id").cast("bigint").alias("funds"),
-        F.sum("net_assets").try_cast(MONEY).alias("net_assets_sum"),
-    )
+    sums = sanctions.groupBy("admin_id", "admin_name").agg(*_measures("administrator_exposure"))
     order = [F.col("net_assets_sum").asc_nulls_last(), F.col("admin_id").asc_nulls_last(), F.col("admin_name").asc_nulls_last()]
     return global_rank(sums, order).select("admin_id", "admin_name", "funds", "net_assets_sum", "rank")
 
@@ -193,11 +201,26 @@ def subordination_ranking(subordination: DataFrame, liquidity: DataFrame | None
 
 def subordination_detail(subordination: DataFrame) -> DataFrame:
     """By fund name: summed net assets and subordinated value, mean percentage as a fraction."""
-    return subordination.groupBy("fund_name").agg(
-        F.sum("net_assets").try_cast(MONEY).alias("net_assets_sum"),
-        F.sum("subordinated_value").alias("subordinated_sum"),
-        (F.avg("subordination_pct") / 100.0).alias("subordination"),
-    )
+    return subordination.groupBy("fund_name").agg(*_measures("subordination_detail"))
+
+
+def report_totals(cash: DataFrame, sectors: DataFrame, adherence: DataFrame, sanctions: DataFrame, subordination: DataFrame) -> DataFrame:
+    """The total row of each detail table, as one row per ``report_table`` and ``measure``.
+
+    A total applies the measure to all rows at once, so a mean weighs every row alike and a fund
+    with two administrators counts once. Without rows totals are NULL, and 0 for counts. Each
+    table is one aggregate over one scan.
+    """
+    tables = {
+        "cash_detail": cash_report_view(cash), "sector_detail": sectors, "adherence_detail": adherence,
+        "administrator_exposure": sanctions, "subordination_detail": subordination,
+    }
+    parts = []
+    for name, rows in tables.items():
+        totals = rows.agg(*_measures(name))
+        pairs = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("total")) for c in totals.columns]
+        parts.append(totals.select(F.lit(name).alias("report_table"), F.inline(F.array(*pairs))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def filter_values(scores: dict[str, DataFrame]) -> DataFrame:

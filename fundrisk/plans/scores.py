@@ -19,6 +19,8 @@ only the table-wide latest period, found by a scalar subquery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,12 +130,13 @@ def latest_snapshot(df: DataFrame, period_col: str = DATE) -> DataFrame:
     return df.where(F.col(period_col) == df.select(F.max(period_col)).scalar())
 
 
-def _concentration_score(latest: DataFrame, columns: list[str]) -> DataFrame:
+def concentration_score(latest: DataFrame, columns: list[str], keys: Sequence[str] = ("fund_id",)) -> DataFrame:
+    """Concentration over the positive ``columns`` of each fund; with ``fund_id`` and ``period`` as keys, of each period apart."""
     entries = unpivot_positive(latest, [FUND, NAME, DATE], columns)
     conc = concentration(
         entries.select(F.col(FUND).alias("fund_id"), F.col(NAME).alias("fund_name"), F.col(DATE).alias("period"), "value"),
-        group=["fund_id"],
-        subgroup=["fund_name", "period"],
+        group=keys,
+        subgroup=[c for c in ("fund_name", "period") if c not in keys],
     ).where(F.col("fund_name").isNotNull())
     score = clip((F.lit(1.0) - F.col("hhi")) * 10.0, 0.0, 10.0)
     return (
@@ -155,12 +158,12 @@ def _concentration_score(latest: DataFrame, columns: list[str]) -> DataFrame:
 
 def sector_concentration(tab_ii: DataFrame) -> DataFrame:
     """Concentration over the positive leaf sectors of each fund in the latest period."""
-    return _concentration_score(latest_snapshot(tab_ii), sector_leaf_columns(tab_ii.columns))
+    return concentration_score(latest_snapshot(tab_ii), sector_leaf_columns(tab_ii.columns))
 
 
 def assignor_concentration(tab_i: DataFrame) -> DataFrame:
     """Concentration over the positive listed assignor percentages, rescaled to the listed total."""
-    return _concentration_score(latest_snapshot(tab_i), assignor_columns(tab_i.columns))
+    return concentration_score(latest_snapshot(tab_i), assignor_columns(tab_i.columns))
 
 
 def subordination(tab_iv: DataFrame, tab_x2: DataFrame) -> DataFrame:
@@ -226,7 +229,12 @@ def administrator_sanctions(tab_i: DataFrame, tab_iv: DataFrame, counts: DataFra
     ``lookup_status``). It is looked up once per administrator, not once per fund; an
     administrator without a page gets 0 and ``missing``.
     """
-    latest = latest_snapshot(tab_i).select(FUND, NAME, DATE, "CNPJ_ADMIN", "ADMIN")
+    return sanctions_of(latest_snapshot(tab_i), tab_iv, counts)
+
+
+def sanctions_of(filings: DataFrame, tab_iv: DataFrame, counts: DataFrame) -> DataFrame:
+    """The given rows of table I that also filed table IV, with their administrator's case count."""
+    latest = filings.select(FUND, NAME, DATE, "CNPJ_ADMIN", "ADMIN")
     iv = tab_iv.select(FUND, DATE, "TAB_IV_A_VL_PL")
     paired = latest.join(iv, [FUND, DATE])
     looked_up = lookup_with_default(paired, counts, "CNPJ_ADMIN", {"case_count": 0, "lookup_status": "missing"}, dim_key="admin_id")
