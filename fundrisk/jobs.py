@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import filing_analysis, maintenance, monthly_run, payments, refresh, reports, scores, screening, selection
+from fundrisk.plans import filing_analysis, maintenance, monthly_run, payer_repair, payments, refresh, reports, scores, screening, selection
 from fundrisk.plans import score_history as history_plan
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
@@ -223,6 +223,16 @@ def payer_indicators_from_invoices(spark: SparkSession, tables_dir: str, as_of:
     return payments.payer_indicators_from_invoices(read_table(spark, tables_dir, "invoices"), read_table(spark, tables_dir, "payers"), as_of)
 
 
+def time_to_payment(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """How long each assignor's invoices take to be paid, open ones counted for as long as they were seen."""
+    return payments.time_to_payment(read_table(spark, tables_dir, "invoices"), as_of)
+
+
+def payer_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice payer ids without a payer line, and the payers one typing error away."""
+    return payer_repair.payer_id_repair(*_receivables(spark, tables_dir))
+
+
 # Filing analysis ---------------------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ reduce the rows to one per invoice, with a partial aggregate, so repeats change
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundrisk.functions.dates import iso_date
@@ -81,3 +81,24 @@ def payer_indicators_from_invoices(invoices: DataFrame, payers: DataFrame, as_of
         .withColumn("in_payer_file", F.coalesce("found", F.lit(False)))
         .drop("found")
     )
+
+
+def time_to_payment(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
+    """The share of each assignor's invoices still unpaid after each number of days from issue.
+
+    Open invoices count for as long as they have been seen at ``as_of`` (the product-limit
+    estimator), so recent invoices don't make an assignor look slow or fast. One row per ``assignor_id`` and
+    ``day`` on which an invoice was paid. An invoice is a distinct assignor and invoice id with its
+    earliest issue and payment dates; without an issue date up to ``as_of`` it is left out.
+    Invoices are first counted by assignor and day, so a hot assignor has a few hundred rows in the windows.
+    """
+    end = F.to_date(F.lit(as_of))
+    issued, paid = (F.min(iso_date(c)) for c in ("dt_emissao", "dt_pagamento"))
+    each = invoices.where("id_beneficiario is not null").groupBy(F.col("id_beneficiario").alias("assignor_id"), "id_boleto")
+    seen = each.agg(issued.alias("issued"), paid.alias("paid")).where(F.col("issued") <= end).withColumn("paid", F.when(F.col("paid") <= end, F.col("paid")))
+    day = F.greatest(F.datediff(F.coalesce("paid", end), "issued"), F.lit(0)).cast("bigint")
+    days = seen.groupBy("assignor_id", day.alias("day")).agg(F.count("*").alias("n"), F.count("paid").alias("paid"))
+    by_day = Window.partitionBy("assignor_id").orderBy("day")
+    at_risk = F.sum("n").over(Window.partitionBy("assignor_id").orderBy(F.col("day").desc()))
+    share = F.product(1.0 - F.col("paid") / F.col("at_risk")).over(by_day)
+    return days.withColumn("at_risk", at_risk).withColumn("unpaid_share", share).where("paid > 0").select("assignor_id", "day", "at_risk", "paid", "unpaid_share")
