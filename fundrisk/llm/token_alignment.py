@@ -17,6 +17,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from fundrisk.llm.byte_bpe import ByteBpe, vocabulary
 from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.text import list_array, slices
 
-#: Kept windows and pieces, some 100 MB in each Python worker.
-CACHED_WINDOWS, CACHED_PIECES = 150_000, 250_000
+#: Kept windows and pieces, some 40 MB in each Python worker.
+CACHED_WINDOWS, CACHED_PIECES = 50_000, 100_000
 #: Windows of more tokens seldom come again and are not kept.
 LONGEST_KEPT = 64
 #: A link is written as one number, the first id times this plus the second id.
@@ -72,7 +73,7 @@ class Pieces:
         """The ids of all texts one after another, and how many each text has."""
         found = self.model.encode(texts, num_threads=1)
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 
 
 @lru_cache(maxsize=2)
