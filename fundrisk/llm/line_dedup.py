@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundrisk.session import run_dir
 
 LINE = ["doc", "version", "seq"]
+SPACES = " \t\v\f\r"
 
 
 def _saved(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -24,11 +25,15 @@ def _saved(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _ranked(rows: DataFrame, by: list[str], folder: str, name: str) -> DataFrame:
-    """Rows whose ``by`` values occur more than once, with their ``rank`` in the order of ``by``."""
+def _ranked(rows: DataFrame, by: list[str], folder: str, name: str, once: bool = False) -> DataFrame:
+    """Rows whose ``by`` values occur more than once, with their ``rank`` in the order of ``by``.
+
+    ``once`` keeps one of the lines that repeated input rows give for one place.
+    """
     repeated = rows.groupBy(*by).count().where("count > 1").orderBy(*by)
     ranks = _saved(repeated.select(*by, F.monotonically_increasing_id().alias("rank")), folder, f"{name}-ranks")
-    return _saved(rows.join(ranks, by).drop(*by), folder, name)
+    found = rows.join(ranks, by).drop(*by)
+    return _saved(found.dropDuplicates(LINE) if once else found, folder, name)
 
 
 def _later_copies(suffixes: DataFrame, lines: int) -> DataFrame:
@@ -43,20 +48,18 @@ def removed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
 
     A repeated run counts if it has ``min_lines`` lines, or ``min_chars`` characters in all its lines
     together. Its first copy stays, in the order of keys and then of lines; of copies that overlap,
-    what comes before the second one stays. White space around a line does not count, and blank
-    lines neither make nor break a run.
+    what comes before the second one stays. White space around a line (tabs and carriage returns too)
+    does not count, and blank lines neither make nor break a run. Repeated input rows are one document.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
-    numbered = F.transform(
-        F.split(text, "\n"),
-        lambda line, at: F.struct(at.alias("line"), F.xxhash64(F.trim(line)).alias("a"), F.hash(F.trim(line)).alias("b"), F.length(F.trim(line)).alias("chars")),
-    )
+    bare = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)))
+    numbered = F.transform(bare, lambda line, at: F.struct(at.alias("line"), F.xxhash64(line).alias("a"), F.hash(line).alias("b"), F.length(line).alias("chars")))
     lines = (
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.posexplode(F.filter(numbered, lambda x: x.chars > 0)).alias("seq", "x"))
         .select("doc", "version", "seq", "x.*")
     )
-    suffixes = _ranked(lines, ["a", "b"], folder, "suffixes-1")
+    suffixes = _ranked(lines, ["a", "b"], folder, "suffixes-1", once=True)
     places = suffixes.select(*LINE, "line")
     long_enough = F.aggregate("chars", F.lit(0), lambda total, chars: total + chars) >= min_chars
     runs, depth = suffixes.select(*LINE, "rank", F.array("chars").alias("chars")), 1
@@ -86,13 +89,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Every row and column stays. Null texts stay null, and rows without a key are left as they are:
     they are neither first copies nor later ones. Equal rows count as one document and get the same
-    text. See :func:`removed_lines` for what is repeated.
+    text. A column ``n_removed_lines`` of the input is replaced. See :func:`removed_lines` for what is repeated.
     """
     removed = removed_lines(docs, key, text, min_chars, min_lines).select(
         F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("removed").alias("_removed")
     )
     match = (docs[key] == removed["_doc"]) & (F.xxhash64(docs[text]) == removed["_version"])
     joined = docs.join(removed.hint("shuffle_hash"), match, "left")
-    kept = F.array_join(_without(F.split(docs[text], "\n"), F.col("_removed")), "\n")
-    columns = [F.when(F.col("_removed").isNull(), docs[text]).otherwise(kept).alias(text) if c == text else docs[c] for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed_lines"))
+    gone = removed["_removed"]
+    kept = F.when(gone.isNull(), docs[text]).otherwise(F.array_join(_without(F.split(docs[text], "\n"), gone), "\n"))
+    columns = [kept.alias(text) if c == text else docs[c] for c in docs.columns if c.lower() != "n_removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias("n_removed_lines"))
