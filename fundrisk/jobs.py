@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import filing_analysis, maintenance, monthly_run, payer_repair, payments, refresh, reports, scores, screening, selection
+from fundrisk.plans import filing_analysis, maintenance, monthly_run, payer_repair, payments, peer_standing, refresh, related_parties, reports, scores, screening, selection
 from fundrisk.plans import score_history as history_plan
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
@@ -228,6 +228,16 @@ def time_to_payment(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-
     return payments.time_to_payment(read_table(spark, tables_dir, "invoices"), as_of)
 
 
+def roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unpaid invoices of each assignor move between ages from month end to month end."""
+    return payments.roll_rates(read_table(spark, tables_dir, "invoices"))
+
+
+def related_assignors(spark: SparkSession, tables_dir: str, min_overlap: float = 0.2) -> DataFrame:
+    """Groups of assignors that live off the same payers, with each group's largest payer."""
+    return related_parties.related_assignors(read_table(spark, tables_dir, "invoices"), min_overlap)
+
+
 def payer_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice payer ids without a payer line, and the payers one typing error away."""
     return payer_repair.payer_id_repair(*_receivables(spark, tables_dir))
@@ -413,6 +423,11 @@ def fund_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fund_peer_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The percentile of each fund's monthly ratios among all funds and months so far."""
+    return peer_standing.fund_peer_standing(peer_standing.metric_values(fund_monthly_panel(spark, tables_dir)))
+
+
 def fund_score_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month change of each fund's cash, liquidity, long-term and adherence scores."""
     return reports.fund_score_trends(fund_monthly_panel(spark, tables_dir))

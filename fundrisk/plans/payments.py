@@ -16,13 +16,9 @@ from fundrisk.plans.screening import ASSIGNOR, invoice_value
 AGES = [0, 30, 60, 90]
 
 
-def collection_curves(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
-    """Value collected of each assignor's invoices of a month, by days after the due date.
-
-    An age counts the invoices that had reached it at ``as_of``. Invoices without a valid issue
-    or due date are left out; the percentage is NULL where nothing was due.
-    """
-    single = (
+def single_invoices(invoices: DataFrame) -> DataFrame:
+    """One row per assignor and invoice id with its earliest dates and greatest value, if issued and due are valid."""
+    return (
         invoices.where(F.col(ASSIGNOR).isNotNull())
         .groupBy(F.col(ASSIGNOR).alias("assignor_id"), "id_boleto")
         .agg(
@@ -33,7 +29,15 @@ def collection_curves(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFra
         )
         .where("issued is not null and due is not null")
     )
-    aged = single.withColumn("age", F.explode(F.array(*[F.lit(a) for a in AGES]))).withColumn("reached", F.date_add("due", F.col("age")))
+
+
+def collection_curves(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
+    """Value collected of each assignor's invoices of a month, by days after the due date.
+
+    An age counts the invoices that had reached it at ``as_of``. Invoices without a valid issue
+    or due date are left out; the percentage is NULL where nothing was due.
+    """
+    aged = single_invoices(invoices).withColumn("age", F.explode(F.array(*[F.lit(a) for a in AGES]))).withColumn("reached", F.date_add("due", F.col("age")))
     return (
         aged.where(F.col("reached") <= F.to_date(F.lit(as_of)))
         .groupBy("assignor_id", F.trunc("issued", "month").alias("issue_month"), F.col("age").cast("bigint").alias("age"))
@@ -102,3 +106,36 @@ def time_to_payment(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFrame
     at_risk = F.sum("n").over(Window.partitionBy("assignor_id").orderBy(F.col("day").desc()))
     share = F.product(1.0 - F.col("paid") / F.col("at_risk")).over(by_day)
     return days.withColumn("at_risk", at_risk).withColumn("unpaid_share", share).where("paid > 0").select("assignor_id", "day", "at_risk", "paid", "unpaid_share")
+
+
+def roll_rates(invoices: DataFrame, first: str = "2025-01-31", last: str = "2026-05-31") -> DataFrame:
+    """How each assignor's unpaid invoices move between ages from one month end to the next.
+
+    An invoice issued by a month end is paid, current or late by up to 30, 60, 90 or more days. One
+    row per assignor, month end from ``first`` to ``last``, state then and state a month later, with
+    the share of the value that made this move. Invoices without a valid issue or due date are left out.
+    """
+    start, end = (F.trunc(F.to_date(F.lit(day)), "month") for day in (first, last))
+    late = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
+
+    def state(day: str) -> Column:
+        past_due = F.datediff(day, "due")
+        named = F.when(F.col("paid") <= F.col(day), "paid")
+        for name, days in late.items():
+            named = named.when(past_due <= days, name)
+        return named.otherwise("over_90")
+
+    # Months in which the invoice was issued, and unpaid at the end.
+    until = F.least(end, F.coalesce(F.trunc("paid", "month"), end))
+    months = F.when(F.greatest(start, F.trunc("issued", "month")) <= until, F.sequence(F.greatest(start, F.trunc("issued", "month")), until, F.expr("interval 1 month")))
+    moves = (
+        single_invoices(invoices)
+        .select("assignor_id", "due", "paid", "value", F.explode(months).alias("month"))
+        .withColumn("month_end", F.last_day("month"))
+        .withColumn("next_end", F.last_day(F.add_months("month", 1)))
+        .groupBy("assignor_id", "month_end", state("month_end").alias("from_state"), state("next_end").alias("to_state"))
+        .agg(F.count("*").alias("invoices"), F.sum("value").alias("value"))
+        .where("from_state != 'paid'")
+    )
+    whole = F.sum("value").over(Window.partitionBy("assignor_id", "month_end", "from_state"))
+    return moves.withColumn("share_pct", F.try_divide(100.0 * F.col("value"), whole))

@@ -580,6 +580,24 @@ SELECT assignor_id, CAST(date_trunc('month', issued) AS DATE) AS issue_month, ag
        CASE WHEN sum(v) <> 0 THEN 100.0 * coalesce(sum(v) FILTER (WHERE paid <= due + age), 0) / sum(v) END AS collected_pct
 FROM aged GROUP BY 1, 2, 3"""
 
+ROLL_RATES = f"""
+WITH single AS (
+  SELECT id_beneficiario AS assignor_id, id_boleto, min({iso('dt_emissao')}) AS issued, min({iso('dt_vencimento')}) AS due,
+         min({iso('dt_pagamento')}) AS paid,
+         max(CASE WHEN {lead('vlr_nominal')} = 0 THEN {lead('vlr_baixa')} ELSE {lead('vlr_nominal')} END) AS v
+  FROM invoices WHERE id_beneficiario IS NOT NULL GROUP BY 1, 2),
+ends AS (SELECT last_day(CAST(m AS DATE)) AS day FROM range(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) r(m)),
+states AS (
+  SELECT s.*, day, CASE WHEN paid <= day THEN 'paid' WHEN day - due <= 0 THEN 'current' WHEN day - due <= 30 THEN '1-30'
+                        WHEN day - due <= 60 THEN '31-60' WHEN day - due <= 90 THEN '61-90' ELSE 'over_90' END AS state
+  FROM single s JOIN ends ON issued <= day WHERE due IS NOT NULL),
+moves AS (
+  SELECT a.assignor_id, a.day AS month_end, a.state AS from_state, b.state AS to_state, count(*) AS invoices, sum(a.v) AS value
+  FROM states a JOIN states b ON a.assignor_id = b.assignor_id AND a.id_boleto IS NOT DISTINCT FROM b.id_boleto AND b.day = last_day(CAST(a.day + 1 AS DATE))
+  WHERE a.state <> 'paid' GROUP BY ALL)
+SELECT *, CASE WHEN sum(value) OVER w <> 0 THEN 100.0 * value / sum(value) OVER w END AS share_pct
+FROM moves WINDOW w AS (PARTITION BY assignor_id, month_end, from_state)"""
+
 PAYER_INDICATORS_FROM_INVOICES = f"""
 WITH dated AS (
   SELECT {key('id_pagador')} AS payer_key, id_boleto, min({iso('dt_vencimento')}) AS due, min({iso('dt_pagamento')}) AS first_paid
