@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import filing_analysis, maintenance, monthly_run, payer_repair, payments, peer_standing, refresh, related_parties, reports, scores, screening, selection
+from fundrisk.plans import default_risk, filing_analysis, maintenance, monthly_run, payer_repair, payments, peer_standing, refresh, related_parties, reports, scores, screening, selection
 from fundrisk.plans import score_history as history_plan
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
@@ -238,6 +238,11 @@ def related_assignors(spark: SparkSession, tables_dir: str, min_overlap: float =
     return related_parties.related_assignors(read_table(spark, tables_dir, "invoices"), min_overlap)
 
 
+def default_prediction(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """The chance that each invoice stays unpaid, learned from invoices that ended earlier."""
+    return default_risk.default_prediction(*_receivables(spark, tables_dir), as_of)
+
+
 def payer_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice payer ids without a payer line, and the payers one typing error away."""
     return payer_repair.payer_id_repair(*_receivables(spark, tables_dir))
