@@ -4,15 +4,22 @@ Texts are compared by the cosine of TF-IDF vectors over terms that tell toxic ex
 A term is a word or the beginning of one, so inflected and compounded forms meet. Examples lie in
 inverted lists cut into blocks with the greatest weight of each term, and blocks that can't reach
 the nearest examples found so far are skipped, so the neighbours are exact.
+
+Every example's own vote, cast by the others, shows how far votes can be trusted: a score is the chance
+of a toxic label given the vote, the weight of the telling terms and the length of the text. A text
+without telling terms is looked up among the examples that have none either, by its whole content.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +64,44 @@ class Terms:
         return pairs // max(1, len(self.known)), pairs % max(1, len(self.known)), counts
 
 
+def content_hash(text: str) -> bytes:
+    return blake2b(text.encode(), digest_size=16).digest()
+
+
+@dataclass
+class Trust:
+    """Logistic regression of labels on what is known of a text, with a small penalty on large weights."""
+
+    mean: np.ndarray
+    spread: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, known: np.ndarray, toxic: np.ndarray, penalty: float = 0.1, steps: int = 50) -> Trust:
+        mean, spread = known.mean(0), known.std(0) + 1e-6
+        rows = np.c_[np.ones(len(known)), (known - mean) / spread]
+        weights = np.zeros(rows.shape[1])
+        for _ in range(steps):
+            chance = cls._chance(rows @ weights)
+            slope = rows.T @ (toxic - chance) - penalty * weights
+            bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty * np.eye(len(weights))
+            weights += np.linalg.solve(bend, slope)
+        return cls(mean, spread, weights)
+
+    @staticmethod
+    def _chance(x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+    def chance(self, known: np.ndarray) -> float:
+        return float(self._chance(self.weights[0] + (known - self.mean) / self.spread @ self.weights[1:]))
+
+
 @dataclass
 class Model:
-    """Examples by block: their vectors and labels, and each block's greatest weight of each term."""
+    """Examples by block: their vectors and labels, and each block's greatest weight of each term.
+
+    ``plain`` holds the labels and keys of examples without telling terms by content, ``plain_rate`` their toxic share.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
@@ -69,9 +111,12 @@ class Model:
     bounds: np.ndarray
     base_rate: float
     neighbours: int
+    plain_rate: float = 0.0
+    plain: dict[bytes, list[tuple[int, str]]] = field(default_factory=dict)
+    trust: Trust | None = None
 
-    def nearest(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the nearest examples; ties go to the lower number."""
+    def nearest(self, vector: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the nearest examples, without the example ``but``; ties go to the lower number."""
         bound = self.bounds @ vector
         ids, near = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bound, kind="stable"):
@@ -79,16 +124,34 @@ class Model:
                 break
             first = block * BLOCK
             cosine = self.vectors[first : first + BLOCK] @ vector
+            if first <= but < first + BLOCK:
+                cosine[but - first] = 0
             ids, near = np.append(ids, np.arange(first, first + len(cosine))), np.append(near, cosine)
             best = np.lexsort((ids, -near))[: self.neighbours]
             ids, near = ids[best], near[best]
         return ids[near > 0], near[near > 0]
 
-    def score(self, vector: np.ndarray) -> tuple[float, np.ndarray]:
-        """The neighbours' toxic share, weighted by closeness, with one vote of doubt for the base rate."""
-        ids, near = self.nearest(vector)
-        weights = near**2
-        return float((weights @ self.toxic[ids] + 0.5 * self.base_rate) / (weights.sum() + 0.5)), ids
+    def known(self, vector: np.ndarray, size: int, but: int = -1) -> tuple[np.ndarray, float, np.ndarray]:
+        """What a score rests on, the vote in it, and the neighbours that cast it.
+
+        The vote is the neighbours' toxic share, weighted by closeness, with half a vote for the base rate.
+        """
+        weight = np.linalg.norm(vector)
+        ids, near = self.nearest(vector / weight, but)
+        votes = near**2
+        vote = float((votes @ self.toxic[ids] + 0.5 * self.base_rate) / (votes.sum() + 0.5))
+        odds = np.log((vote + 1e-3) / (1 - vote + 1e-3))
+        return np.array([odds, np.log1p(weight), np.log1p(size)]), vote, ids
+
+    def score(self, vector: np.ndarray, size: int) -> tuple[float, list[str]]:
+        """The score of a text of ``size`` characters with telling terms, and the keys of its nearest examples."""
+        known, vote, ids = self.known(vector, size)
+        return vote if self.trust is None else self.trust.chance(known), [str(key) for key in self.keys[ids[:3]]]
+
+    def score_plain(self, text: str) -> tuple[float, list[str]]:
+        """The same for a text without telling terms: only examples with the same content vote."""
+        same = self.plain.get(content_hash(text), []) if self.plain else []
+        return (sum(toxic for toxic, _ in same) + 0.5 * self.plain_rate) / (len(same) + 0.5), [key for _, key in same[:3]]
 
 
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +171,11 @@ def learn(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
     neighbours: int = 15,
 ) -> Model:
     """Learn from the labelled documents, ``max_examples`` of them at most, chosen by a hash of the key.
 
-    Terms are kept if they are much more frequent in toxic examples, by their chi-squared statistic. Term weights use counts over all
+    All terms are kept that are much more frequent in toxic examples and pass a chi-squared test. Term weights use counts over all
     of ``docs``. Null labels and keys are left out; a key labelled both ways counts as toxic.
     Without examples of both kinds every score is the base rate (0 without any).
     """
@@ -128,7 +190,7 @@ def learn(
     by_term = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     a, b = F.col("a").cast("double"), F.col("b").cast("double")
     skew = (a * good - b * bad) * (a * good - b * bad) * (bad + good) / (F.lit(float(max(1, bad * good))) * (a + b) * (F.lit(bad + good + 1.0) - a - b))
-    picked = by_term.where("a + b >= 4").where(a * good > ENRICHED * b * bad).withColumn("skew", skew).where("skew >= 30").orderBy(F.desc("skew"), "term").limit(max_terms).collect()
+    picked = by_term.where("a + b >= 4").where(a * good > ENRICHED * b * bad).withColumn("skew", skew).where("skew >= 30").select("term").collect()  # terms of the bounded examples
     vocabulary = np.sort(np.array([r.term for r in picked], np.int64).view(np.uint64))
 
     def found_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,40 +215,58 @@ def learn(
             row, term, count = known.counts(batch["text"])
             per_row = np.bincount(row, minlength=batch.num_rows)
             lists = [list_array(x, per_row, pa.int64()) for x in (term, count)]
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["toxic"], *lists], ["key", "toxic", "terms", "counts"])
+            content = pa.array([content_hash(text) for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], batch["toxic"], *lists, pc.utf8_length(batch["text"]), content], ["key", "toxic", "terms", "counts", "size", "content"]
+            )
 
     kind = texts.schema["key"].dataType.simpleString()
-    rows = examples.mapInArrow(vectors, f"key {kind}, toxic int, terms array<long>, counts array<long>").where("size(terms) > 0").collect()
-    rows.sort(key=lambda r: (r.toxic, r.terms, str(r.key)))  # like examples share blocks, which makes their bounds tight
+    found = examples.mapInArrow(vectors, f"key {kind}, toxic int, terms array<long>, counts array<long>, size int, content binary").collect()
+    found.sort(key=lambda r: (r.toxic, r.terms, str(r.key)))  # like examples share blocks, which makes their bounds tight
+    plain = defaultdict(list)
+    for r in found:
+        if not r.terms:
+            plain[bytes(r.content)].append((r.toxic, str(r.key)))
+    plain_labels = [toxic for same in plain.values() for toxic, _ in same]
+    rows = [r for r in found if r.terms]
     matrix = np.zeros((-(-len(rows) // BLOCK) * BLOCK, len(vocabulary)), np.float32)
-    for vector, r in zip(matrix, rows):
-        vector[r.terms] = (1 + np.log(r.counts)) * idf[r.terms]
-        vector /= np.linalg.norm(vector)
+    weights = np.ones(len(rows))
+    for k, r in enumerate(rows):
+        matrix[k, r.terms] = (1 + np.log(r.counts)) * idf[r.terms]
+        weights[k] = np.linalg.norm(matrix[k])
+        matrix[k] /= weights[k]
     toxic = np.zeros(len(matrix))
     toxic[: len(rows)] = [r.toxic for r in rows]
     bounds = matrix.reshape(-1, BLOCK, len(vocabulary)).max(1) if len(matrix) else matrix
-    return Model(vocabulary, idf, matrix, toxic, np.array([r.key for r in rows] + [None] * (len(matrix) - len(rows)), object), bounds, rate, neighbours)
+    keys = np.array([r.key for r in rows] + [None] * (len(matrix) - len(rows)), object)
+    model = Model(vocabulary, idf, matrix, toxic, keys, bounds, rate, neighbours, sum(plain_labels) / max(1, len(plain_labels)), dict(plain))
+    if len({r.toxic for r in rows}) == 2:
+        known = np.array([model.known(matrix[k] * weights[k], r.size, but=k)[0] for k, r in enumerate(rows)])
+        model.trust = Trust.fit(known, toxic[: len(rows)])
+    return model
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``evidence``, the keys of the three nearest examples.
 
-    Every row and column is kept. Null and empty texts, and texts with none of the telling terms,
-    get a score near 0: the base rate with no vote for it.
+    Every row and column is kept, but input columns of these two names are replaced. Texts with none of the
+    telling terms, null and empty ones too, get the toxic share of such examples, or of those with the same content.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Terms(model.vocabulary)
         for batch in slices(batches, text):
-            row, term, count = known.counts(batch[text].cast(pa.string()))
-            scores, evidence = np.full(batch.num_rows, model.base_rate / 2), [[]] * batch.num_rows
+            texts = pc.fill_null(batch[text].cast(pa.string()), "")
+            row, term, count = known.counts(texts)
+            scores, evidence = np.zeros(batch.num_rows), [[]] * batch.num_rows
+            for at in np.setdiff1d(np.arange(batch.num_rows), row):
+                scores[at], evidence[at] = model.score_plain(texts[int(at)].as_py())
             cuts = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else []
             for first, last in zip(cuts, [*cuts[1:], len(row)]):
                 vector = np.zeros(len(model.vocabulary), np.float32)
                 at = term[first:last]
                 vector[at] = (1 + np.log(count[first:last])) * model.idf[at]
-                scores[row[first]], near = model.score(vector / np.linalg.norm(vector))
-                evidence[row[first]] = [str(x) for x in model.keys[near[:3]]]
+                scores[row[first]], evidence[row[first]] = model.score(vector, len(texts[int(row[first])].as_py()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(evidence, pa.list_(pa.string()))], [*batch.schema.names, "toxicity", "evidence"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name not in ("toxicity", "evidence"))
