@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrisk.plans import default_risk, filing_analysis, maintenance, monthly_run, payer_repair, payments, peer_standing, refresh, related_parties, reports, scores, screening, selection
+from fundrisk.plans import alert_backtest as backtest
+from fundrisk.plans import default_risk, double_sales, filing_analysis, maintenance, monthly_run, payer_repair, payments, peer_standing, refresh, related_parties, reports, scores, screening, selection
 from fundrisk.plans import score_history as history_plan
 from fundrisk.plans.refresh import DEFAULT_AS_OF
 from fundrisk.session import run_dir
@@ -248,6 +249,21 @@ def payer_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payer_repair.payer_id_repair(*_receivables(spark, tables_dir))
 
 
+def screening_page_by_state(spark: SparkSession, tables_dir: str, state: str = "SP") -> DataFrame:
+    """The screening page of every assignor with one payer state selected."""
+    return screening.screening_page_by_state(*_receivables(spark, tables_dir), state)
+
+
+def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom the hard alert would have flagged at past month ends, and what stayed unpaid a month later."""
+    return backtest.alert_backtest(read_table(spark, tables_dir, "invoices"))
+
+
+def double_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of invoices that look like one receivable sold by two assignors."""
+    return double_sales.double_assignments(read_table(spark, tables_dir, "invoices"))
+
+
 # Filing analysis ---------------------------------------------------------------------------
 
 
@@ -550,3 +566,11 @@ def streaming_assignor_portfolio(spark: SparkSession, tables_dir: str) -> DataFr
     schema = read_table(spark, tables_dir, "invoices").schema
     out = run_dir(spark, "portfolio-stream")
     return portfolio_stream.run_portfolio_stream(spark, _stream_source(tables_dir, "invoices"), schema, out)
+
+
+def overdue_alerts(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """Alerts on invoices that became 6 and 16 days overdue, after all invoices have arrived in the stream."""
+    from fundrisk.streaming import overdue_alerts as alerts
+
+    schema = read_table(spark, tables_dir, "invoices").schema
+    return alerts.run_overdue_alerts(spark, _stream_source(tables_dir, "invoices"), schema, run_dir(spark, "overdue-alerts"), as_of)

@@ -50,37 +50,42 @@ def collection_curves(invoices: DataFrame, as_of: str = "2026-06-30") -> DataFra
     )
 
 
-def payer_indicators_from_invoices(invoices: DataFrame, payers: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
-    """Payment indicators of every payer, taken from its invoices instead of the payer file.
-
-    ``liq`` and ``liq_q`` are the paid fractions of invoices due in the month of ``as_of`` and in
-    the three months up to it; ``delay`` is the mean of days from due to payment and ``late_6_15``
-    the fraction paid 6 to 15 days late. Payments after ``as_of`` do not count. An indicator is
-    NULL where no invoice qualifies.
-    """
-    day = F.to_date(F.lit(as_of))
-    single = (
+def payer_invoices(invoices: DataFrame) -> DataFrame:
+    """One row per payer key and invoice id with its earliest valid due and payment dates."""
+    return (
         invoices.where(F.col("id_pagador").isNotNull())
         .groupBy(payer_key("id_pagador").alias("payer_key"), "id_boleto")
         .agg(F.min(iso_date("dt_vencimento")).alias("due"), F.min(iso_date("dt_pagamento")).alias("paid"))
-        .withColumn("paid", F.when(F.col("paid") <= day, F.col("paid")))
     )
-    late = F.datediff("paid", "due")
+
+
+def payment_indicators(day: Column) -> list[Column]:
+    """Aggregates over ``due`` and ``paid`` that give a payer's indicators as they stood on ``day``.
+
+    ``liq`` and ``liq_q`` are the paid fractions of invoices due in the month of ``day`` and in
+    the three months up to it; ``delay`` is the mean of days from due to payment and ``late_6_15``
+    the fraction paid 6 to 15 days late. Payments after ``day`` do not count. An indicator is
+    NULL where no invoice qualifies.
+    """
+    paid = F.when(F.col("paid") <= day, F.col("paid"))
+    late = F.datediff(paid, "due")
 
     def paid_since(months_before: int) -> Column:
         first = F.add_months(F.trunc(day, "month"), -months_before)
-        return F.avg(F.when(F.col("due").between(first, day), F.col("paid").isNotNull().cast("double")))
+        return F.avg(F.when(F.col("due").between(first, day), paid.isNotNull().cast("double")))
+
+    return [
+        paid_since(0).alias("liq"), paid_since(2).alias("liq_q"),
+        F.avg(late).alias("delay"), F.avg(late.between(6, 15).cast("double")).alias("late_6_15"),
+    ]
+
 
+def payer_indicators_from_invoices(invoices: DataFrame, payers: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
+    """The :func:`payment_indicators` of every payer at ``as_of``, taken from its invoices instead of the payer file."""
     known = payers.select(payer_key("id_cnpj").alias("payer_key")).distinct().withColumn("found", F.lit(True))
     return (
-        single.groupBy("payer_key")
-        .agg(
-            F.count("*").alias("invoices"),
-            paid_since(0).alias("liq"),
-            paid_since(2).alias("liq_q"),
-            F.avg(late).alias("delay"),
-            F.avg(late.between(6, 15).cast("double")).alias("late_6_15"),
-        )
+        payer_invoices(invoices).groupBy("payer_key")
+        .agg(F.count("*").alias("invoices"), *payment_indicators(F.to_date(F.lit(as_of))))
         .join(known, "payer_key", "left")
         .withColumn("in_payer_file", F.coalesce("found", F.lit(False)))
         .drop("found")

@@ -322,6 +322,35 @@ def rescore_by_state(invoices: DataFrame, payers: DataFrame, state: str = "SP")
     )
 
 
+def screening_page_by_state(invoices: DataFrame, payers: DataFrame, state: str = "SP", cards: int = 24, listed: int = 100) -> DataFrame:
+    """Everything the screening page shows of each assignor while a payer state is selected.
+
+    ``rank`` and ``total_value`` are those of the whole portfolio. Score, verdict, indicator bands, the first
+    ``cards`` payers and the first ``listed`` invoices come from invoices whose payer is filed in ``state``;
+    without any, bands are NULL and lists empty. Both lists are cut before they are gathered, so a hot
+    assignor costs no more memory than any other, and only totals per assignor are ever written.
+    """
+    here = payer_master(payers).where(F.col("uf") == state).select(F.col("payer_key").alias("_key"))
+    selected = invoices.join(here, payer_key("id_pagador") == F.col("_key"), "left_semi")
+
+    def gathered(rows: DataFrame, name: str, omitted: str, *fields: str) -> DataFrame:
+        in_order = F.array_sort(F.collect_list(F.struct("rank", *fields)))
+        return rows.groupBy("assignor_id").agg(F.transform(in_order, lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name), F.max("omitted").alias(omitted))
+
+    shown = [
+        gathered(payer_verdicts(selected, payers, cards), "payers", "payers_omitted", "payer_key", "invoices", "verdict"),
+        gathered(invoice_delay(selected, listed), "invoice_list", "invoices_omitted", "id_boleto", "delay_days", "status"),
+    ]
+    scored = rescore_by_state(invoices, payers, state)
+    bands = [F.when(F.col("matched_payers") > 0, classify_bands(F.col(src), limits, default)).alias(name) for name, (src, limits, default) in KPI_BANDS.items()]
+    page = assignor_screening(invoices, payers).select("assignor_id", "rank", "total_value").join(scored.select("assignor_id", "score", "alert", "verdict", *bands), "assignor_id")
+    for part in shown:
+        page = page.join(part, "assignor_id", "left")
+    for name, omitted in (("payers", "payers_omitted"), ("invoice_list", "invoices_omitted")):
+        page = page.withColumn(name, F.coalesce(name, F.array().cast(page.schema[name].dataType))).withColumn(omitted, F.coalesce(omitted, F.lit(0)))
+    return page
+
+
 def state_screening_matrix(invoices: DataFrame, payers: DataFrame) -> DataFrame:
     """Every assignor rescored for every payer state it sells into, in one aggregation."""
     joined = pairs_with_payers(invoice_pairs(invoices), payer_master(payers))
