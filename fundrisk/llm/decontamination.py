@@ -3,9 +3,10 @@
 Test items form a BM25 inverted index, and every passage of the training texts is a query. Block-max
 WAND finds all items that reach their threshold, a share of the score an item has with itself. A
 passage is looked at only if it has enough of the heaviest terms of some item, without which the
-item's other terms can't reach its threshold. Then the greatest weights in each block of items bound the block's
-scores, and only blocks above the bound are scored. What is found is verified by the share of the
-item's question and of its answer that stands in the passage.
+item's other terms can't reach its threshold. Each term's list is cut into blocks of items with the greatest
+weight of each; the sum of these bounds a block's scores, and only the postings of blocks that can reach a
+threshold are read. What is found is verified by the share of the item's question and of its answer that
+stands in the passage.
 """
 
 from __future__ import annotations
@@ -25,16 +26,20 @@ K1, B = 1.2, 0.75
 #: Bytes between words: ASCII other than letters and digits, so marks stuck to a word don't matter.
 GAPS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 BLOCK = 32
-#: Items of one index, which is sent to every task. More items make more indexes and passes.
-ITEMS = 2_000
+#: Bytes of item texts in one index, which is sent to every task and takes some six times as many. More make more passes.
+INDEX_BYTES = 16 << 20
 
 
 @dataclass
 class Index:
-    keys: list
+    keys: pa.Array
     terms: np.ndarray  # sorted fingerprints
-    weights: np.ndarray  # by term and item
-    bounds: np.ndarray  # by term and block of items
+    lists: np.ndarray  # first block of each term's list, with the end appended
+    blocks: np.ndarray  # number of each block of a list: its items divided by BLOCK
+    bounds: np.ndarray  # the greatest weight in it
+    postings: np.ndarray  # its first posting, with the end appended
+    items: np.ndarray  # item of each posting
+    weights: np.ndarray
     enough: np.ndarray  # score that each item needs
     least: np.ndarray  # the lowest of them in each block
     reach: np.ndarray  # the greatest part of an item's own score that each heavy term gives
@@ -61,32 +66,60 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return span_fingerprints(words, first, first + size)
 
 
-def build_index(items: list[tuple], share: float, shingle: int) -> Index:
-    """Index of (key, text) items, each with one word at least."""
-    words, row = _words([text for _, text in items])
+def build_index(keys: pa.Array, texts: list[str], share: float, shingle: int) -> Index:
+    """Index of items with one word at least."""
+    n = len(texts)
+    words, row = _words(texts)
     terms, number = np.unique(words, return_inverse=True)
-    counts = np.zeros((len(terms), -(-len(items) // BLOCK) * BLOCK), np.float32)
-    np.add.at(counts, (number, row), 1)
-    sizes = counts.sum(0)
-    spread = (counts > 0).sum(1)
-    idf = np.log(1 + (len(items) - spread + 0.5) / (spread + 0.5))
-    norm = K1 * (1 - B + B * sizes / (len(words) / len(items)))
-    weights = (idf[:, None] * counts * (K1 + 1) / (counts + norm + 1e-9)).astype(np.float32)
-    enough = share * weights.sum(0)
-    enough[len(items) :] = np.inf
+    pairs, counts = np.unique(number * n + row, return_counts=True)
+    term, item = pairs // n, pairs % n
+    sizes = np.bincount(row, minlength=n)
+    spread = np.bincount(term)
+    idf = np.log(1 + (n - spread + 0.5) / (spread + 0.5))
+    norm = K1 * (1 - B + B * sizes / sizes.mean())
+    weights = idf[term] * counts * (K1 + 1) / (counts + norm[item])
+    total = np.bincount(item, weights, n)
+    enough = share * total
+    # terms of an item by falling weight are heavy until all others give half of what is needed at most
+    order = np.lexsort((-weights, item))
+    own, given = item[order], np.cumsum(weights[order])
+    rest = np.cumsum(total)[own] - given + weights[order]
+    heavy = order[rest > 0.4999 * enough[own]]
     reach = np.zeros(len(terms))
-    for k in range(len(items)):
-        order = np.argsort(-weights[:, k], kind="stable")
-        total = weights[:, k].sum()
-        after = total - np.cumsum(weights[order, k])
-        heavy = order[: int(np.argmax(after <= enough[k] / 2)) + 1]  # all others give half of what is needed at most
-        reach[heavy] = np.maximum(reach[heavy], weights[heavy, k] / total)
-    parts = []
-    for _, text in items:
-        split = [_words([part])[0] for part in question_and_answer(text)]
-        parts.append([(_shingles(part, min(shingle, len(part))), min(shingle, len(part))) for part in split if len(part)])
-    bounds = weights.reshape(len(terms), -1, BLOCK).max(2)
-    return Index([k for k, _ in items], terms, weights, bounds, enough, enough.reshape(-1, BLOCK).min(1), reach, share / 2, parts, int(sizes.max()))
+    np.maximum.at(reach, term[heavy], weights[heavy] / total[item[heavy]])
+    first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(item // BLOCK, prepend=-1))
+    split = [question_and_answer(text) for text in texts]
+    words, row = _words([part for both in split for part in both])
+    cuts = np.searchsorted(row, np.arange(sum(map(len, split)) + 1))
+    parts, done = [], 0
+    for both in split:
+        spans = [words[cuts[k] : cuts[k + 1]] for k in range(done, done + len(both))]
+        parts.append([(_shingles(span, min(shingle, len(span))), min(shingle, len(span))) for span in spans if len(span)])
+        done += len(both)
+    return Index(
+        keys, terms, np.searchsorted(term[first], np.arange(len(terms) + 1)), (item[first] // BLOCK).astype(np.int32),
+        np.maximum.reduceat(weights, first), np.append(first, len(term)), item.astype(np.int32), weights.astype(np.float32),
+        enough, np.minimum.reduceat(enough, np.arange(0, n, BLOCK)), reach, share / 2, parts, int(sizes.max()),
+    )
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges, one range after another."""
+    counts = ends - starts
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def matches(index: Index, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Items that reach their threshold in a passage with the terms ``found``, and their scores."""
+    heads = _ranges(index.lists[found], index.lists[found + 1])
+    blocks = index.blocks[heads]
+    live = np.bincount(blocks, index.bounds[heads], len(index.least)) >= index.least * 0.9999
+    heads = heads[live[blocks]]
+    postings = _ranges(index.postings[heads], index.postings[heads + 1])
+    items, place = np.unique(index.items[postings], return_inverse=True)
+    scores = np.bincount(place, index.weights[postings], len(items))
+    reached = scores >= index.enough[items] * 0.9999
+    return items[reached], scores[reached]
 
 
 def search(index: Index, texts: pa.Array, overlap: float) -> Iterator[tuple[int, int, float, list[float], int]]:
@@ -115,13 +148,14 @@ def search(index: Index, texts: pa.Array, overlap: float) -> Iterator[tuple[int,
         last = int(min(begin[r + 1], first + 2 * stride))
         a, b = np.searchsorted(where, (first, last))
         found = np.unique(place[where[a:b]])
-        for block in np.flatnonzero(index.bounds[found].sum(0) >= index.least):
-            items = slice(block * BLOCK, block * BLOCK + BLOCK)
-            scores = index.weights[found, items].sum(0)
-            for item in np.flatnonzero(scores >= index.enough[items] * 0.9999) + block * BLOCK:
-                shares = [float(np.isin(grams, _shingles(words[first:last], size)).mean()) for grams, size in index.parts[item]]
-                if min(shares) >= overlap:
-                    yield r, int(item), float(scores[item - block * BLOCK]), shares, first - int(begin[r])
+        shingles: dict[int, np.ndarray] = {}
+        for item, score in zip(*matches(index, found)):
+            for _, size in index.parts[item]:
+                if size not in shingles:
+                    shingles[size] = _shingles(words[first:last], size)
+            shares = [float(np.isin(grams, shingles[size]).mean()) for grams, size in index.parts[item]]
+            if min(shares) >= overlap:
+                yield r, int(item), float(score), shares, first - int(begin[r])
 
 
 def find_benchmark_items(
@@ -141,28 +175,28 @@ def find_benchmark_items(
     A passage holds an item if it reaches ``share`` of the item's own BM25 score, and ``overlap`` of
     the ``shingle``-word shingles of both its question and its answer; shorter parts count as one
     shingle. Null and empty texts hold nothing, items without words or key are left out, and of
-    items with one key each text is searched. Repeated documents with one key give one row.
+    items with one key each text is searched. Repeated documents with one key give one row. Keys keep their type.
     """
     spark = docs.sparkSession
     known = items.select(F.col(item_key).alias("key"), F.col(item_text).cast("string").alias("text")).where("key is not null and text rlike '[0-9A-Za-z\\\\x80-\\\\x{10FFFF}]'").distinct()
-    passes = max(1, math.ceil(known.count() / ITEMS))
+    passes = math.ceil((known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / INDEX_BYTES)
     rows = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")).where("text is not null")
     kinds = rows.schema["doc"].dataType.simpleString(), known.schema["key"].dataType.simpleString()
     schema = f"doc {kinds[0]}, item {kinds[1]}, score double, question_overlap double, answer_overlap double, passage long"
     names = [part.split()[0] for part in schema.split(", ")]
     found = spark.createDataFrame([], schema)
     for number in range(passes):
-        part = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).orderBy("key", "text").collect()
-        if not part:
+        part = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).orderBy("key", "text").toArrow()
+        if not part.num_rows:
             continue
-        index = build_index([tuple(r) for r in part], share, shingle)
+        index = build_index(part["key"].combine_chunks(), part["text"].to_pylist(), share, shingle)
 
         def searched(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 hits = list(search(index, batch["text"], overlap))
                 columns = [
                     batch["doc"].take(pa.array([h[0] for h in hits], pa.int64())),
-                    pa.array([index.keys[h[1]] for h in hits], pa.from_numpy_dtype(np.int64) if kinds[1] == "bigint" else None),
+                    index.keys.take(pa.array([h[1] for h in hits], pa.int64())),
                     pa.array([h[2] for h in hits], pa.float64()),
                     pa.array([h[3][0] for h in hits], pa.float64()),
                     pa.array([h[3][-1] for h in hits], pa.float64()),
