@@ -3,10 +3,10 @@
 Test items form a BM25 inverted index, and every passage of the training texts is a query. Block-max
 WAND finds all items that reach their threshold, a share of the score an item has with itself. A
 passage is looked at only if it has enough of the heaviest terms of some item, without which the
-item's other terms can't reach its threshold. Each term's list is cut into blocks of items with the greatest
-weight of each; the sum of these bounds a block's scores, and only the postings of blocks that can reach a
-threshold are read. What is found is verified by the share of the item's question and of its answer that
-stands in the passage.
+item's other terms can't reach its threshold. So only these terms have lists, and very common words have short ones.
+Each list is cut into blocks of items with the greatest weight of each; the sum of these bounds a block's scores,
+and only the postings of blocks that can reach what is needed are read. Items that get enough there are scored with
+all their terms, and verified by the share of their question and of their answer that stands in the passage.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ class Index:
     postings: np.ndarray  # its first posting, with the end appended
     items: np.ndarray  # item of each posting
     weights: np.ndarray
+    texts: np.ndarray  # first term of each item's own list, with the end appended
+    text_terms: np.ndarray
+    text_weights: np.ndarray
     enough: np.ndarray  # score that each item needs
     least: np.ndarray  # the lowest of them in each block
     reach: np.ndarray  # the greatest part of an item's own score that each heavy term gives
@@ -84,10 +87,11 @@ def build_index(keys: pa.Array, texts: list[str], share: float, shingle: int) ->
     order = np.lexsort((-weights, item))
     own, given = item[order], np.cumsum(weights[order])
     rest = np.cumsum(total)[own] - given + weights[order]
-    heavy = order[rest > 0.4999 * enough[own]]
+    heavy = np.sort(order[rest > 0.4999 * enough[own]])
     reach = np.zeros(len(terms))
     np.maximum.at(reach, term[heavy], weights[heavy] / total[item[heavy]])
-    first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(item // BLOCK, prepend=-1))
+    heavy_term, heavy_item = term[heavy], item[heavy]
+    first = np.flatnonzero(np.diff(heavy_term, prepend=-1) | np.diff(heavy_item // BLOCK, prepend=-1))
     split = [question_and_answer(text) for text in texts]
     words, row = _words([part for both in split for part in both])
     cuts = np.searchsorted(row, np.arange(sum(map(len, split)) + 1))
@@ -97,8 +101,9 @@ def build_index(keys: pa.Array, texts: list[str], share: float, shingle: int) ->
         parts.append([(_shingles(span, min(shingle, len(span))), min(shingle, len(span))) for span in spans if len(span)])
         done += len(both)
     return Index(
-        keys, terms, np.searchsorted(term[first], np.arange(len(terms) + 1)), (item[first] // BLOCK).astype(np.int32),
-        np.maximum.reduceat(weights, first), np.append(first, len(term)), item.astype(np.int32), weights.astype(np.float32),
+        keys, terms, np.searchsorted(heavy_term[first], np.arange(len(terms) + 1)), (heavy_item[first] // BLOCK).astype(np.int32),
+        np.maximum.reduceat(weights[heavy], first), np.append(first, len(heavy)), heavy_item.astype(np.int32), weights[heavy].astype(np.float32),
+        np.searchsorted(own, np.arange(n + 1)), term[order].astype(np.int32), weights[order].astype(np.float32),
         enough, np.minimum.reduceat(enough, np.arange(0, n, BLOCK)), reach, share / 2, parts, int(sizes.max()),
     )
 
@@ -113,11 +118,15 @@ def matches(index: Index, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Items that reach their threshold in a passage with the terms ``found``, and their scores."""
     heads = _ranges(index.lists[found], index.lists[found + 1])
     blocks = index.blocks[heads]
-    live = np.bincount(blocks, index.bounds[heads], len(index.least)) >= index.least * 0.9999
+    live = np.bincount(blocks, index.bounds[heads], len(index.least)) >= index.least * 0.4999
     heads = heads[live[blocks]]
     postings = _ranges(index.postings[heads], index.postings[heads + 1])
-    items, place = np.unique(index.items[postings], return_inverse=True)
-    scores = np.bincount(place, index.weights[postings], len(items))
+    given = np.bincount(index.items[postings], index.weights[postings], len(index.enough))
+    items = np.flatnonzero(given >= index.enough * 0.4999)
+    own = _ranges(index.texts[items], index.texts[items + 1])
+    there = np.isin(index.text_terms[own], found)
+    place = np.repeat(np.arange(len(items)), index.texts[items + 1] - index.texts[items])
+    scores = np.bincount(place, index.text_weights[own] * there, len(items))
     reached = scores >= index.enough[items] * 0.9999
     return items[reached], scores[reached]
 

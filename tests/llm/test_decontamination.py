@@ -80,8 +80,7 @@ def test_only_blocks_that_can_reach_a_threshold_are_left_out():
     texts = [" ".join(f"t{t}" for t in pick.zipf(1.4, 25) % 500) for _ in range(400)]
     index = decontamination.build_index(pa.array(range(400)), texts, 0.5, 5)
     dense = np.zeros((len(index.terms), 400))
-    term = np.repeat(np.repeat(np.arange(len(index.terms)), np.diff(index.lists)), np.diff(index.postings))
-    dense[term, index.items] = index.weights
+    dense[index.text_terms, np.repeat(np.arange(400), np.diff(index.texts))] = index.text_weights
     for _ in range(50):
         found = np.unique(pick.integers(0, len(index.terms), pick.integers(1, 200)))
         items, scores = decontamination.matches(index, found)
