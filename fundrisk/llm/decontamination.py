@@ -116,13 +116,18 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def matches(index: Index, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Items that reach their threshold in a passage with the terms ``found``, and their scores."""
-    heads = _ranges(index.lists[found], index.lists[found + 1])
+    listed = np.unique(found[index.reach[found] > 0])
+    heads = _ranges(index.lists[listed], index.lists[listed + 1])
     blocks = index.blocks[heads]
     live = np.bincount(blocks, index.bounds[heads], len(index.least)) >= index.least * 0.4999
+    if not live.any():
+        return np.empty(0, int), np.empty(0)
     heads = heads[live[blocks]]
     postings = _ranges(index.postings[heads], index.postings[heads + 1])
     given = np.bincount(index.items[postings], index.weights[postings], len(index.enough))
     items = np.flatnonzero(given >= index.enough * 0.4999)
+    if not len(items):
+        return items, np.empty(0)
     own = _ranges(index.texts[items], index.texts[items + 1])
     there = np.isin(index.text_terms[own], found)
     place = np.repeat(np.arange(len(items)), index.texts[items + 1] - index.texts[items])
@@ -156,9 +161,8 @@ def search(index: Index, texts: pa.Array, overlap: float) -> Iterator[tuple[int,
         first = int(begin[r] + (own - firsts[r]) * stride)
         last = int(min(begin[r + 1], first + 2 * stride))
         a, b = np.searchsorted(where, (first, last))
-        found = np.unique(place[where[a:b]])
         shingles: dict[int, np.ndarray] = {}
-        for item, score in zip(*matches(index, found)):
+        for item, score in zip(*matches(index, place[where[a:b]])):
             for _, size in index.parts[item]:
                 if size not in shingles:
                     shingles[size] = _shingles(words[first:last], size)
