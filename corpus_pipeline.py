@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of landed
 tables. :func:`run` writes every stage's result as Parquet in the shared folder and reads it back,
 so a lost executor costs no more than the stage it works on.
+
+Documents without text or without an id pass every stage unless it says otherwise, columns that a
+stage doesn't know stay as they are, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -30,9 +33,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
-    later = jaccard_join.near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group that shares 80 % of its five-word shingles.
+
+    Of rows that repeat an id and its text one stays; different texts under one id are all kept or all dropped.
+    """
+    path = run_dir(spark, "near-duplicates")
+    found = jaccard_join.near_duplicate_groups(docs).groupBy("doc_id").agg(F.max(F.col("component_id") != F.col("doc_id")).alias("later"))
+    found.where("later").select("doc_id").write.parquet(f"{path}/later")
+    docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(f"{path}/repeated")
+    later, repeated = (spark.read.parquet(f"{path}/{name}") for name in ("later", "repeated"))
+    kept = docs.join(later, "doc_id", "left_anti")
+    single = kept.join(repeated, "doc_id", "left_anti")  # only repeated ids have their texts shuffled
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
