@@ -53,6 +53,18 @@ def test_alerts_follow_the_earliest_dates_in_any_order_of_arrival(spark):
         assert watch(spark, folder, out) == sorted(want, key=str)
 
 
+def test_many_invoices_share_few_states(spark):
+    folder, out = run_dir(spark, "landed"), run_dir(spark, "alerts")
+    rows = spark.range(40_000).selectExpr("concat('a', id % 7)", "concat('b', id)", "date_format(date_add(date '2026-06-01', int(id % 20)), 'yyyy-MM-dd')", "cast(null as string)")
+    rows.toDF("id_beneficiario", "id_boleto", "dt_vencimento", "dt_pagamento").write.parquet(folder)
+    query = alerts.start_overdue_alerts(spark, f"{folder}/*.parquet", spark.read.parquet(folder).schema, out, "2026-06-30")
+    query.awaitTermination()
+    states = sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+    assert 0 < states <= alerts.GROUPS < 40_000 / 10
+    found = alerts.raised_alerts(spark, out).groupBy("level").count().collect()
+    assert dict(map(tuple, found)) == {6: 40_000, 16: 28_000}
+
+
 def test_an_alert_comes_on_its_day_without_a_new_row(spark):
     moment = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=20)
     due = moment.date() - dt.timedelta(6)
