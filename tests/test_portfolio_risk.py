@@ -56,6 +56,17 @@ def test_related_assignors_equal_all_comparisons(spark, seed):
     assert got["y"][0] == "x" and len({g[0] for g in got.values()}) > 3
 
 
+def test_only_pairs_that_may_reach_the_limit_are_looked_up(spark):
+    # All three buy from a rare payer; only "a" and "b" have enough of it for a link with what else they may share.
+    shares = {"a": {"rare": 0.15, "all": 0.1}, "b": {"rare": 0.15, "all": 0.1}, "c": {"rare": 0.01, "all": 0.1, "c2": 0.2}, "d": {"all": 0.1, "c2": 0.2}}
+    rows = spark.createDataFrame([(a, p, s) for a, own in shares.items() for p, s in own.items()], "assignor_id string, payer_key string, share double")
+    ordered = related_parties._ordered(rows, 0.2).cache()
+    alone = spark.createDataFrame([], "node string, label string")
+    found = related_parties._candidates(ordered, alone, 0.2).cache()
+    assert {frozenset((r.a, r.b)) for r in found.collect()} == {frozenset("ab"), frozenset("cd")}
+    assert {frozenset((r.a, r.b)) for r in related_parties._overlapping(ordered, found, 0.2).collect()} == {frozenset("ab"), frozenset("cd")}
+
+
 def test_no_invoices_have_no_groups(spark):
     assert related_parties.related_assignors(spark.createDataFrame([], INVOICE)).count() == 0
 
