@@ -7,7 +7,8 @@ ended by that day, and how. Outcomes are split by time: the model learns from th
 before the held-out days, and is measured on the later ones.
 
 Histories are built from one row per payer (or assignor) and day, so a hot key costs as many rows as
-there are days, and are joined back to the invoices by key and day.
+there are days. They are joined back to the invoices as one map of days for each key, so the invoices are
+moved once for their assignor, and once for all that is known of their payer.
 """
 
 from __future__ import annotations
@@ -48,14 +49,17 @@ def invoice_outcomes(invoices: DataFrame, as_of: str) -> DataFrame:
 
 def with_history(outcomes: DataFrame, key: str, name: str) -> DataFrame:
     """``outcomes`` with ``<name>_ended`` and ``<name>_share``: invoices of the same ``key`` that ended by the day of issue, and their defaults."""
-    ended = outcomes.where("defaulted is not null").select(key, F.col("outcome_day").alias("day"), F.lit(1).alias("ended"), F.col("defaulted").cast("int").alias("lost"))
-    asked = outcomes.select(key, F.col("issued").alias("day"), F.lit(0).alias("ended"), F.lit(0).alias("lost"))
-    days = ended.union(asked).where(F.col(key).isNotNull() & F.col("day").isNotNull()).groupBy(key, "day").agg(F.sum("ended").alias("ended"), F.sum("lost").alias("lost"))
+    ended = outcomes.where("defaulted is not null").select(key, F.col("outcome_day").alias("day"), F.lit(1).alias("ended"), F.col("defaulted").cast("int").alias("lost"), F.lit(False).alias("asked"))
+    asked = outcomes.select(key, F.col("issued").alias("day"), F.lit(0).alias("ended"), F.lit(0).alias("lost"), F.lit(True).alias("asked"))
+    days = ended.union(asked).where(F.col(key).isNotNull() & F.col("day").isNotNull()).groupBy(key, "day").agg(F.sum("ended").alias("ended"), F.sum("lost").alias("lost"), F.max("asked").alias("asked"))
     so_far = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = days.select(key, F.col("day").alias("issued"), F.sum("ended").over(so_far).alias("_ended"), F.sum("lost").over(so_far).alias("_lost"))
-    ended, lost = (F.coalesce(c, F.lit(0)) for c in ("_ended", "_lost"))
+    known = days.select(key, "day", "asked", *[F.sum(c).over(so_far).alias(c) for c in ("ended", "lost")]).where("asked")
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", F.struct("ended", "lost"))))
+    told = F.try_element_at("_by_day", F.col("issued"))
+    ended, lost = (F.coalesce(told[c], F.lit(0)) for c in ("ended", "lost"))
     share = (lost + PRIOR_INVOICES * PRIOR_SHARE) / (ended + PRIOR_INVOICES)
-    return outcomes.join(known, [key, "issued"], "left").withColumn(f"{name}_ended", ended).withColumn(f"{name}_share", share).drop("_ended", "_lost")
+    joined = outcomes.join(known.groupBy(key).agg(by_day.alias("_by_day")), key, "left")
+    return joined.select(*outcomes.columns, ended.alias(f"{name}_ended"), share.alias(f"{name}_share"))
 
 
 def _features(rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -87,11 +91,11 @@ def default_prediction(invoices: DataFrame, payers: DataFrame, as_of: str = "202
     The payer file has no dates, so its indicators count as known for all invoices.
     """
     spark, folder = invoices.sparkSession, run_dir(invoices.sparkSession, "default-prediction")
-    invoice_outcomes(invoices, as_of).write.parquet(f"{folder}/outcomes")
-    rows = with_history(with_history(spark.read.parquet(f"{folder}/outcomes"), "payer_key", "payer"), "assignor_id", "assignor")
+    invoice_outcomes(invoices, as_of).write.option("compression", "zstd").parquet(f"{folder}/outcomes")
+    rows = with_history(with_history(spark.read.parquet(f"{folder}/outcomes"), "assignor_id", "assignor"), "payer_key", "payer")
     indicators = payer_master(payers).select("payer_key", F.lit(True).alias("_found"), *[F.col(c).alias(f"_{c}") for c in SCREENED])
     rows, names = _features(rows.join(indicators, "payer_key", "left"))
-    rows.write.parquet(f"{folder}/features")
+    rows.write.option("compression", "zstd").parquet(f"{folder}/features")
     rows = spark.read.parquet(f"{folder}/features")
 
     held_out = F.col("defaulted").isNotNull() & (F.col("outcome_day") > F.date_sub(F.to_date(F.lit(as_of)), held_out_days))

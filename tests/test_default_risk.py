@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -59,6 +60,18 @@ def test_history_holds_only_what_was_known_on_the_day_of_issue(spark):
     assert got == {"b1": (True, 0, 0), "b2": (False, 0, 0), "b3": (None, 1, 1), "b4": (True, 2, 1)}
 
 
+def test_invoices_move_once_for_all_that_is_known_of_their_payer(spark):
+    day = dt.date(2026, 1, 1)
+    outcomes = default_risk.invoice_outcomes(spark.createDataFrame([invoice(1, "p", "A", day, day, None)], INVOICE), "2026-06-30")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = default_risk.with_history(outcomes, "payer_key", "payer")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"hashpartitioning\(payer_key#\d+, \d+\)", plan) and not re.search(r"hashpartitioning\(payer_key#\d+, issued#", plan)
+
+
 def test_without_outcomes_there_is_no_chance(spark, payers):
     rows = [invoice(1, "p", "A", dt.date(2026, 6, 1), dt.date(2026, 6, 29), None)]
     assert [r.default_chance for r in default_risk.default_prediction(spark.createDataFrame(rows, INVOICE), payers).collect()] == [None]
