@@ -1,10 +1,12 @@
 """Alignment of two tokenizers' ids over the same texts.
 
 Both tokenizers encode each whole text. Their tokens cover the same bytes, so places where tokens
-of both end cut a text into groups that say the same in either vocabulary. Places before tokens
-that begin with a space are tried first: where both tokenizers have such an end, it anchors the
-alignment and cuts the text into short windows of ids. The same windows come again and again, so
-each is aligned once and kept by its ids.
+of both end cut a text into groups that say the same in either vocabulary.
+
+Neither tokenizer joins a word to the space after it, so both have an end before every such space
+and nothing on one side of it changes the tokens on the other. Each distinct word, with the space
+before it, is therefore encoded and aligned once and kept. If a SentencePiece model has pieces that
+reach from one word into the next, whole texts take the place of words.
 
 The last tokens of a group are linked. How often two ids are linked over all texts tells which
 token of one vocabulary stands for a token of the other.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,10 +32,12 @@ from fundrisk.llm.byte_bpe import ByteBpe, vocabulary
 from fundrisk.llm.joins import broadcast_if_small
 from fundrisk.llm.text import list_array, slices
 
-#: Kept windows and pieces, some 40 MB in each Python worker.
-CACHED_WINDOWS, CACHED_PIECES = 50_000, 100_000
-#: Windows of more tokens seldom come again and are not kept.
+#: Kept words and pieces, some 100 MB in each Python worker.
+CACHED_WORDS, CACHED_PIECES = 200_000, 50_000
+#: Words of more characters seldom come again and are not kept.
 LONGEST_KEPT = 64
+#: Spaces that begin a word: other text stands before them, and more text follows.
+GAP = re.compile(r"(?<=\S) (?!\Z)")
 #: A link is written as one number, the first id times this plus the second id.
 SHIFT = 1 << 32
 
@@ -68,6 +73,9 @@ class Pieces:
         self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        #: Whether words can be encoded one by one: pairs are merged by rank (whole numbers), and no piece has a space after other text.
+        ranked = all(self.model.get_score(i).is_integer() for i in range(len(tokens)))
+        self.by_word = ranked and not any(b" " in token.lstrip(b" ") for token in tokens)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
@@ -90,6 +98,8 @@ def _covers(tokens: ByteBpe | Pieces, ids: np.ndarray, counts: np.ndarray, texts
     same = sizes == np.fromiter(map(len, texts), np.int64, len(texts))
     shifts = (tokens.begins[ids] - sums[:-1]).astype(np.int32)
     data = tokens.data[np.repeat(shifts, lengths) + np.arange(int(sums[-1]), dtype=np.int32)].tobytes()
+    if same.all() and data == b"".join(texts):
+        return same
     for row in np.flatnonzero(same):
         same[row] = data[sums[ends[row] - counts[row]] : sums[ends[row]]] == texts[row]
     return same
@@ -100,75 +110,57 @@ class Aligner:
 
     def __init__(self, ranks: bytes, model: bytes):
         self.a, self.b = vocabulary(ranks), _pieces(model)
-        self.opens = [t.data[np.minimum(t.begins, len(t.data) - 1)] == 32 for t in (self.a, self.b)]
-        self.a_lengths, self.b_lengths = self.a.lengths.tolist(), self.b.lengths.tolist()
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links."""
-        a, b = (array("i", ids).tolist() for ids in key)
-        groups, links, i, j, a_from, b_from = [], [], 0, 0, 0, 0
-        a_end, b_end = self.a_lengths[a[0]], self.b_lengths[b[0]]
-        while True:
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                links.append(a[i - 1] * SHIFT + b[j - 1])
-                if i == len(a):
-                    return ";".join(groups), array("q", links).tobytes()
-                a_from, b_from = i, j
-                a_end, b_end = a_end + self.a_lengths[a[i]], b_end + self.b_lengths[b[j]]
-            elif a_end < b_end:
-                i += 1
-                a_end += self.a_lengths[a[i]]
+        self.a_tokens, self.b_tokens = ([(n, str(i)) for i, n in enumerate(t.lengths.tolist())] for t in (self.a, self.b))
+        #: Numbers of ids of a and of b, groups as text, and links. Words that one vocabulary cannot give back have no ids.
+        self.words: dict[str, tuple[int, int, str, bytes]] = {}
+
+    def _groups(self, a: list[int], b: list[int]) -> tuple[int, int, str, bytes]:
+        """What is kept of a word with these ids."""
+        groups, b_names, links, ahead, others = "", "", [], 0, iter(b)
+        for i in a:
+            size, name = self.a_tokens[i]
+            groups += name
+            ahead += size
+            while ahead > 0:
+                j = next(others)
+                size, name = self.b_tokens[j]
+                b_names += "," + name
+                ahead -= size
+            if ahead:
+                groups += ","
             else:
-                j += 1
-                b_end += self.b_lengths[b[j]]
-
-    def _last_of_windows(self, ids: tuple[np.ndarray, np.ndarray], counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where windows end in the ids of a and of b, and in the bytes of all texts."""
-        ends = [np.cumsum(t.lengths[i]) for t, i in zip((self.a, self.b), ids)]
-        anchors = []
-        for found, opens, count in zip(ids, self.opens, counts):
-            before = np.append(opens[found[1:]], True)
-            before[np.cumsum(count)[count > 0] - 1] = True  # the end of a text
-            anchors.append(before)
-        shared = np.zeros(int(ends[0][-1]) + 1, np.uint8)
-        for end, before in zip(ends, anchors):
-            shared[end[before]] += 1
-        last = [np.flatnonzero(before & (shared[end] == 2)) for end, before in zip(ends, anchors)]
-        return last[0], last[1], ends[0][last[0]]
-
-    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Ids of a and of b in each text, its groups as text, all links, and how many each text has."""
-        texts = [t and " " + t for t in texts]
-        data = [t.encode() for t in texts]
-        a, a_counts = self.a.encode(texts)
-        b, b_counts = self.b.encode([t[1:] for t in texts])
+                groups += "|" + b_names[1:] + ";"
+                b_names = ""
+                links.append(i * SHIFT + j)
+        return len(a), len(b), groups[:-1], array("q", links).tobytes()
+
+    def _aligned(self, words: list[str]) -> dict[str, tuple[int, int, str, bytes]]:
+        """Encode and align words, each with a space before it."""
+        spaced = [" " + word for word in words]
+        data = [word.encode() for word in spaced]
+        a, a_counts = self.a.encode(spaced)
+        b, b_counts = self.b.encode(words)
         same = _covers(self.a, a, a_counts, data) & _covers(self.b, b, b_counts, data)
-        a, b = a[np.repeat(same, a_counts)], b[np.repeat(same, b_counts)]
-        a_counts, b_counts = a_counts * same, b_counts * same
-        if not len(a):
-            return a_counts, b_counts, [""] * len(texts), np.empty(0, np.int64), a_counts
-        a_last, b_last, at = self._last_of_windows((a, b), (a_counts, b_counts))
-        a_bytes, b_bytes = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
-        a_cuts, b_cuts = ([0, *((last + 1) * 4).tolist()] for last in (a_last, b_last))
-        keys = [(a_bytes[i:k], b_bytes[j:m]) for i, k, j, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        if len(self.windows) > CACHED_WINDOWS:
-            self.windows.clear()
+        a_ends, b_ends = np.cumsum(a_counts).tolist(), np.cumsum(b_counts).tolist()
+        a, b = a.tolist(), b.tolist()
+        spans = zip(words, same.tolist(), [0, *a_ends], a_ends, [0, *b_ends], b_ends)
+        return {word: self._groups(a[i:k], b[j:m]) if ok else (0, 0, "", b"") for word, ok, i, k, j, m in spans}
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
+        """For each text its numbers of ids of a and of b, its groups as text and its links."""
+        cut = [(GAP.split(text) if self.b.by_word else [text]) if text else [] for text in texts]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
         if len(self.a.cache) > CACHED_PIECES:
             self.a.cache.clear()
-        known = self.windows
-        long = {key: self.window(key) for key in {k for k in keys if len(k[0]) > 4 * LONGEST_KEPT}}
-        known.update((key, self.window(key)) for key in set(keys).difference(known, long))
-        found = [known.get(key) or long[key] for key in keys]
-        sizes = np.fromiter((len(t) for t, ok in zip(data, same) if ok), np.int64)
-        edges = np.zeros(len(texts) + 1, np.int64)
-        edges[1:][same] = np.searchsorted(at, np.cumsum(sizes), "right")
-        np.maximum.accumulate(edges, out=edges)
-        groups = [";".join([g for g, _ in found[i:k]]) for i, k in zip(edges[:-1].tolist(), edges[1:].tolist())]
-        sums = np.append(0, np.cumsum(np.fromiter((len(x) for _, x in found), np.int64, len(found)) // 8))
-        return a_counts, b_counts, groups, np.frombuffer(b"".join([x for _, x in found]), np.int64), np.diff(sums[edges])
+        new = list(set(chain.from_iterable(cut)).difference(self.words))
+        self.words.update(self._aligned(new))
+        for words in cut:
+            n_a, n_b, groups, links = zip(*map(self.words.__getitem__, words)) if words else [()] * 4
+            yield (0, 0, "", b"") if 0 in n_a else (sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.words[word]
 
 
 @lru_cache(maxsize=2)
@@ -190,8 +182,9 @@ def align(docs: DataFrame, ranks: bytes, model: bytes, key: str = "doc_id", text
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(ranks, model)
         for batch in slices(batches, "text"):
-            n_a, n_b, groups, links, counts = aligner.align([t or "" for t in batch["text"].to_pylist()])
-            columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), list_array(links, counts, pa.int64())]
+            n_a, n_b, groups, links = zip(*aligner.align(batch["text"].to_pylist()))
+            links = list_array(np.frombuffer(b"".join(links), np.int64), np.fromiter(map(len, links), np.int64) // 8, pa.int64())
+            columns = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links]
             yield pa.RecordBatch.from_arrays([batch["key"], *columns], ["key", "n_a", "n_b", "groups", "links"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

@@ -1,5 +1,6 @@
 """Aligned vocabularies against the tokenizers' own libraries and a token-by-token alignment."""
 
+import io
 import os
 import random
 from collections import Counter
@@ -80,6 +81,39 @@ def test_alignment_equals_a_token_by_token_one(spark, files, tmp_path):
     assert any(w[0] == 0 for w in want[:1500]) and any("," in w[2] for w in want)
 
 
+def aligner_of(files):
+    with open(files[0], "rb") as one, open(files[1], "rb") as other:
+        return token_alignment.Aligner(token_alignment.byte_level_ranks(one.read()), other.read())
+
+
+def plain(found):
+    return [(a, b, groups, [divmod(x, token_alignment.SHIFT) for x in memoryview(links).cast("q")]) for a, b, groups, links in found]
+
+
+def test_words_are_encoded_once_whatever_stands_around_them(files, monkeypatch):
+    aligner, encoded = aligner_of(files), []
+    encode = aligner.b.encode
+    monkeypatch.setattr(aligner.b, "encode", lambda words: encoded.extend(words) or encode(words))
+    texts = ["the river and the bank", "bank and river", "and the  bank\n the river ", "", "river " * 1000 + "x" * 200]
+    for text in texts + texts:
+        assert plain(aligner.align([text])) == brute_force(files, [text])
+    assert sorted(encoded) == sorted(["the", "river", "and", "bank", " bank\n the", "river ", *["x" * 200] * 2])
+
+
+def test_pieces_that_reach_over_words(files, tmp_path):
+    model = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(["the river and the bank of the river", "on the bank of a river"] * 50), model_writer=model, model_type="bpe",
+        vocab_size=330, byte_fallback=True, split_by_whitespace=False, normalization_rule_name="identity", remove_extra_whitespaces=False,
+        hard_vocab_limit=False, minloglevel=2,
+    )
+    path = tmp_path / "over_words.model"
+    path.write_bytes(model.getvalue())
+    texts = ["the bank of the river", "a river and  the bank ", "on the river"]
+    want = brute_force((files[0], str(path)), texts)
+    assert plain(aligner_of((files[0], path)).align(texts)) == want and want[0][1] < 5
+
+
 def test_empty_table(spark, files):
     with open(files[0], "rb") as one, open(files[1], "rb") as other:
         rows = token_alignment.align(spark.createDataFrame([], "doc_id long, text string"), token_alignment.byte_level_ranks(one.read()), other.read())
