@@ -15,12 +15,13 @@ Readers that need only the index read only those columns.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,18 +32,20 @@ from fundrisk.llm.text import list_array, slices
 
 BLOCK_IDS = 1 << 16
 CHUNK_BYTES = 1 << 19
-CACHED_WORDS = 700_000
+CACHED_WORDS, CACHED_PIECES = 700_000, 300_000
 
 
 class WordEncoder:
     """Encodes texts word by word, each distinct word once, for vocabularies that drop white space.
 
-    New words of printable ASCII and Latin-1 letters are lower-cased and split here and only merged
-    by the library's model, which is several times faster; all others go through the whole library.
+    New words of printable ASCII and Latin-1 letters are lower-cased and split here, all of a text at once, and the
+    library's model merges each distinct piece once: ``Word``, ``word`` and ``word,`` share one.
+    All other words go through the whole library.
     """
 
-    SIMPLE = regex.compile(r"[!-~À-ÖØ-öø-ÿ]*+(?<!<\|.*)")
-    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    SIMPLE = re.compile(r"^[!-~À-ÖØ-öø-ÿ]++$", re.MULTILINE)
+    #: Pieces of lower-cased simple words, and the ends of lines.
+    PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^\na-zß-öø-ÿ0-9]+|\n")
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
@@ -50,26 +53,43 @@ class WordEncoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(33, 256)}
         self.cache: dict[bytes, bytes] = {}
-
-    def _new(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.SIMPLE.fullmatch(text):
-            pieces = self.PIECES.findall(text.lower())
-            ids = [token.id for piece in pieces for token in self.model.tokenize(piece.translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self.pieces: dict[str, bytes] = {}
+
+    def _merged(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(piece.translate(self.letters))]).tobytes()
+
+    def _add(self, words: set[bytes]) -> None:
+        """Encode new words and keep them."""
+        lines = b"\n".join(words).decode()
+        simple = self.SIMPLE.findall(lines)
+        if "<|" in lines:  # may begin a special token
+            simple = [word for word in simple if "<|" not in word]
+        pieces = self.PIECES.findall("".join([word + "\n" for word in simple]).lower())
+        self.pieces.update((piece, self._merged(piece)) for piece in set(pieces).difference(self.pieces, "\n"))
+        ids, word = [], iter(simple)
+        for piece in pieces:
+            if piece == "\n":
+                self.cache[next(word).encode()] = b"".join(ids)
+                ids = []
+            else:
+                ids.append(self.pieces[piece])
+        if len(simple) < len(words):
+            others = [word for word in words if word not in self.cache]
+            coded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+            self.cache.update((word, array("I", found.ids).tobytes()) for word, found in zip(others, coded))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         words = text.split()
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        try:
-            return b"".join([self.cache[word] for word in words])
-        except KeyError:
-            self.cache.update({word: self._new(word) for word in set(words).difference(self.cache)})
-            return b"".join([self.cache[word] for word in words])
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        found = list(map(self.cache.get, words))
+        if None in found:
+            self._add({word for word, ids in zip(words, found) if ids is None})
+            found = map(self.cache.get, words)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)

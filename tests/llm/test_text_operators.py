@@ -136,6 +136,23 @@ def test_token_files_hold_the_librarys_ids(spark, docs, texts, tmp_path):
     assert keys == sorted(keys, key=lambda k: (k is not None, k or 0)) and len(keys) == len(texts) + 4
 
 
+def test_words_that_share_a_piece_merge_it_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        definition = file.read()
+    encoder, library, merged = token_files.WordEncoder(definition), Tokenizer.from_str(definition.decode()), []
+
+    class Model:
+        def tokenize(self, piece):
+            merged.append(piece)
+            return library.model.tokenize(piece)
+
+    encoder.model = Model()
+    for text in ["River, river; (RIVER)", "river's river42", "a<|endoftext|>b river 東京 <|", "1a" * 100_000]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == b"".join(i.to_bytes(4, "little") for i in ids)
+    assert sorted(merged) == sorted(["river", ",", ";", "(", ")", "'s", "4", "2", "1", "a"])
+
+
 def test_chat_turns_round_trip(spark):
     # Made up for the test: turns that say control strings, escaped ones too.
     said = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\/s> <|turn|>", None, "", "plain"]
